@@ -1,0 +1,64 @@
+"""Frequent-item (hot key) detection with bounded memory: mergeable Misra-Gries summaries.
+
+Each partition keeps at most ``capacity`` counters while it streams through its
+Arrow batches. A counter set underestimates every key by at most
+``rows_in_partition / (capacity + 1)``; adding the surviving counters of all
+partitions (a distributed ``groupBy``) therefore underestimates any key by at
+most ``N / (capacity + 1)`` in total. Only ``capacity`` rows per partition are
+shuffled, however many distinct keys there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_N_KEY = "__rows__"
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest count and drop non-positive counters."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _partition_summary(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for batch in batches:
+            keys = batch[column].dropna()
+            rows += len(keys)
+            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
+            counters = _reduce(counters, capacity)
+        out = pd.DataFrame({"key": counters.index.astype(str), "count": counters.values.astype("int64"),
+                            "is_total": False})
+        total = pd.DataFrame({"key": [_N_KEY], "count": [rows], "is_total": [True]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int) -> DataFrame:
+    """Keys of ``column`` (non-NULL rows) whose estimated share of rows exceeds ``min_share``.
+
+    Returns ``(key, est_count, share, n_rows)``. With ``capacity = c`` the
+    estimate is at most ``N / (c + 1)`` below the true count and never above
+    it, so every key with a true share above ``min_share + 1/(c+1)`` is listed
+    and every listed key has a true share above ``min_share``.
+    """
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _partition_summary(column, capacity), "key string, count long, is_total boolean"
+    )
+    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("est_count"))
+    n_rows = merged.where(F.col("is_total")).select(F.sum("est_count")).scalar()
+    candidates = merged.where(~F.col("is_total")).withColumn("n_rows", n_rows)
+    return candidates.where(F.col("est_count") > F.col("n_rows") * F.lit(min_share)).select(
+        "key", "est_count", (F.col("est_count") / F.col("n_rows")).alias("share"), "n_rows"
+    )

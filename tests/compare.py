@@ -1,0 +1,57 @@
+"""Compare a Spark DataFrame with a DuckDB query as order-insensitive multisets of rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+from collections import Counter
+
+import duckdb
+
+LANDING_TABLES = ("feed_files", "loan_records", "payment_events")
+
+
+def duckdb_over(folder: str, tables=LANDING_TABLES) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _norm(v, float_digits: int):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, float_digits) if abs(v) < 1e6 else float(f"{v:.{float_digits + 6}g}")
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize()) if v == v.to_integral_value() else format(v.normalize(), "f")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def rows_of_spark(df, float_digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, float_digits) for v in r) for r in df.collect())
+
+
+def rows_of_sql(con, sql: str, float_digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, float_digits) for v in r) for r in con.execute(sql).fetchall())
+
+
+def diff(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> str:
+    only_spark = spark_rows - sql_rows
+    only_sql = sql_rows - spark_rows
+    if not only_spark and not only_sql:
+        return ""
+    lines = [f"spark-only {sum(only_spark.values())}, sql-only {sum(only_sql.values())}"]
+    lines += [f"  spark: {r}" for r in list(only_spark)[:limit]]
+    lines += [f"  sql:   {r}" for r in list(only_sql)[:limit]]
+    return "\n".join(lines)
