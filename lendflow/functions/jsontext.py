@@ -1,51 +1,68 @@
 """Embedded JSON: strict validity, field extraction and flattening.
 
-``try_parse_json`` alone accepts trailing text after the first value. Wrapping
-the text as ``[text]`` and as ``{"k":text}`` and requiring both to parse rejects
-trailing text, extra closing brackets, a second top-level value and empty text,
-while the Jackson parser underneath already rejects single quotes, NaN, leading
-zeros and (by default) duplicate keys.
+A text is checked and parsed in one pass by parsing ``[text,"<end>"]`` as a
+variant: the text is exactly one strict JSON value when the parse succeeds,
+element 1 is the end marker and there is no element 2. That rejects trailing
+text, extra closing brackets, a second top-level value and empty text, while
+the parser underneath already rejects single quotes, NaN, leading zeros and
+(by default) duplicate keys. The value itself is element 0.
+
+Parsing is the expensive part, so DataFrame-level callers store the parsed
+variant in a column once (``with_strict_json``) and read fields from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.functions._cols import as_col
 
+_END_MARKER = "~end-of-value~"
 
-def wrapped_variant(c: Column | str) -> Column:
-    """The text parsed as ``{"k": text}``; NULL when the text is not exactly one JSON value."""
-    return F.try_parse_json(F.concat(F.lit('{"k":'), as_col(c), F.lit("}")))
 
+def strict_json_variant(c: Column | str) -> Column:
+    """A variant array ``[value, end]`` when the text is exactly one strict JSON value, else NULL."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), as_col(c), F.lit(f',"{_END_MARKER}"]')))
+    ends_right = (F.try_variant_get(parsed, "$[1]", "string") == F.lit(_END_MARKER)) & F.try_variant_get(
+        parsed, "$[2]", "variant"
+    ).isNull()
+    return F.when(ends_right, parsed)
 
-def is_strict_json(c: Column | str) -> Column:
+
+def with_strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the strict parse of ``text_col`` (see ``strict_json_variant``), computed once per row."""
+    return df.withColumn(out_col, strict_json_variant(text_col))
+
+
+def is_strict_json(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the whole text (outer whitespace aside) is one strict JSON value.
 
     NULL text gives NULL, so a missing payload is not counted as malformed.
+    Pass ``parsed`` (from ``with_strict_json``) to avoid parsing again.
     """
     col = as_col(c)
-    ok = F.try_parse_json(F.concat(F.lit("["), col, F.lit("]"))).isNotNull() & wrapped_variant(col).isNotNull()
-    return F.when(col.isNotNull(), ok)
+    pv = parsed if parsed is not None else strict_json_variant(col)
+    return F.when(col.isNotNull(), pv.isNotNull())
 
 
-def is_json_object(c: Column | str) -> Column:
+def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is one strict JSON object (not a scalar or array); never NULL."""
     col = as_col(c)
-    return F.coalesce(is_strict_json(col) & F.ltrim(col).startswith("{"), F.lit(False))
+    pv = parsed if parsed is not None else strict_json_variant(col)
+    return F.coalesce(pv.isNotNull() & F.ltrim(col).startswith("{"), F.lit(False))
 
 
-def variant_field(variant: Column, path: str, type_: str = "string") -> Column:
-    """A field of a parsed variant at a JSONPath, cast to ``type_``; NULL when absent or not castable."""
-    return F.try_variant_get(variant, path, type_)
+def json_field(parsed: Column, name: str, type_: str = "string") -> Column:
+    """Top-level field ``name`` of a strictly parsed value, cast to ``type_``; NULL when absent or not castable."""
+    return F.try_variant_get(parsed, f"$[0].{name}", type_)
 
 
-def variant_kind(variant: Column, path: str) -> Column:
-    """Type name of the value at ``path`` ('STRING', 'DOUBLE', 'DECIMAL(5,2)', ...), NULL when absent."""
-    return F.schema_of_variant(F.variant_get(variant, path, "variant"))
+def json_field_kind(parsed: Column, name: str) -> Column:
+    """Type name of a top-level field ('STRING', 'DOUBLE', 'DECIMAL(5,2)', 'OBJECT<...>', ...), NULL when absent."""
+    return F.schema_of_variant(F.variant_get(parsed, f"$[0].{name}", "variant"))
 
 
-def top_level_keys(c: Column | str) -> Column:
-    """Array of the top-level key names of a JSON object text (NULL for non-objects)."""
-    return F.json_object_keys(as_col(c))
+def json_field_text(parsed: Column, name: str) -> Column:
+    """A top-level field re-encoded as JSON text (variant objects list keys in sorted order)."""
+    return F.to_json(F.variant_get(parsed, f"$[0].{name}", "variant"))

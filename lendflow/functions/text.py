@@ -13,6 +13,8 @@ from lendflow.functions._cols import as_col
 
 # Leading and trailing whitespace of any Unicode kind (tabs, no-break spaces...).
 _OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
+# Leading and trailing space separators (space, no-break space, em space...), but not tabs or newlines.
+_OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+$"
 
 
 def strip_whitespace(c: Column | str) -> Column:
@@ -20,9 +22,14 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.regexp_replace(as_col(c), _OUTER_WHITESPACE, "")
 
 
+def trim_spaces(c: Column | str) -> Column:
+    """Remove leading and trailing space characters, including no-break and other Unicode spaces."""
+    return F.regexp_replace(as_col(c), _OUTER_SPACES, "")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Trim spaces and turn an empty result into NULL (used for identifiers)."""
-    trimmed = F.trim(as_col(c))
+    trimmed = trim_spaces(c)
     return F.when(trimmed != F.lit(""), trimmed)
 
 
@@ -32,4 +39,4 @@ def normalize_category(c: Column | str, trim: bool = True) -> Column:
     A value made only of spaces becomes ``''`` (not NULL); NULL stays NULL.
     """
     col = as_col(c)
-    return F.lower(F.trim(col) if trim else col)
+    return F.lower(trim_spaces(col) if trim else col)

@@ -9,9 +9,14 @@ consecutive line numbers:
 
 1. one shuffle on ``(file_id, block)``; inside each block the landed replays of
    a line collapse and each line gets its position (bounded window partitions);
-2. a per-block row count, which has one row per block, is ordered by file
-   delivery order with a running sum to give each block its offset;
-3. ordinal = block offset + position within the block.
+2. per-block row counts give, with a running sum per file, each block's offset
+   within its file, and per-file totals (one row per file) ordered by delivery
+   give each file's offset;
+3. ordinal = file offset + block offset + position within the block.
+
+Small blocks also spread the rows of a few large files over many tasks, so
+expensive per-line work placed after the shuffle (such as JSON parsing) runs
+in parallel even when the input arrives as a handful of files.
 
 The result does not depend on how the input is split or partitioned.
 """
@@ -21,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 20
+DEFAULT_BLOCK_SIZE = 1 << 12
 
 
 def _block(line_col: str, block_size: int):
@@ -63,12 +68,19 @@ def number_in_source_order(lines: DataFrame, files: DataFrame, *, out_col: str =
     positioned = numbered_input.withColumn("_pos", position)
 
     block_sizes = positioned.groupBy(file_col, "_block").agg(F.count(F.lit(1)).alias("_n"))
-    ordered = block_sizes.join(file_delivery_order(files, file_col), file_col, "left")
-    # One row per block of up to block_size lines: a running sum over it is cheap.
-    running = Window.orderBy(F.col("delivered_at").asc_nulls_last(), F.col(file_col), F.col("_block")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    within_file = Window.partitionBy(file_col).orderBy("_block").rowsBetween(*upto)
+    block_offsets = block_sizes.withColumn("_block_offset", F.sum("_n").over(within_file) - F.col("_n"))
+
+    file_sizes = block_sizes.groupBy(file_col).agg(F.sum("_n").alias("_file_n"))
+    ordered_files = file_sizes.join(file_delivery_order(files, file_col), file_col, "left")
+    # One row per delivered file: a running sum over the whole manifest is cheap.
+    by_delivery = Window.orderBy(F.col("delivered_at").asc_nulls_last(), F.col(file_col)).rowsBetween(*upto)
+    file_offsets = ordered_files.select(file_col, (F.sum("_file_n").over(by_delivery) - F.col("_file_n")).alias("_file_offset"))
+
+    offsets = block_offsets.join(file_offsets, file_col).select(
+        file_col, "_block", (F.col("_file_offset") + F.col("_block_offset")).alias("_offset")
     )
-    offsets = ordered.select(file_col, "_block", (F.sum("_n").over(running) - F.col("_n")).alias("_offset"))
 
     return (
         positioned.join(offsets, [file_col, "_block"])

@@ -21,8 +21,8 @@ from lendflow.functions import (
     to_decimal,
     to_int,
     to_utc_wall_clock,
-    variant_field,
-    wrapped_variant,
+    json_field,
+    with_strict_json,
 )
 from lendflow.operators.dedup import dedup_first_seen
 
@@ -70,11 +70,12 @@ def type_loan_columns(raw: DataFrame) -> DataFrame:
 
     Keeps the columns of ``LOANS_CLEAN_COLUMNS`` that the input can supply.
     """
-    valid = is_strict_json("borrower_info")
-    borrower = wrapped_variant("borrower_info")
+    raw = with_strict_json(raw, "borrower_info", "_borrower")
+    borrower = F.col("_borrower")
+    valid = is_strict_json("borrower_info", borrower)
 
     def field(name: str):
-        return F.when(valid, variant_field(borrower, f"$.k.{name}", "string"))
+        return F.when(valid, json_field(borrower, name, "string"))
 
     typed = {
         "loan_id": F.col("loan_id"),

@@ -13,8 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.functions.jsontext import is_json_object, wrapped_variant
-from lendflow.functions.jsontext import variant_field, variant_kind
+from lendflow.functions.jsontext import is_json_object, json_field, json_field_kind, json_field_text, with_strict_json
 from lendflow.operators.ordering import distinct_lines, number_in_source_order
 from lendflow.settings import run_clock
 from lendflow.sources.landing import LOAN_FIELDS, LandingZone
@@ -58,44 +57,50 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object`` and the pinned payment fields parsed from ``line``.
 
     Text fields take the JSON string value (NULL when absent or null); objects
-    stay as compact JSON text with their key order. ``amount`` is a double when
-    the value is a JSON number or a string holding a plain decimal number.
+    and arrays stay as compact JSON text in their original key order; other
+    scalars become their JSON text. ``amount`` is a double when the value is a
+    JSON number or a string holding a plain decimal number. Each line is
+    parsed once strictly (validity, amount) and once into text fields.
     """
-    v = wrapped_variant("line")
-    kind = variant_kind(v, "$.k.amount")
-    amount_text = variant_field(v, "$.k.amount", "string")
-    amount = (
-        F.when(kind == F.lit("STRING"), F.when(amount_text.rlike(_PLAIN_DECIMAL), amount_text.try_cast("double")))
-        .when(kind.rlike(r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"), variant_field(v, "$.k.amount", "double"))
+    parsed = with_strict_json(lines, "line", "_pv").withColumn("_pt", F.from_json("line", _PAYMENT_TEXT_SCHEMA))
+    pv, pt = F.col("_pv"), F.col("_pt")
+    ok = is_json_object("line", pv)
+    kind = json_field_kind(pv, "amount")
+    amount_text = json_field(pv, "amount", "string")
+    amount = F.when(kind == F.lit("STRING"), F.when(amount_text.rlike(_PLAIN_DECIMAL), amount_text.try_cast("double"))).when(
+        kind.rlike(r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"), json_field(pv, "amount", "double")
     )
-    parsed = F.from_json("line", _PAYMENT_TEXT_SCHEMA)
-    ok = is_json_object("line")
-
-    def json_text(field: str):
-        # Objects and arrays keep their key order from the text; scalars are re-encoded as JSON.
-        nested = variant_kind(v, f"$.k.{field}").rlike("^(OBJECT|ARRAY)")
-        scalar = F.to_json(F.variant_get(v, f"$.k.{field}", "variant"))
-        return F.when(parsed[field].isNotNull(), F.when(nested, parsed[field]).otherwise(scalar))
-
-    return lines.withColumn("is_object", ok).select(
-        "*",
-        F.when(ok, parsed["payment_id"]).alias("payment_id"),
-        F.when(ok, parsed["loan_id"]).alias("loan_id"),
+
+    def json_text(field: str) -> Column:
+        nested = json_field_kind(pv, field).rlike("^(OBJECT|ARRAY)")
+        return F.when(pt[field].isNotNull(), F.when(nested, pt[field]).otherwise(json_field_text(pv, field)))
+
+    return parsed.select(
+        *[c for c in lines.columns if c != "line"],
+        # The raw text is only kept where it is needed: for quarantining rejected lines.
+        F.when(~ok, F.col("line")).alias("line"),
+        ok.alias("is_object"),
+        F.when(ok, pt["payment_id"]).alias("payment_id"),
+        F.when(ok, pt["loan_id"]).alias("loan_id"),
         F.when(ok, amount).alias("amount"),
-        F.when(ok, parsed["timestamp"]).alias("timestamp"),
+        F.when(ok, pt["timestamp"]).alias("timestamp"),
         F.when(ok, json_text("payment_method")).alias("payment_method"),
         F.when(ok, json_text("metadata")).alias("metadata"),
     )
 
 
-def distinct_payment_lines(zone: LandingZone) -> DataFrame:
-    """Distinct landed payment lines, parsed, still carrying the numbering block."""
+def parsed_payment_lines(zone: LandingZone) -> DataFrame:
+    """Distinct landed payment lines, each parsed once, still carrying the numbering block.
+
+    The result is hash-partitioned by ``(file_id, _block)``; callers that use it
+    twice (raw table and quarantine) should persist it so lines are parsed once.
+    """
     return parse_payment_lines(distinct_lines(zone.payment_events))
 
 
-def land_payments(zone: LandingZone, clock: datetime | None = None) -> DataFrame:
-    """The raw payments table: accepted lines only, numbered among accepted lines in source order."""
-    accepted = distinct_payment_lines(zone).where(F.col("is_object"))
+def payments_from_parsed(parsed: DataFrame, zone: LandingZone, clock: datetime | None = None) -> DataFrame:
+    """The raw payments table from parsed lines: accepted lines numbered among accepted lines."""
+    accepted = parsed.where(F.col("is_object"))
     numbered = number_in_source_order(accepted, zone.feed_files, deduplicated=True)
     return _with_source_file(numbered, zone).select(
         "raw_row_number",
@@ -110,10 +115,20 @@ def land_payments(zone: LandingZone, clock: datetime | None = None) -> DataFrame
     )
 
 
+def rejected_from_parsed(parsed: DataFrame, zone: LandingZone) -> DataFrame:
+    """Lines that are not one JSON object: ``(file_id, line_no, line, source_file)``."""
+    rejected = parsed.where(~F.col("is_object")).select("file_id", "line_no", "line")
+    return _with_source_file(rejected, zone)
+
+
+def land_payments(zone: LandingZone, clock: datetime | None = None) -> DataFrame:
+    """The raw payments table: accepted lines only, numbered among accepted lines in source order."""
+    return payments_from_parsed(parsed_payment_lines(zone), zone, clock)
+
+
 def rejected_payment_lines(zone: LandingZone) -> DataFrame:
     """Landed payment lines that are not one JSON object: ``(file_id, line_no, line, source_file)``."""
-    rejected = distinct_payment_lines(zone).where(~F.col("is_object"))
-    return _with_source_file(rejected.select("file_id", "line_no", "line"), zone)
+    return rejected_from_parsed(parsed_payment_lines(zone), zone)
 
 
 def number_source_rows(zone: LandingZone) -> DataFrame:

@@ -24,25 +24,33 @@ from lendflow.functions import (
     to_utc_wall_clock,
 )
 from lendflow.plans import core, marts, raw
-from lendflow.plans.model import LendingModel
 from lendflow.operators.dedup import dedup_first_seen as first_seen
 from lendflow.operators.ordering import distinct_lines
+from lendflow.plans.model import LendingModel
+from lendflow.queries.tables import PublishedTables, published
 from lendflow.sources.landing import read_landing
 
 
+def model(spark: SparkSession, folder: str, clock: datetime | None = None) -> LendingModel | PublishedTables:
+    """The tables of a landing folder: the published ones, or (given a run clock) a lazy plan for that clock."""
+    if clock is None:
+        return published(spark, folder)
+    return LendingModel.from_folder(spark, folder, clock)
+
+
 def ingest_loans_raw(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """Raw loans: every distinct landed CSV line as text, numbered in source order, with provenance."""
-    return LendingModel.from_folder(spark, folder, clock).raw_loans
+    return model(spark, folder, clock).raw_loans
 
 
 def ingest_payments_raw(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """Raw payments: accepted JSON-object lines under the pinned six-field schema, with provenance."""
-    return LendingModel.from_folder(spark, folder, clock).raw_payments
+    return model(spark, folder, clock).raw_payments
 
 
 def rejected_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Payment lines that landing rejected because they are not one JSON object."""
-    return raw.rejected_payment_lines(read_landing(spark, folder))
+    return published(spark, folder).rejected_payment_lines
 
 
 def number_source_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,42 +65,42 @@ def dedup_first_seen(spark: SparkSession, folder: str, clock: datetime | None =
 
 def loans_clean(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """The 18-column core loan table."""
-    return LendingModel.from_folder(spark, folder, clock).loans_clean
+    return model(spark, folder, clock).loans_clean
 
 
 def payments_clean(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """The 14-column core payment table."""
-    return LendingModel.from_folder(spark, folder, clock).payments_clean
+    return model(spark, folder, clock).payments_clean
 
 
 def dim_loans(spark: SparkSession, folder: str) -> DataFrame:
     """The loan dimension."""
-    return LendingModel.from_folder(spark, folder).dim_loans
+    return model(spark, folder).dim_loans
 
 
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The payment fact with its loan_exists flag."""
-    return LendingModel.from_folder(spark, folder).fact_payments
+    return model(spark, folder).fact_payments
 
 
 def loan_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per clean loan: payment count, total paid, first and last payment time, payments without amount."""
-    return LendingModel.from_folder(spark, folder).loan_payment_summary
+    return model(spark, folder).loan_payment_summary
 
 
 def stg_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Staging view of clean loans without audit columns."""
-    return marts.stg_loans(LendingModel.from_folder(spark, folder).loans_clean)
+    return marts.stg_loans(model(spark, folder).loans_clean)
 
 
 def stg_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Staging view of clean payments without audit columns."""
-    return marts.stg_payments(LendingModel.from_folder(spark, folder).payments_clean)
+    return marts.stg_payments(model(spark, folder).payments_clean)
 
 
 def loans_with_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Every payment of each clean loan, unpaid loans kept once, orphans left out."""
-    m = LendingModel.from_folder(spark, folder)
+    m = model(spark, folder)
     return marts.loans_with_payments(m.loans_clean, m.payments_clean)
 
 

@@ -1,0 +1,53 @@
+"""The raw, core and mart tables against independent DuckDB statements of what they must contain."""
+
+from datetime import datetime, timezone
+
+import pytest
+from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
+
+from lendflow.queries import pipeline as P
+from lendflow.queries import reference_sql as R
+
+CLOCK = datetime(2025, 1, 2, 3, 4, 5, tzinfo=timezone.utc)
+
+CASES = {
+    "ingest_loans_raw": (lambda s, f: P.ingest_loans_raw(s, f, CLOCK).drop("ingested_at"), R.RAW_LOANS_WITHOUT_CLOCK_SQL),
+    "ingest_payments_raw": (lambda s, f: P.ingest_payments_raw(s, f, CLOCK).drop("ingested_at"),
+                            R.RAW_PAYMENTS_WITHOUT_CLOCK_SQL),
+    "loans_clean": (lambda s, f: P.loans_clean(s, f, CLOCK).drop("ingested_at"), R.LOANS_CLEAN_WITHOUT_CLOCK_SQL),
+    "payments_clean": (lambda s, f: P.payments_clean(s, f, CLOCK).drop("ingested_at"),
+                       R.PAYMENTS_CLEAN_WITHOUT_CLOCK_SQL),
+    "number_source_rows": (P.number_source_rows, R.NUMBER_SOURCE_ROWS_SQL),
+}
+
+PUBLISHED = {
+    "dim_loans": (P.dim_loans, R.DIM_LOANS_SQL),
+    "fact_payments": (P.fact_payments, R.FACT_PAYMENTS_SQL),
+    "stg_payments": (P.stg_payments, R.STG_PAYMENTS_SQL),
+    "loan_payment_summary": (P.loan_payment_summary, R.LOAN_PAYMENT_SUMMARY_SQL),
+    "loans_with_payments": (P.loans_with_payments, R.LOANS_WITH_PAYMENTS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_lazy_tables_match_reference_sql(spark, data_dir, folder_name, name):
+    folder = f"{data_dir}/{folder_name}"
+    build, sql = CASES[name]
+    problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
+    assert not problems, problems
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(PUBLISHED))
+def test_published_tables_match_reference_sql(spark, data_dir, folder_name, name):
+    folder = f"{data_dir}/{folder_name}"
+    build, sql = PUBLISHED[name]
+    problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
+    assert not problems, problems
+
+
+def test_published_core_tables_equal_lazy_plans(spark, sf001):
+    published = P.loans_clean(spark, sf001).drop("ingested_at")
+    lazy = P.loans_clean(spark, sf001, CLOCK).drop("ingested_at")
+    assert not diff(rows_of_spark(published), rows_of_spark(lazy))
