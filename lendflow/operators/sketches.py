@@ -10,12 +10,18 @@ shuffled, however many distinct keys there are.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's per-partition functions to Python workers by value, so
+# executors need pandas but not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _N_KEY = "__rows__"
 
 

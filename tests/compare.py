@@ -20,13 +20,23 @@ def duckdb_over(folder: str, tables=LANDING_TABLES) -> duckdb.DuckDBPyConnection
     return con
 
 
+class Approx(float):
+    """A float that equals another within a relative tolerance (and hashes coarsely, see ``diff``)."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+
 def _norm(v, float_digits: int):
     if v is None:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, float_digits) if abs(v) < 1e6 else float(f"{v:.{float_digits + 6}g}")
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v.to_integral_value() else format(v.normalize(), "f")
     if isinstance(v, dt.datetime):
@@ -46,9 +56,36 @@ def rows_of_sql(con, sql: str, float_digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, float_digits) for v in r) for r in con.execute(sql).fetchall())
 
 
+def _without_floats(row: tuple) -> tuple:
+    return tuple("~float" if isinstance(v, Approx) else v for v in row)
+
+
+def _match_with_tolerance(left: Counter, right: Counter) -> tuple[Counter, Counter]:
+    """Pair rows that agree exactly on non-float values and within tolerance on floats."""
+    pool: dict[tuple, list] = {}
+    for row, n in right.items():
+        pool.setdefault(_without_floats(row), []).extend([row] * n)
+    unmatched_left: Counter = Counter()
+    for row, n in left.items():
+        candidates = pool.get(_without_floats(row), [])
+        for _ in range(n):
+            hit = next((i for i, c in enumerate(candidates) if all(a == b for a, b in zip(row, c))), None)
+            if hit is None:
+                unmatched_left[row] += 1
+            else:
+                candidates.pop(hit)
+    unmatched_right: Counter = Counter()
+    for rows in pool.values():
+        for r in rows:
+            unmatched_right[r] += 1
+    return unmatched_left, unmatched_right
+
+
 def diff(spark_rows: Counter, sql_rows: Counter, limit: int = 5) -> str:
     only_spark = spark_rows - sql_rows
     only_sql = sql_rows - spark_rows
+    if only_spark or only_sql:
+        only_spark, only_sql = _match_with_tolerance(only_spark, only_sql)
     if not only_spark and not only_sql:
         return ""
     lines = [f"spark-only {sum(only_spark.values())}, sql-only {sum(only_sql.values())}"]

@@ -1,0 +1,52 @@
+"""Reports, checks and column-level queries against independent DuckDB statements."""
+
+import pytest
+from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
+
+from lendflow.queries import jobs, pipeline, quality, reports
+from lendflow.queries import reference_sql as R
+
+CASES = {
+    "monthly_collections_by_product": (reports.monthly_collections_by_product, R.MONTHLY_COLLECTIONS_BY_PRODUCT_SQL),
+    "payment_method_mix": (reports.payment_method_mix, R.PAYMENT_METHOD_MIX_SQL),
+    "origination_summary": (reports.origination_summary, R.ORIGINATION_SUMMARY_SQL),
+    "borrower_segments": (reports.borrower_segments, R.BORROWER_SEGMENTS_SQL),
+    "overpaid_loans": (reports.overpaid_loans, R.OVERPAID_LOANS_SQL),
+    "payment_gaps": (reports.payment_gaps, R.PAYMENT_GAPS_SQL),
+    "days_since_last_payment": (reports.days_since_last_payment, R.DAYS_SINCE_LAST_PAYMENT_SQL),
+    "metadata_source_mix": (reports.metadata_source_mix, R.METADATA_SOURCE_MIX_SQL),
+    "bank_concentration": (reports.bank_concentration, R.BANK_CONCENTRATION_SQL),
+    "reversals_and_zero_payments": (reports.reversals_and_zero_payments, R.REVERSALS_AND_ZERO_PAYMENTS_SQL),
+    "portfolio_by_product_status": (reports.portfolio_by_product_status, R.PORTFOLIO_BY_PRODUCT_STATUS_SQL),
+    "unpaid_loans": (reports.unpaid_loans, R.UNPAID_LOANS_SQL),
+    "top_loans_by_payments": (reports.top_loans_by_payments, R.TOP_LOANS_BY_PAYMENTS_SQL),
+    "customer_exposure": (reports.customer_exposure, R.CUSTOMER_EXPOSURE_SQL),
+    "paid_total_reconciliation": (reports.paid_total_reconciliation, R.PAID_TOTAL_RECONCILIATION_SQL),
+    "orphan_payments": (reports.orphan_payments, R.ORPHAN_PAYMENTS_SQL),
+    "quality_completeness": (quality.quality_completeness, R.QUALITY_COMPLETENESS_SQL),
+    "quality_uniqueness": (quality.quality_uniqueness, R.QUALITY_UNIQUENESS_SQL),
+    "quality_orphans": (quality.quality_orphans, R.QUALITY_ORPHANS_SQL),
+    "table_row_counts": (quality.table_row_counts, R.TABLE_ROW_COUNTS_SQL),
+    "mart_checks": (quality.mart_checks, R.MART_CHECKS_SQL),
+    "check_not_null": (quality.check_not_null, R.CHECK_NOT_NULL_SQL),
+    "check_unique": (quality.check_unique, R.CHECK_UNIQUE_SQL),
+    "check_accepted_values": (quality.check_accepted_values, R.CHECK_ACCEPTED_VALUES_SQL),
+    "normalize_dates": (pipeline.normalize_dates, R.NORMALIZE_DATES_SQL),
+    "normalize_money": (pipeline.normalize_money, R.NORMALIZE_MONEY_SQL),
+    "cast_or_null": (pipeline.cast_or_null, R.CAST_OR_NULL_SQL),
+    "flag_valid_json": (pipeline.flag_valid_json, R.FLAG_VALID_JSON_SQL),
+    "extract_borrower_fields": (pipeline.extract_borrower_fields, R.EXTRACT_BORROWER_FIELDS_SQL),
+    "normalize_categories": (pipeline.normalize_categories, R.NORMALIZE_CATEGORIES_SQL),
+    "normalize_timestamps_utc": (pipeline.normalize_timestamps_utc, R.NORMALIZE_TIMESTAMPS_UTC_SQL),
+    "flatten_payment_json": (pipeline.flatten_payment_json, R.FLATTEN_PAYMENT_JSON_SQL),
+    "full_refresh": (jobs.full_refresh, R.FULL_REFRESH_SQL),
+}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
+    folder = f"{data_dir}/{folder_name}"
+    build, sql = CASES[name]
+    problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
+    assert not problems, problems
