@@ -25,3 +25,16 @@ def rank_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def dedup_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the row with the lowest ``order`` for each distinct ``keys`` value, unchanged."""
     return rank_first_seen(df, keys, order).where(F.col("_seen_rank") == 1).drop("_seen_rank")
+
+
+def flag_first_seen(df: DataFrame, key: str, order_col: str, flag: str = "is_first_seen") -> DataFrame:
+    """Add ``flag``: whether the row is the first-seen row of its ``key`` (lowest ``order_col``).
+
+    Unlike a window over every row of a key, the per-key minimum is combined
+    map-side, so a key holding a large share of rows (such as the NULL key)
+    does not land whole in one task; joining it back is a skew-splittable
+    equi-join. NULL keys form one group. ``order_col`` must be unique.
+    """
+    firsts = df.groupBy(F.col(key).alias("_fs_key")).agg(F.min(order_col).alias("_fs_order"))
+    joined = df.join(firsts, df[key].eqNullSafe(firsts["_fs_key"]))
+    return joined.withColumn(flag, F.col(order_col) == F.col("_fs_order")).drop("_fs_key", "_fs_order")

@@ -65,10 +65,15 @@ PAYMENTS_CLEAN_COLUMNS = [
 ]
 
 
-def type_loan_columns(raw: DataFrame) -> DataFrame:
+def _with_lines(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Select the published columns, followed by the landed line identity when the input carries it."""
+    return df.select(*columns, *[c for c in ("file_id", "line_no") if c in df.columns])
+
+
+def type_loan_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply the loan typing rules to every row of a raw-loans-shaped DataFrame (no deduplication).
 
-    Keeps the columns of ``LOANS_CLEAN_COLUMNS`` that the input can supply.
+    Keeps the columns of ``LOANS_CLEAN_COLUMNS`` that the input can supply, plus ``keep``.
     """
     raw = with_strict_json(raw, "borrower_info", "_borrower")
     borrower = F.col("_borrower")
@@ -94,18 +99,22 @@ def type_loan_columns(raw: DataFrame) -> DataFrame:
         "borrower_annual_income": to_decimal(field("annual_income"), MONEY),
         "borrower_years_employed": to_int(field("years_employed")),
     }
-    passthrough = [c for c in ("ingested_at", "source_file", "raw_row_number", "file_id", "line_no") if c in raw.columns]
+    provenance = ("ingested_at", "source_file", "raw_row_number", "file_id", "line_no")
+    passthrough = [c for c in provenance if c in raw.columns] + [c for c in keep if c not in provenance]
     return raw.select(*[expr.alias(name) for name, expr in typed.items()], *passthrough)
 
 
 def loans_clean(raw_loans: DataFrame) -> DataFrame:
     """One typed row per distinct raw loan_id: the first-seen raw row wins."""
     first = dedup_first_seen(raw_loans, ["loan_id"], ["raw_row_number"])
-    return type_loan_columns(first).select(*LOANS_CLEAN_COLUMNS)
+    return _with_lines(type_loan_columns(first), LOANS_CLEAN_COLUMNS)
 
 
-def type_payment_columns(raw: DataFrame) -> DataFrame:
-    """Apply the payment typing and flattening rules to every row of a raw-payments-shaped DataFrame."""
+def type_payment_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the payment typing and flattening rules to every row of a raw-payments-shaped DataFrame.
+
+    Keeps provenance columns the input can supply, plus ``keep``.
+    """
     # Nested objects are read as text first, so a non-object parent gives NULL leaves.
     method = F.from_json("payment_method", "type string, details string")
     details = F.from_json(method["details"], "last_four string, bank string")
@@ -126,11 +135,12 @@ def type_payment_columns(raw: DataFrame) -> DataFrame:
         "metadata_user_agent": F.when(meta_is_object, meta["user_agent"]),
         "metadata_present": F.col("metadata").isNotNull(),
     }
-    passthrough = [c for c in ("ingested_at", "source_file", "raw_row_number", "file_id", "line_no") if c in raw.columns]
+    provenance = ("ingested_at", "source_file", "raw_row_number", "file_id", "line_no")
+    passthrough = [c for c in provenance if c in raw.columns] + [c for c in keep if c not in provenance]
     return raw.select(*[expr.alias(name) for name, expr in typed.items()], *passthrough)
 
 
 def payments_clean(raw_payments: DataFrame) -> DataFrame:
     """One typed row per distinct raw payment_id: the first-seen raw row wins."""
     first = dedup_first_seen(raw_payments, ["payment_id"], ["raw_row_number"])
-    return type_payment_columns(first).select(*PAYMENTS_CLEAN_COLUMNS)
+    return _with_lines(type_payment_columns(first), PAYMENTS_CLEAN_COLUMNS)

@@ -29,24 +29,42 @@ class LendingModel:
         return cls(read_landing(spark, folder), clock)
 
     @cached_property
-    def raw_loans(self) -> DataFrame:
+    def raw_loans_lines(self) -> DataFrame:
+        """Raw loans with each row's landed ``file_id`` and ``line_no``."""
         return raw.land_loans(self.zone, self.clock)
 
     @cached_property
-    def raw_payments(self) -> DataFrame:
+    def raw_payments_lines(self) -> DataFrame:
+        """Raw payments with each row's landed ``file_id`` and ``line_no``."""
         return raw.land_payments(self.zone, self.clock)
 
+    @property
+    def raw_loans(self) -> DataFrame:
+        return self.raw_loans_lines.select(*raw.RAW_LOANS_COLUMNS)
+
+    @property
+    def raw_payments(self) -> DataFrame:
+        return self.raw_payments_lines.select(*raw.RAW_PAYMENTS_COLUMNS)
+
+    @cached_property
+    def loans_clean_lines(self) -> DataFrame:
+        return core.loans_clean(self.raw_loans_lines)
+
+    @cached_property
+    def payments_clean_lines(self) -> DataFrame:
+        return core.payments_clean(self.raw_payments_lines)
+
     @cached_property
     def rejected_payment_lines(self) -> DataFrame:
         return raw.rejected_payment_lines(self.zone)
 
-    @cached_property
+    @property
     def loans_clean(self) -> DataFrame:
-        return core.loans_clean(self.raw_loans)
+        return self.loans_clean_lines.select(*core.LOANS_CLEAN_COLUMNS)
 
-    @cached_property
+    @property
     def payments_clean(self) -> DataFrame:
-        return core.payments_clean(self.raw_payments)
+        return self.payments_clean_lines.select(*core.PAYMENTS_CLEAN_COLUMNS)
 
     @cached_property
     def dim_loans(self) -> DataFrame:

@@ -18,6 +18,8 @@ from lendflow.operators.ordering import distinct_lines, number_in_source_order
 from lendflow.settings import run_clock
 from lendflow.sources.landing import LOAN_FIELDS, LandingZone
 
+# Stored raw and core tables also carry the landed line's identity after their published columns.
+LINE_COLUMNS = ["file_id", "line_no"]
 RAW_LOANS_COLUMNS = ["raw_row_number", *LOAN_FIELDS, "ingested_at", "source_file"]
 RAW_PAYMENTS_COLUMNS = [
     "raw_row_number",
@@ -46,10 +48,14 @@ def _with_source_file(df: DataFrame, zone: LandingZone) -> DataFrame:
 
 
 def land_loans(zone: LandingZone, clock: datetime | None = None) -> DataFrame:
-    """The raw loans table: one row per distinct landed CSV line, all text, in source order."""
+    """The raw loans table: one row per distinct landed CSV line, all text, in source order.
+
+    The published columns are ``RAW_LOANS_COLUMNS``; ``file_id`` and ``line_no`` follow them.
+    """
     numbered = number_in_source_order(zone.loan_records, zone.feed_files)
     return _with_source_file(numbered, zone).select(
-        F.col("raw_row_number"), *LOAN_FIELDS, _clock_literal(run_clock(clock)).alias("ingested_at"), "source_file"
+        F.col("raw_row_number"), *LOAN_FIELDS, _clock_literal(run_clock(clock)).alias("ingested_at"), "source_file",
+        *LINE_COLUMNS,
     )
 
 
@@ -112,6 +118,7 @@ def payments_from_parsed(parsed: DataFrame, zone: LandingZone, clock: datetime |
         "metadata",
         _clock_literal(run_clock(clock)).alias("ingested_at"),
         "source_file",
+        *LINE_COLUMNS,
     )
 
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendflow.plans import job
+from lendflow.plans import core, job, raw
 from lendflow.settings import fresh_run_dir
 from lendflow.sources.landing import LandingZone, read_landing
 from lendflow.sources.sinks import read_stored
@@ -38,24 +38,42 @@ class PublishedTables:
         return read_stored(self.spark, self.out_dir, name)
 
     @property
-    def raw_loans(self) -> DataFrame:
+    def raw_loans_lines(self) -> DataFrame:
+        """Raw loans with each row's landed ``file_id`` and ``line_no``."""
         return self.table("raw_loans")
 
     @property
-    def raw_payments(self) -> DataFrame:
+    def raw_payments_lines(self) -> DataFrame:
+        """Raw payments with each row's landed ``file_id`` and ``line_no``."""
         return self.table("raw_payments")
 
+    @property
+    def raw_loans(self) -> DataFrame:
+        return self.raw_loans_lines.select(*raw.RAW_LOANS_COLUMNS)
+
+    @property
+    def raw_payments(self) -> DataFrame:
+        return self.raw_payments_lines.select(*raw.RAW_PAYMENTS_COLUMNS)
+
+    @property
+    def loans_clean_lines(self) -> DataFrame:
+        return self.table("core_loans_clean")
+
+    @property
+    def payments_clean_lines(self) -> DataFrame:
+        return self.table("core_payments_clean")
+
     @property
     def rejected_payment_lines(self) -> DataFrame:
         return self.table(job.QUARANTINE_TABLE)
 
     @property
     def loans_clean(self) -> DataFrame:
-        return self.table("core_loans_clean")
+        return self.loans_clean_lines.select(*core.LOANS_CLEAN_COLUMNS)
 
     @property
     def payments_clean(self) -> DataFrame:
-        return self.table("core_payments_clean")
+        return self.payments_clean_lines.select(*core.PAYMENTS_CLEAN_COLUMNS)
 
     @property
     def dim_loans(self) -> DataFrame:

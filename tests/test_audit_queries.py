@@ -1,0 +1,29 @@
+"""Audit queries against independent DuckDB statements."""
+
+import pytest
+from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
+
+from lendflow.queries import audit
+from lendflow.queries import reference_sql as R
+
+CASES = {
+    "quarantine_bad_loans": (audit.quarantine_bad_loans, R.QUARANTINE_BAD_LOANS_SQL),
+    "quarantine_bad_payments": (audit.quarantine_bad_payments, R.QUARANTINE_BAD_PAYMENTS_SQL),
+    "conflicting_duplicates": (audit.conflicting_duplicates, R.CONFLICTING_DUPLICATES_SQL),
+    "defects_by_file": (audit.defects_by_file, R.DEFECTS_BY_FILE_SQL),
+    "defect_trend_alerts": (audit.defect_trend_alerts, R.DEFECT_TREND_ALERTS_SQL),
+    "file_reconciliation": (audit.file_reconciliation, R.FILE_RECONCILIATION_SQL),
+    "late_payments": (audit.late_payments, R.LATE_PAYMENTS_SQL),
+    "payments_before_loan": (audit.payments_before_loan, R.PAYMENTS_BEFORE_LOAN_SQL),
+    "raw_loan_profile": (audit.raw_loan_profile, R.RAW_LOAN_PROFILE_SQL),
+    "unexpected_payment_fields": (audit.unexpected_payment_fields, R.UNEXPECTED_PAYMENT_FIELDS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_audit_query_matches_reference_sql(spark, data_dir, folder_name, name):
+    folder = f"{data_dir}/{folder_name}"
+    build, sql = CASES[name]
+    problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
+    assert not problems, problems
