@@ -27,3 +27,15 @@ def test_audit_query_matches_reference_sql(spark, data_dir, folder_name, name):
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems
+
+
+def test_balances_match_reference_sql(spark, data_dir):
+    from lendflow.queries import balances
+
+    for folder_name in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{folder_name}"
+        con = duckdb_over(folder)
+        for build, sql in ((balances.loan_balance_rollforward, R.LOAN_BALANCE_ROLLFORWARD_SQL),
+                           (balances.payoff_projection, R.PAYOFF_PROJECTION_SQL)):
+            problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(con, sql))
+            assert not problems, problems
