@@ -1,0 +1,123 @@
+"""First-seen streams: emit each key once, the first time any delivery carries it.
+
+The streaming aggregation keeps, per key and forever (no watermark), the
+earliest row in delivery-then-line order together with the earliest and the
+latest delivery that carried the key. In update mode a micro-batch outputs
+exactly the keys its delivery touched; a key is new when its earliest and
+latest delivery are the same, i.e. this one. Because every micro-batch is one
+delivery, that selects precisely the keys never seen before, with the first
+row in line order when the delivery repeats a key. State is keyed and
+partitioned by the key, so a batch costs a lookup per touched key rather than
+a scan of everything loaded so far.
+
+Per-batch consumers receive the new rows and the batch id and must write
+idempotently (``write_batch``), which makes every sink exactly-once across
+restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendflow.plans.core import type_loan_columns, type_payment_columns
+from lendflow.plans.raw import parse_payment_lines
+from lendflow.streaming.deliveries import (
+    LOAN_DELIVERY_SCHEMA,
+    PAYMENT_DELIVERY_SCHEMA,
+    delivery_order,
+    read_deliveries,
+    run_to_end,
+)
+
+Consumer = Callable[[DataFrame, int], None]
+
+PAYMENT_BUSINESS_COLUMNS = [
+    "payment_id",
+    "loan_id",
+    "amount",
+    "payment_timestamp_utc",
+    "payment_timestamp_raw",
+    "payment_method_type",
+    "payment_method_last_four",
+    "payment_method_bank",
+    "metadata_source",
+    "metadata_user_agent",
+    "metadata_present",
+]
+LOAN_BUSINESS_COLUMNS = [
+    "loan_id",
+    "customer_id",
+    "product_type",
+    "principal_amount",
+    "interest_rate",
+    "term_months",
+    "origination_date",
+    "origination_channel",
+    "status",
+    "borrower_info_raw",
+    "borrower_info_valid",
+    "borrower_credit_score",
+    "borrower_employment",
+    "borrower_annual_income",
+    "borrower_years_employed",
+]
+# Delivery identity carried with every emitted row.
+ARRIVAL_COLUMNS = ["file_id", "line_no", "delivered_at"]
+
+
+def payment_rows(deliveries: DataFrame) -> DataFrame:
+    """Typed payment rows of a delivery stream (lines that are one JSON object)."""
+    parsed = parse_payment_lines(deliveries).where(F.col("is_object"))
+    return type_payment_columns(parsed, keep=("delivered_at",))
+
+
+def loan_rows(deliveries: DataFrame) -> DataFrame:
+    """Typed loan rows of a delivery stream."""
+    return type_loan_columns(deliveries, keep=("delivered_at",))
+
+
+def first_seen_updates(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Streaming aggregate per ``key``: earliest row and earliest/latest delivery carrying the key."""
+    tagged = rows.withColumn("_order", delivery_order())
+    earliest = F.min(F.struct(F.col("_order"), F.col("line_no").alias("_line"), *[F.col(c) for c in columns]))
+    return tagged.groupBy(key).agg(
+        earliest.alias("_first"), F.min("_order").alias("_since"), F.max("_order").alias("_latest")
+    )
+
+
+def newly_seen(updates: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one micro-batch of ``first_seen_updates``: the rows of keys this delivery saw first."""
+    new = updates.where(F.col("_since") == F.col("_latest"))
+    return new.select(*[F.col(f"_first.{c}").alias(c) for c in columns])
+
+
+def run_first_seen(rows: DataFrame, key: str, columns: Sequence[str], checkpoint: str,
+                   consumers: Sequence[Consumer]) -> None:
+    """Run a first-seen stream to the end of the available deliveries, feeding each batch's new rows to consumers."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = newly_seen(batch, columns).persist()
+        try:
+            for consume in consumers:
+                consume(new, batch_id)
+        finally:
+            new.unpersist()
+
+    run_to_end(first_seen_updates(rows, key, columns), checkpoint, each, output_mode="update")
+
+
+def run_payments_first_seen(spark: SparkSession, deliveries_dir: str, checkpoint: str,
+                            consumers: Sequence[Consumer]) -> None:
+    """First-seen payments over a payment delivery folder; rows carry business and arrival columns."""
+    rows = payment_rows(read_deliveries(spark, deliveries_dir, PAYMENT_DELIVERY_SCHEMA))
+    run_first_seen(rows, "payment_id", PAYMENT_BUSINESS_COLUMNS + ARRIVAL_COLUMNS, checkpoint, consumers)
+
+
+def run_loans_first_seen(spark: SparkSession, deliveries_dir: str, checkpoint: str,
+                         consumers: Sequence[Consumer]) -> None:
+    """First-seen loans over a loan delivery folder; rows carry business and arrival columns."""
+    rows = loan_rows(read_deliveries(spark, deliveries_dir, LOAN_DELIVERY_SCHEMA))
+    run_first_seen(rows, "loan_id", LOAN_BUSINESS_COLUMNS + ARRIVAL_COLUMNS, checkpoint, consumers)

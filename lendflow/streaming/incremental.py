@@ -1,0 +1,109 @@
+"""Incremental loads: deliver files one at a time into a core table, append-only, restart-safe.
+
+Each delivered file is one micro-batch. A batch numbers its accepted lines
+after all earlier files (the running count is kept per batch in a progress
+table), applies the clean-table rules, keeps the first row per key within the
+file, and appends only keys the table does not hold yet (an anti-join on the
+key, NULL being one key). Target rows and progress are written as partition
+``batch_id``, replaced on replay, and the stream checkpoint records which
+files were loaded, so a restart resumes at the first unloaded file.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendflow.plans import core
+from lendflow.plans.raw import RAW_PAYMENTS_COLUMNS, parse_payment_lines
+from lendflow.operators.ordering import number_in_source_order
+from lendflow.sources.landing import LOAN_FIELDS
+from lendflow.streaming.deliveries import (
+    LOAN_DELIVERY_SCHEMA,
+    PAYMENT_DELIVERY_SCHEMA,
+    ensure_sink,
+    read_batches,
+    read_deliveries,
+    run_to_end,
+    write_batch,
+)
+
+PROGRESS_DDL = "file_id bigint, accepted bigint"
+QUARANTINE_DDL = "file_id bigint, line_no bigint, line string"
+LOANS_CLEAN_DDL = (
+    "loan_id string, customer_id string, product_type string, principal_amount decimal(18,2), "
+    "interest_rate decimal(8,4), term_months int, origination_date date, origination_channel string, "
+    "status string, borrower_info_raw string, borrower_info_valid boolean, borrower_credit_score int, "
+    "borrower_employment string, borrower_annual_income decimal(18,2), borrower_years_employed int, "
+    "ingested_at timestamp, source_file string, raw_row_number bigint"
+)
+PAYMENTS_CLEAN_DDL = (
+    "payment_id string, loan_id string, amount decimal(18,2), payment_timestamp_utc timestamp_ntz, "
+    "payment_timestamp_raw string, payment_method_type string, payment_method_last_four string, "
+    "payment_method_bank string, metadata_source string, metadata_user_agent string, metadata_present boolean, "
+    "ingested_at timestamp, source_file string, raw_row_number bigint"
+)
+
+
+def _utc_now(_batch_id: int) -> datetime:
+    return datetime.now(timezone.utc)
+
+
+def _numbered(accepted: DataFrame, offset) -> DataFrame:
+    """Accepted lines of one file numbered after ``offset`` earlier accepted lines."""
+    files = accepted.select("file_id", "delivered_at").distinct()
+    numbered = number_in_source_order(accepted, files)
+    return numbered.withColumn("raw_row_number", (F.col("raw_row_number") + offset).cast("long"))
+
+
+def _load(spark: SparkSession, deliveries_dir: str, work_dir: str, feed: str,
+          clock: Callable[[int], datetime]) -> DataFrame:
+    root = work_dir.rstrip("/")
+    target, progress, quarantine = f"{root}/{feed}_clean", f"{root}/{feed}_progress", f"{root}/{feed}_quarantine"
+    key = "payment_id" if feed == "payments" else "loan_id"
+    target_ddl = PAYMENTS_CLEAN_DDL if feed == "payments" else LOANS_CLEAN_DDL
+    for path, ddl in ((target, target_ddl), (progress, PROGRESS_DDL), (quarantine, QUARANTINE_DDL)):
+        ensure_sink(spark, path, ddl)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.dropDuplicates(["file_id", "line_no"])
+        if feed == "payments":
+            parsed = parse_payment_lines(lines).persist()
+            write_batch(parsed.where(~F.col("is_object")).select("file_id", "line_no", "line"), quarantine, batch_id)
+            accepted = parsed.where(F.col("is_object"))
+        else:
+            parsed = lines.persist()
+            accepted = parsed
+        earlier = read_batches(spark, progress, PROGRESS_DDL, up_to=batch_id)
+        offset = F.coalesce(earlier.select(F.sum("accepted")).scalar(), F.lit(0))
+        stamped = _numbered(accepted, offset).withColumn("ingested_at", F.lit(clock(batch_id)).cast("timestamp"))
+        raw_like = stamped.withColumnRenamed("file_name", "source_file")
+        if feed == "payments":
+            clean = core.payments_clean(raw_like.select(*RAW_PAYMENTS_COLUMNS)).select(*core.PAYMENTS_CLEAN_COLUMNS)
+        else:
+            raw_cols = ["raw_row_number", *LOAN_FIELDS, "ingested_at", "source_file"]
+            clean = core.loans_clean(raw_like.select(*raw_cols)).select(*core.LOANS_CLEAN_COLUMNS)
+        loaded = read_batches(spark, target, target_ddl, up_to=batch_id).select(F.col(key).alias("_loaded"))
+        new = clean.join(loaded, clean[key].eqNullSafe(loaded["_loaded"]), "left_anti")
+        write_batch(new, target, batch_id)
+        write_batch(accepted.groupBy("file_id").agg(F.count(F.lit(1)).alias("accepted")), progress, batch_id)
+        parsed.unpersist()
+
+    schema = PAYMENT_DELIVERY_SCHEMA if feed == "payments" else LOAN_DELIVERY_SCHEMA
+    run_to_end(read_deliveries(spark, deliveries_dir, schema), f"{root}/checkpoints/{feed}_load", each)
+    return read_batches(spark, target, target_ddl)
+
+
+def incremental_payments_load(spark: SparkSession, deliveries_dir: str, work_dir: str,
+                              clock: Callable[[int], datetime] = _utc_now) -> DataFrame:
+    """Load payment deliveries one file at a time into the core payments table; returns the table."""
+    return _load(spark, deliveries_dir, work_dir, "payments", clock)
+
+
+def incremental_loans_load(spark: SparkSession, deliveries_dir: str, work_dir: str,
+                           clock: Callable[[int], datetime] = _utc_now) -> DataFrame:
+    """Load loan deliveries one file at a time into the core loans table; returns the table."""
+    return _load(spark, deliveries_dir, work_dir, "loans", clock)
