@@ -22,12 +22,14 @@ ISO_TIMESTAMP = (
 
 
 def to_utc_wall_clock(c: Column | str) -> Column:
-    """Shift ISO-8601 text with Z or an offset to UTC; keep zoneless values; NULL otherwise."""
+    """Shift ISO-8601 text with Z or an offset to UTC; keep zoneless values; NULL otherwise.
+
+    One pattern match checks the text and one replacement pulls out the
+    wall-clock part, the sign, the hours and the minutes of the offset.
+    """
     s = strip_whitespace(as_col(c))
-    local = F.regexp_extract(s, ISO_TIMESTAMP, 1)
-    sign = F.regexp_extract(s, ISO_TIMESTAMP, 3)
-    hours = F.regexp_extract(s, ISO_TIMESTAMP, 4)
-    minutes = F.regexp_extract(s, ISO_TIMESTAMP, 5)
+    parts = F.split(F.regexp_replace(s, ISO_TIMESTAMP, "$1|$3|$4|$5"), r"\|", -1)
+    local, sign, hours, minutes = (F.element_at(parts, i) for i in (1, 2, 3, 4))
     offset_minutes = F.when(sign == F.lit(""), F.lit(0)).otherwise(
         F.when(sign == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
         * (hours.cast("int") * 60 + F.coalesce(F.when(minutes != F.lit(""), minutes.cast("int")), F.lit(0)))

@@ -115,10 +115,13 @@ def type_payment_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
     Keeps provenance columns the input can supply, plus ``keep``.
     """
-    # Nested objects are read as text first, so a non-object parent gives NULL leaves.
-    method = F.from_json("payment_method", "type string, details string")
-    details = F.from_json(method["details"], "last_four string, bank string")
-    meta = F.from_json("metadata", "source string, user_agent string")
+    # Nested objects are read as text first, so a non-object parent gives NULL leaves. Each is parsed
+    # once into its own column; the projection below only reads fields from them.
+    raw = raw.withColumn("_method", F.from_json("payment_method", "type string, details string")).withColumn(
+        "_meta", F.from_json("metadata", "source string, user_agent string")
+    )
+    raw = raw.withColumn("_details", F.from_json(F.col("_method")["details"], "last_four string, bank string"))
+    method, details, meta = F.col("_method"), F.col("_details"), F.col("_meta")
     method_is_object = F.ltrim("payment_method").startswith("{")
     details_is_object = method_is_object & F.ltrim(method["details"]).startswith("{")
     meta_is_object = F.ltrim("metadata").startswith("{")

@@ -75,8 +75,8 @@ def ingest(zone: LandingZone, out_dir: str, clock: datetime) -> tuple[dict[str,
     return counts, StageMetric("ingest", total, total, started, _now())
 
 
-def load(spark: SparkSession, out_dir: str) -> tuple[dict[str, int], StageMetric]:
-    """Clean the stored raw tables into the core tables."""
+def load(spark: SparkSession, out_dir: str, rows_in: int | None = None) -> tuple[dict[str, int], StageMetric]:
+    """Clean the stored raw tables into the core tables (``rows_in``: raw rows, counted when not given)."""
     started = _now()
     raw_loans = read_stored(spark, out_dir, "raw_loans")
     raw_payments = read_stored(spark, out_dir, "raw_payments")
@@ -84,11 +84,13 @@ def load(spark: SparkSession, out_dir: str) -> tuple[dict[str, int], StageMetric
         "core_loans_clean": replace_table(core.loans_clean(raw_loans), out_dir, "core_loans_clean"),
         "core_payments_clean": replace_table(core.payments_clean(raw_payments), out_dir, "core_payments_clean"),
     }
-    rows_in = raw_loans.count() + raw_payments.count()
+    if rows_in is None:
+        rows_in = raw_loans.count() + raw_payments.count()
     return counts, StageMetric("load", rows_in, sum(counts.values()), started, _now())
 
 
-def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None) -> tuple[dict[str, int], StageMetric]:
+def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None,
+              rows_in: int | None = None) -> tuple[dict[str, int], StageMetric]:
     """Publish the three marts from the stored core tables (into ``target_dir``, default ``out_dir``).
 
     The stage's rows_out counts the dimension and the fact; the summary is not counted.
@@ -103,7 +105,8 @@ def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None)
         "loan_payment_summary": replace_table(marts.loan_payment_summary(loans, payments), target,
                                               "loan_payment_summary"),
     }
-    rows_in = loans.count() + payments.count()
+    if rows_in is None:
+        rows_in = loans.count() + payments.count()
     return counts, StageMetric("transform", rows_in, counts["dim_loans"] + counts["fact_payments"], started, _now())
 
 
@@ -128,8 +131,10 @@ def run_full_refresh(spark: SparkSession, zone: LandingZone, out_dir: str,
     """Run the whole job into ``out_dir``: tables, quarantine, quality report and stage metrics."""
     clock = run_clock(clock)
     result = RunResult(out_dir)
-    for stage in (lambda: ingest(zone, out_dir, clock), lambda: load(spark, out_dir),
-                  lambda: transform(spark, out_dir)):
+    # Each stage's input is the previous stage's output, whose row count its writes already observed.
+    for stage in (lambda: ingest(zone, out_dir, clock),
+                  lambda: load(spark, out_dir, rows_in=result.stages[-1].rows_out),
+                  lambda: transform(spark, out_dir, rows_in=result.stages[-1].rows_out)):
         counts, metric = stage()
         result.row_counts.update(counts)
         result.stages.append(metric)
