@@ -48,8 +48,11 @@ def ingest_payments_raw(spark: SparkSession, folder: str, clock: datetime | None
     return model(spark, folder, clock).raw_payments
 
 
-def rejected_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Payment lines that landing rejected because they are not one JSON object."""
+def quarantine_payment_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment lines that landing rejected because they are not one JSON object, with their raw text.
+
+    ``(file_id, line_no, line, source_file)``: what a data owner needs to repair and resend a line.
+    """
     return published(spark, folder).rejected_payment_lines
 
 

@@ -40,6 +40,7 @@ CASES = {
     "normalize_timestamps_utc": (pipeline.normalize_timestamps_utc, R.NORMALIZE_TIMESTAMPS_UTC_SQL),
     "flatten_payment_json": (pipeline.flatten_payment_json, R.FLATTEN_PAYMENT_JSON_SQL),
     "full_refresh": (jobs.full_refresh, R.FULL_REFRESH_SQL),
+    "quarantine_payment_lines": (pipeline.quarantine_payment_lines, R.QUARANTINE_PAYMENT_LINES_SQL),
 }
 
 
