@@ -144,6 +144,33 @@ def run_full_refresh(spark: SparkSession, zone: LandingZone, out_dir: str,
     return result
 
 
+# Catalog names of the published tables: layer (schema) and table name.
+CATALOG_NAMES = {
+    "raw_loans": ("raw", "loans_raw"),
+    "raw_payments": ("raw", "payments_raw"),
+    "core_loans_clean": ("core", "loans_clean"),
+    "core_payments_clean": ("core", "payments_clean"),
+    "dim_loans": ("marts", "dim_loans"),
+    "fact_payments": ("marts", "fact_payments"),
+    "loan_payment_summary": ("marts", "loan_payment_summary"),
+}
+
+
+def register_layers(spark: SparkSession, out_dir: str) -> list[str]:
+    """Create the raw, core and marts schemas if needed and point their tables at the stored Parquet.
+
+    Tables are external: dropping or replacing a registration never deletes data,
+    and a rerun simply points the names at the new run's files.
+    """
+    names = []
+    for stored, (layer, table) in CATALOG_NAMES.items():
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+        spark.catalog.createTable(f"{layer}.{table}", path=f"{out_dir.rstrip('/')}/{stored}", source="parquet")
+        names.append(f"{layer}.{table}")
+    return names
+
+
 def stored_row_counts(spark: SparkSession, out_dir: str, names: list[str] = PUBLISHED_TABLES) -> DataFrame:
     """``(table_name, row_count)`` of stored tables, counted from the stored files."""
     return quality.table_row_counts({n: read_stored(spark, out_dir, n) for n in names})

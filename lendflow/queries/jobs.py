@@ -22,11 +22,17 @@ def run(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None,
-                 clock: datetime | None = None) -> DataFrame:
-    """Run the whole job and return the row count of each published table."""
+                 clock: datetime | None = None, register_tables: bool = False) -> DataFrame:
+    """Run the whole job and return the row count of each published table.
+
+    With ``register_tables`` the tables are also named in the session catalog
+    as ``raw.loans_raw`` ... ``marts.loan_payment_summary``.
+    """
     result = run(spark, folder, out_dir, clock)
     if clock is None:
         remember(spark, folder, result.out_dir)
+    if register_tables:
+        job.register_layers(spark, result.out_dir)
     return job.stored_row_counts(spark, result.out_dir)
 
 

@@ -130,3 +130,12 @@ def test_delinquency_against_a_hand_built_schedule(spark):
     assert got["B"]["days_past_due"] == (date(2025, 1, 1) - date(2024, 11, 15)).days
     assert got["B"]["bucket"] == "dpd_31_60"
     assert got["C"]["bucket"] == "unscheduled" and got["C"]["days_past_due"] is None
+
+
+def test_layers_register_in_the_catalog(spark, two_runs):
+    out = two_runs[1].out_dir
+    names = job.register_layers(spark, out)
+    assert "marts.loan_payment_summary" in names
+    assert spark.table("core.loans_clean").count() == two_runs[1].row_counts["core_loans_clean"]
+    job.register_layers(spark, out)  # registering again replaces the names, not the data
+    assert spark.sql("SELECT count(*) FROM raw.payments_raw").first()[0] == two_runs[1].row_counts["raw_payments"]
