@@ -4,7 +4,7 @@ import pytest
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import audit
-from lendflow.queries import reference_sql as R
+from lendflow.queries import expected_sql as R
 
 CASES = {
     "quarantine_bad_loans": (audit.quarantine_bad_loans, R.QUARANTINE_BAD_LOANS_SQL),
@@ -22,14 +22,14 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_audit_query_matches_reference_sql(spark, data_dir, folder_name, name):
+def test_audit_query_matches_expected_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems
 
 
-def test_balances_match_reference_sql(spark, data_dir):
+def test_balances_match_expected_sql(spark, data_dir):
     from lendflow.queries import balances
 
     for folder_name in ("sf0.01", "odd"):

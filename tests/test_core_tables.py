@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import pipeline as P
-from lendflow.queries import reference_sql as R
+from lendflow.queries import expected_sql as R
 
 CLOCK = datetime(2025, 1, 2, 3, 4, 5, tzinfo=timezone.utc)
 
@@ -31,7 +31,7 @@ PUBLISHED = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_lazy_tables_match_reference_sql(spark, data_dir, folder_name, name):
+def test_lazy_tables_match_expected_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
@@ -40,7 +40,7 @@ def test_lazy_tables_match_reference_sql(spark, data_dir, folder_name, name):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PUBLISHED))
-def test_published_tables_match_reference_sql(spark, data_dir, folder_name, name):
+def test_published_tables_match_expected_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     build, sql = PUBLISHED[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))

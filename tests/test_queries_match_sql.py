@@ -4,7 +4,7 @@ import pytest
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import jobs, pipeline, quality, reports
-from lendflow.queries import reference_sql as R
+from lendflow.queries import expected_sql as R
 
 CASES = {
     "monthly_collections_by_product": (reports.monthly_collections_by_product, R.MONTHLY_COLLECTIONS_BY_PRODUCT_SQL),
@@ -46,7 +46,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
+def test_query_matches_expected_sql(spark, data_dir, folder_name, name):
     folder = f"{data_dir}/{folder_name}"
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
