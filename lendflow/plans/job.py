@@ -8,6 +8,8 @@ Row counts come from ``observe`` on each write.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -58,17 +60,33 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def _concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent table writes as concurrent Spark jobs and return their row counts.
+
+    The writes of one stage read the same inputs but not each other's outputs,
+    so the scheduler can overlap their stages instead of running them one by one.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def ingest(zone: LandingZone, out_dir: str, clock: datetime) -> tuple[dict[str, int], StageMetric]:
     """Land both feeds into the raw tables and quarantine rejected payment lines."""
     started = _now()
     # Parse each payment line once: the raw table and the quarantine both read these rows.
     parsed = raw.parsed_payment_lines(zone).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {
-            "raw_loans": replace_table(raw.land_loans(zone, clock), out_dir, "raw_loans"),
-            "raw_payments": replace_table(raw.payments_from_parsed(parsed, zone, clock), out_dir, "raw_payments"),
-        }
+
+    def payments() -> int:
+        rows = replace_table(raw.payments_from_parsed(parsed, zone, clock), out_dir, "raw_payments")
         replace_table(raw.rejected_from_parsed(parsed, zone), out_dir, QUARANTINE_TABLE)
+        return rows
+
+    try:
+        counts = _concurrently({
+            "raw_loans": lambda: replace_table(raw.land_loans(zone, clock), out_dir, "raw_loans"),
+            "raw_payments": payments,
+        })
     finally:
         parsed.unpersist()
     total = counts["raw_loans"] + counts["raw_payments"]
@@ -80,10 +98,11 @@ def load(spark: SparkSession, out_dir: str, rows_in: int | None = None) -> tuple
     started = _now()
     raw_loans = read_stored(spark, out_dir, "raw_loans")
     raw_payments = read_stored(spark, out_dir, "raw_payments")
-    counts = {
-        "core_loans_clean": replace_table(core.loans_clean(raw_loans), out_dir, "core_loans_clean"),
-        "core_payments_clean": replace_table(core.payments_clean(raw_payments), out_dir, "core_payments_clean"),
-    }
+    counts = _concurrently({
+        "core_loans_clean": lambda: replace_table(core.loans_clean(raw_loans), out_dir, "core_loans_clean"),
+        "core_payments_clean": lambda: replace_table(core.payments_clean(raw_payments), out_dir,
+                                                     "core_payments_clean"),
+    })
     if rows_in is None:
         rows_in = raw_loans.count() + raw_payments.count()
     return counts, StageMetric("load", rows_in, sum(counts.values()), started, _now())
@@ -99,12 +118,12 @@ def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None,
     target = target_dir or out_dir
     loans = read_stored(spark, out_dir, "core_loans_clean")
     payments = read_stored(spark, out_dir, "core_payments_clean")
-    counts = {
-        "dim_loans": replace_table(marts.dim_loans(loans), target, "dim_loans"),
-        "fact_payments": replace_table(marts.fact_payments(payments, loans), target, "fact_payments"),
-        "loan_payment_summary": replace_table(marts.loan_payment_summary(loans, payments), target,
-                                              "loan_payment_summary"),
-    }
+    counts = _concurrently({
+        "dim_loans": lambda: replace_table(marts.dim_loans(loans), target, "dim_loans"),
+        "fact_payments": lambda: replace_table(marts.fact_payments(payments, loans), target, "fact_payments"),
+        "loan_payment_summary": lambda: replace_table(marts.loan_payment_summary(loans, payments), target,
+                                                      "loan_payment_summary"),
+    })
     if rows_in is None:
         rows_in = loans.count() + payments.count()
     return counts, StageMetric("transform", rows_in, counts["dim_loans"] + counts["fact_payments"], started, _now())
@@ -139,8 +158,11 @@ def run_full_refresh(spark: SparkSession, zone: LandingZone, out_dir: str,
         result.row_counts.update(counts)
         result.stages.append(metric)
     report = quality.quality_report_document(stored_quality_figures(spark, out_dir))
-    write_json_rows(report, f"{out_dir}/metrics/data_quality_report")
-    write_json_rows(stage_metrics_frame(spark, result.stages), f"{out_dir}/metrics/run_metrics")
+    _concurrently({
+        "report": lambda: write_json_rows(report, f"{out_dir}/metrics/data_quality_report") or 0,
+        "metrics": lambda: write_json_rows(stage_metrics_frame(spark, result.stages),
+                                           f"{out_dir}/metrics/run_metrics") or 0,
+    })
     return result
 
 
