@@ -7,7 +7,6 @@ write itself, so counting costs no second pass over the data.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -44,7 +43,3 @@ def write_json_rows(df: DataFrame, path: str) -> None:
     """
     df.coalesce(1).write.mode("overwrite").json(path)
 
-
-def local_or_uri(path: str) -> str:
-    """Absolute local paths stay as they are; URIs are passed through."""
-    return path if "://" in path else os.path.abspath(path)
