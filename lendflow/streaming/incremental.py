@@ -1,12 +1,22 @@
 """Incremental loads: deliver files one at a time into a core table, append-only, restart-safe.
 
-Each delivered file is one micro-batch. A batch numbers its accepted lines
-after all earlier files (the running count is kept per batch in a progress
-table), applies the clean-table rules, keeps the first row per key within the
-file, and appends only keys the table does not hold yet (an anti-join on the
-key, NULL being one key). Target rows and progress are written as partition
-``batch_id``, replaced on replay, and the stream checkpoint records which
-files were loaded, so a restart resumes at the first unloaded file.
+Two streams run over the delivery folder, one delivered file per micro-batch:
+
+1. **Numbering** (stateless): collapses landed replays, parses payment lines
+   (quarantining broken ones), and numbers the file's accepted lines after all
+   earlier files. The running offset comes from a per-file progress table (one
+   row per file); the numbering is stored partitioned by ``file_id``.
+2. **First seen** (stateful): the first-seen stream keeps every loaded key in
+   the state store forever, so a batch only looks up the keys its file
+   carries. Each batch's new rows join the numbering of their own file (the
+   join prunes the numbering to that file's partition), get the batch's clock
+   as ``ingested_at`` and are appended as partition ``batch_id``.
+
+Neither stream scans the loaded table, so a batch costs work in proportion to
+its file. Both write idempotently per micro-batch and checkpoint their
+progress, so the load can stop after any file and resume at the first
+unloaded one. A file that the first-seen stream reaches before it was
+numbered fails its batch without committing it; the next run numbers it first.
 """
 
 from __future__ import annotations
@@ -17,10 +27,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.plans import core
-from lendflow.plans.raw import RAW_PAYMENTS_COLUMNS, parse_payment_lines
 from lendflow.operators.ordering import number_in_source_order
-from lendflow.sources.landing import LOAN_FIELDS
+from lendflow.plans.raw import parse_payment_lines
 from lendflow.streaming.deliveries import (
     LOAN_DELIVERY_SCHEMA,
     PAYMENT_DELIVERY_SCHEMA,
@@ -30,9 +38,17 @@ from lendflow.streaming.deliveries import (
     run_to_end,
     write_batch,
 )
+from lendflow.streaming.first_seen import (
+    LOAN_BUSINESS_COLUMNS,
+    PAYMENT_BUSINESS_COLUMNS,
+    run_loans_first_seen,
+    run_payments_first_seen,
+)
 
 PROGRESS_DDL = "file_id bigint, accepted bigint"
 QUARANTINE_DDL = "file_id bigint, line_no bigint, line string"
+NUMBERING_DDL = "line_no bigint, raw_row_number bigint, source_file string, file_id bigint"
+PROVENANCE = ["ingested_at", "source_file", "raw_row_number"]
 LOANS_CLEAN_DDL = (
     "loan_id string, customer_id string, product_type string, principal_amount decimal(18,2), "
     "interest_rate decimal(8,4), term_months int, origination_date date, origination_channel string, "
@@ -52,21 +68,12 @@ def _utc_now(_batch_id: int) -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _numbered(accepted: DataFrame, offset) -> DataFrame:
-    """Accepted lines of one file numbered after ``offset`` earlier accepted lines."""
-    files = accepted.select("file_id", "delivered_at").distinct()
-    numbered = number_in_source_order(accepted, files)
-    return numbered.withColumn("raw_row_number", (F.col("raw_row_number") + offset).cast("long"))
-
-
-def _load(spark: SparkSession, deliveries_dir: str, work_dir: str, feed: str,
-          clock: Callable[[int], datetime]) -> DataFrame:
-    root = work_dir.rstrip("/")
-    target, progress, quarantine = f"{root}/{feed}_clean", f"{root}/{feed}_progress", f"{root}/{feed}_quarantine"
-    key = "payment_id" if feed == "payments" else "loan_id"
-    target_ddl = PAYMENTS_CLEAN_DDL if feed == "payments" else LOANS_CLEAN_DDL
-    for path, ddl in ((target, target_ddl), (progress, PROGRESS_DDL), (quarantine, QUARANTINE_DDL)):
+def run_numbering(spark: SparkSession, deliveries_dir: str, root: str, feed: str) -> str:
+    """Number the accepted lines of every delivered file after all earlier files; returns the numbering path."""
+    numbering, progress, quarantine = f"{root}/{feed}_numbering", f"{root}/{feed}_progress", f"{root}/{feed}_quarantine"
+    for path, ddl in ((progress, PROGRESS_DDL), (quarantine, QUARANTINE_DDL)):
         ensure_sink(spark, path, ddl)
+    spark.createDataFrame([], NUMBERING_DDL).write.mode("append").partitionBy("file_id").parquet(numbering)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         lines = batch.dropDuplicates(["file_id", "line_no"])
@@ -79,21 +86,42 @@ def _load(spark: SparkSession, deliveries_dir: str, work_dir: str, feed: str,
             accepted = parsed
         earlier = read_batches(spark, progress, PROGRESS_DDL, up_to=batch_id)
         offset = F.coalesce(earlier.select(F.sum("accepted")).scalar(), F.lit(0))
-        stamped = _numbered(accepted, offset).withColumn("ingested_at", F.lit(clock(batch_id)).cast("timestamp"))
-        raw_like = stamped.withColumnRenamed("file_name", "source_file")
-        if feed == "payments":
-            clean = core.payments_clean(raw_like.select(*RAW_PAYMENTS_COLUMNS)).select(*core.PAYMENTS_CLEAN_COLUMNS)
-        else:
-            raw_cols = ["raw_row_number", *LOAN_FIELDS, "ingested_at", "source_file"]
-            clean = core.loans_clean(raw_like.select(*raw_cols)).select(*core.LOANS_CLEAN_COLUMNS)
-        loaded = read_batches(spark, target, target_ddl, up_to=batch_id).select(F.col(key).alias("_loaded"))
-        new = clean.join(loaded, clean[key].eqNullSafe(loaded["_loaded"]), "left_anti")
-        write_batch(new, target, batch_id)
+        files = accepted.select("file_id", "delivered_at").distinct()
+        numbered = number_in_source_order(accepted.select("file_id", "line_no", "file_name"), files)
+        (
+            numbered.select("line_no", (F.col("raw_row_number") + offset).cast("long").alias("raw_row_number"),
+                            F.col("file_name").alias("source_file"), "file_id")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
+            .parquet(numbering)
+        )
         write_batch(accepted.groupBy("file_id").agg(F.count(F.lit(1)).alias("accepted")), progress, batch_id)
         parsed.unpersist()
 
     schema = PAYMENT_DELIVERY_SCHEMA if feed == "payments" else LOAN_DELIVERY_SCHEMA
-    run_to_end(read_deliveries(spark, deliveries_dir, schema), f"{root}/checkpoints/{feed}_load", each)
+    run_to_end(read_deliveries(spark, deliveries_dir, schema), f"{root}/checkpoints/{feed}_numbering", each)
+    return numbering
+
+
+def _load(spark: SparkSession, deliveries_dir: str, work_dir: str, feed: str,
+          clock: Callable[[int], datetime]) -> DataFrame:
+    root = work_dir.rstrip("/")
+    target = f"{root}/{feed}_clean"
+    business = PAYMENT_BUSINESS_COLUMNS if feed == "payments" else LOAN_BUSINESS_COLUMNS
+    target_ddl = PAYMENTS_CLEAN_DDL if feed == "payments" else LOANS_CLEAN_DDL
+    ensure_sink(spark, target, target_ddl)
+    numbering_path = run_numbering(spark, deliveries_dir, root, feed)
+
+    def insert(new: DataFrame, batch_id: int) -> None:
+        numbering = spark.read.schema(NUMBERING_DDL).parquet(numbering_path)
+        rows = new.join(numbering, ["file_id", "line_no"], "left").withColumn(
+            "ingested_at", F.lit(clock(batch_id)).cast("timestamp")
+        )
+        if rows.where(F.col("raw_row_number").isNull()).limit(1).count() > 0:
+            raise RuntimeError("a delivered file reached the load before it was numbered; run the load again")
+        write_batch(rows.select(*business, *PROVENANCE), target, batch_id)
+
+    runner = run_payments_first_seen if feed == "payments" else run_loans_first_seen
+    runner(spark, deliveries_dir, f"{root}/checkpoints/{feed}_first_seen", [insert])
     return read_batches(spark, target, target_ddl)
 
 
