@@ -18,13 +18,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a temporary one only when none is configured."""
+    """The session's shared checkpoint folder, setting a temporary one only when none is configured.
+
+    ``spark.checkpoint.dir`` cannot change once the application runs, so an
+    unconfigured session gets its checkpoint folder through the SparkContext.
+    """
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="lendflow-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-        spark.sparkContext.setCheckpointDir(current)
-    return current.rstrip("/")
+    if current:
+        return current.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="lendflow-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_run_dir(spark: SparkSession, label: str) -> str:
