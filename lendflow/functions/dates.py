@@ -33,9 +33,12 @@ def _make_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(year != F.lit("0000"), iso.try_cast("date"))
 
 
-def parse_date_multi(c: Column | str) -> Column:
-    """Parse a mixed-format date text; the first matching shape wins."""
-    s = strip_whitespace(as_col(c))
+def parse_date_multi(c: Column | str, stripped: bool = False) -> Column:
+    """Parse a mixed-format date text; the first matching shape wins.
+
+    Pass ``stripped=True`` when ``c`` already had its outer whitespace removed.
+    """
+    s = as_col(c) if stripped else strip_whitespace(as_col(c))
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
     month_num = F.array_position(months, F.lower(F.regexp_extract(s, _D_MON_Y, 2))).cast("string")
     ymd = F.when(

@@ -21,15 +21,15 @@ ISO_TIMESTAMP = (
 )
 
 
-def to_utc_wall_clock(c: Column | str) -> Column:
-    """Shift ISO-8601 text with Z or an offset to UTC; keep zoneless values; NULL otherwise.
+def timestamp_parts(stripped: Column | str) -> Column:
+    """Array ``[wall clock, sign, offset hours, offset minutes]`` of a stripped ISO-8601 text (one regex pass)."""
+    return F.split(F.regexp_replace(as_col(stripped), ISO_TIMESTAMP, "$1|$3|$4|$5"), r"\|", -1)
 
-    One pattern match checks the text and one replacement pulls out the
-    wall-clock part, the sign, the hours and the minutes of the offset.
-    """
-    s = strip_whitespace(as_col(c))
-    parts = F.split(F.regexp_replace(s, ISO_TIMESTAMP, "$1|$3|$4|$5"), r"\|", -1)
-    local, sign, hours, minutes = (F.element_at(parts, i) for i in (1, 2, 3, 4))
+
+def utc_from_parts(stripped: Column | str, parts: Column | str) -> Column:
+    """UTC wall clock from a stripped text and its ``timestamp_parts``; NULL when the text does not match."""
+    s, p = as_col(stripped), as_col(parts)
+    local, sign, hours, minutes = (F.element_at(p, i) for i in (1, 2, 3, 4))
     offset_minutes = F.when(sign == F.lit(""), F.lit(0)).otherwise(
         F.when(sign == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
         * (hours.cast("int") * 60 + F.coalesce(F.when(minutes != F.lit(""), minutes.cast("int")), F.lit(0)))
@@ -39,6 +39,18 @@ def to_utc_wall_clock(c: Column | str) -> Column:
     return F.when(valid, F.timestamp_add("MINUTE", -offset_minutes, wall))
 
 
+def to_utc_wall_clock(c: Column | str) -> Column:
+    """Shift ISO-8601 text with Z or an offset to UTC; keep zoneless values; NULL otherwise.
+
+    One pattern match checks the text and one replacement pulls out the
+    wall-clock part, the sign, the hours and the minutes of the offset.
+    DataFrame-level callers can store ``strip_whitespace`` and
+    ``timestamp_parts`` as columns first and call ``utc_from_parts``.
+    """
+    s = strip_whitespace(as_col(c))
+    return utc_from_parts(s, timestamp_parts(s))
+
+
 def epoch_micros_utc(c: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a ``timestamp_ntz`` read as a UTC wall clock."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), as_col(c))

@@ -20,10 +20,11 @@ from lendflow.functions import (
     parse_money,
     to_decimal,
     to_int,
-    to_utc_wall_clock,
     json_field,
+    strip_whitespace,
     with_strict_json,
 )
+from lendflow.functions.timestamps import timestamp_parts, utc_from_parts
 from lendflow.operators.dedup import dedup_first_seen
 
 LOANS_CLEAN_COLUMNS = [
@@ -75,7 +76,10 @@ def type_loan_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Keeps the columns of ``LOANS_CLEAN_COLUMNS`` that the input can supply, plus ``keep``.
     """
-    raw = with_strict_json(raw, "borrower_info", "_borrower")
+    # Parsed or stripped once per row; the projection below reads these columns.
+    raw = with_strict_json(raw, "borrower_info", "_borrower").withColumn(
+        "_date_text", strip_whitespace("origination_date")
+    )
     borrower = F.col("_borrower")
     valid = is_strict_json("borrower_info", borrower)
 
@@ -89,7 +93,7 @@ def type_loan_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "principal_amount": parse_money("principal_amount"),
         "interest_rate": to_decimal("interest_rate", RATE),
         "term_months": to_int("term_months"),
-        "origination_date": parse_date_multi("origination_date"),
+        "origination_date": parse_date_multi(F.col("_date_text"), stripped=True),
         "origination_channel": normalize_category("origination_channel"),
         "status": normalize_category("status"),
         "borrower_info_raw": F.col("borrower_info"),
@@ -121,6 +125,7 @@ def type_payment_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "_meta", F.from_json("metadata", "source string, user_agent string")
     )
     raw = raw.withColumn("_details", F.from_json(F.col("_method")["details"], "last_four string, bank string"))
+    raw = raw.withColumn("_ts", strip_whitespace("timestamp")).withColumn("_ts_parts", timestamp_parts("_ts"))
     method, details, meta = F.col("_method"), F.col("_details"), F.col("_meta")
     method_is_object = F.ltrim("payment_method").startswith("{")
     details_is_object = method_is_object & F.ltrim(method["details"]).startswith("{")
@@ -129,7 +134,7 @@ def type_payment_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
         "payment_id": F.col("payment_id"),
         "loan_id": F.col("loan_id"),
         "amount": to_decimal("amount", MONEY),
-        "payment_timestamp_utc": to_utc_wall_clock("timestamp"),
+        "payment_timestamp_utc": utc_from_parts("_ts", "_ts_parts"),
         "payment_timestamp_raw": F.col("timestamp"),
         "payment_method_type": F.when(method_is_object, F.lower(method["type"])),
         "payment_method_last_four": F.when(details_is_object, details["last_four"]),
