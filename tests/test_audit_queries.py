@@ -1,6 +1,7 @@
 """Audit queries against independent DuckDB statements."""
 
 import pytest
+from conftest import scale_folder
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import audit
@@ -23,7 +24,7 @@ CASES = {
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_audit_query_matches_expected_sql(spark, data_dir, folder_name, name):
-    folder = f"{data_dir}/{folder_name}"
+    folder = scale_folder(data_dir, folder_name)
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems
@@ -33,7 +34,7 @@ def test_balances_match_expected_sql(spark, data_dir):
     from lendflow.queries import balances
 
     for folder_name in ("sf0.01", "odd"):
-        folder = f"{data_dir}/{folder_name}"
+        folder = scale_folder(data_dir, folder_name)
         con = duckdb_over(folder)
         for build, sql in ((balances.loan_balance_rollforward, R.LOAN_BALANCE_ROLLFORWARD_SQL),
                            (balances.payoff_projection, R.PAYOFF_PROJECTION_SQL)):

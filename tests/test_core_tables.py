@@ -3,6 +3,7 @@
 from datetime import datetime, timezone
 
 import pytest
+from conftest import scale_folder
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import pipeline as P
@@ -32,7 +33,7 @@ PUBLISHED = {
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_lazy_tables_match_expected_sql(spark, data_dir, folder_name, name):
-    folder = f"{data_dir}/{folder_name}"
+    folder = scale_folder(data_dir, folder_name)
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems
@@ -41,7 +42,7 @@ def test_lazy_tables_match_expected_sql(spark, data_dir, folder_name, name):
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(PUBLISHED))
 def test_published_tables_match_expected_sql(spark, data_dir, folder_name, name):
-    folder = f"{data_dir}/{folder_name}"
+    folder = scale_folder(data_dir, folder_name)
     build, sql = PUBLISHED[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems

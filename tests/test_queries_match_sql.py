@@ -1,6 +1,7 @@
 """Reports, checks and column-level queries against independent DuckDB statements."""
 
 import pytest
+from conftest import scale_folder
 from compare import diff, duckdb_over, rows_of_spark, rows_of_sql
 
 from lendflow.queries import jobs, pipeline, quality, reports
@@ -47,7 +48,7 @@ CASES = {
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_expected_sql(spark, data_dir, folder_name, name):
-    folder = f"{data_dir}/{folder_name}"
+    folder = scale_folder(data_dir, folder_name)
     build, sql = CASES[name]
     problems = diff(rows_of_spark(build(spark, folder)), rows_of_sql(duckdb_over(folder), sql))
     assert not problems, problems
