@@ -107,7 +107,9 @@ def conflicting_duplicates(raw_loans: DataFrame, raw_payments: DataFrame) -> Dat
     """Keys whose repeated raw records disagree in their feed fields (raw text, NULLs equal)."""
 
     def conflicts(df: DataFrame, feed: str, key: str, fields: list[str]) -> DataFrame:
-        version = F.struct(*[F.col(c).cast("string").alias(c) for c in fields])
+        # Versions are compared by a SHA-256 digest of their JSON form (NULL fields drop out, names stay),
+        # so the distinct count shuffles 32 bytes per version instead of the whole raw text.
+        version = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields])), 256)
         return (
             df.where(F.col(key).isNotNull())
             .groupBy(F.col(key).alias("key_value"))
@@ -250,7 +252,8 @@ def raw_loan_profile(raw_loans: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(value.isNull()).cast("long").alias("n_null"),
         F.count_if(value.isNotNull() & (trim_spaces(value) == "")).cast("long").alias("n_blank"),
-        F.count_distinct(value).alias("n_distinct"),
+        # Distinct values are counted by digest so long texts are not shuffled whole; NULL stays uncounted.
+        F.count_distinct(F.sha2(value, 256)).alias("n_distinct"),
         F.count_if(F.col("untyped")).cast("long").alias("n_untyped"),
     )
 
