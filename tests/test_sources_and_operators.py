@@ -128,3 +128,19 @@ def test_checks_pass_and_fail(spark):
     assert check_unique(df.dropDuplicates(["id"]), "id").count() == 0
     assert [tuple(r) for r in check_accepted_values(df, "p", ["auto"]).collect()] == [("boat", 1)]
     assert check_accepted_values(df, "p", ["auto", "boat"]).count() == 0
+
+
+def test_multi_line_csv_cells_keep_record_positions(spark):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    header = ",".join(LOAN_FIELDS)
+    # Made-up rows; the second record's borrower JSON spans two physical lines inside one quoted cell.
+    body = (
+        'L1,C1,auto,100,5,12,2023-01-01,online,active,"{""credit_score"": 700}"\n'
+        'L2,C2,auto,200,5,12,2023-01-01,online,active,"{""credit_score"": 701,\n""employment"": ""x""}"\n'
+        'L3,,auto,300,5,12,2023-01-01,online,active,\n'
+    )
+    _write(os.path.join(folder, "loans.csv"), header + "\n" + body)
+    rows = {r["line_no"]: r for r in read_csv_lines(spark, os.path.join(folder, "loans.csv"), multi_line=True).collect()}
+    assert sorted(rows) == [1, 2, 3]
+    assert rows[2]["loan_id"] == "L2" and "\n" in rows[2]["borrower_info"]
+    assert rows[3]["customer_id"] is None and rows[3]["borrower_info"] is None
