@@ -21,9 +21,8 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lendflow.llm.common import ragged, text_slices
+from lendflow.llm.common import ragged, text_slices, worker_udf
 
 SHORT_WORD = 64
 NO_RANK = (1 << 31) - 1
@@ -219,7 +218,7 @@ def round_trip(spark: SparkSession, text: Column | str, tokenizer_path: str) ->
     """
     sent = _send_vocabulary(spark, tokenizer_path)
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    @worker_udf("struct<ids: array<int>, decoded: string>")
     def encoded_and_decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = vocabulary(sent.value)
         for texts in text_slices(batches):
@@ -233,7 +232,7 @@ def encode(spark: SparkSession, text: Column | str, tokenizer_path: str) -> Colu
     """The token ids of a text column as array<int>; null and empty text give an empty array."""
     sent = _send_vocabulary(spark, tokenizer_path)
 
-    @F.arrow_udf("array<int>")
+    @worker_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = vocabulary(sent.value)
         for texts in text_slices(batches):
@@ -246,7 +245,7 @@ def token_count(spark: SparkSession, text: Column | str, tokenizer_path: str) ->
     """How many ids `encode` gives, as a long."""
     sent = _send_vocabulary(spark, tokenizer_path)
 
-    @F.arrow_udf("long")
+    @worker_udf("long")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = vocabulary(sent.value)
         for texts in text_slices(batches):
@@ -259,7 +258,7 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Colum
     """The text of a column of token ids; a null array gives ""."""
     sent = _send_vocabulary(spark, tokenizer_path)
 
-    @F.arrow_udf("string")
+    @worker_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = vocabulary(sent.value)
         for batch in batches:

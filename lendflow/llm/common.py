@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+PACKAGE = Path(__file__).parents[1]
 CHARS_PER_SLICE = 2_000_000
 
 
+@lru_cache(maxsize=8)
+def _ship_package(application_id: str) -> None:
+    """Give this package to the workers of an application, which may not have it on their path.
+
+    Spark serves the archive from the driver to each executor.
+    """
+    archive = f"{tempfile.mkdtemp(prefix='package-')}/{PACKAGE.name}"
+    SparkSession.active().sparkContext.addPyFile(shutil.make_archive(archive, "zip", PACKAGE.parent, PACKAGE.name))
+
+
+def ship_package() -> None:
+    _ship_package(SparkSession.active().sparkContext.applicationId)
+
+
+def worker_udf(returns: str) -> Callable:
+    """An Arrow UDF whose code may import this package on the workers."""
+    ship_package()
+    return F.arrow_udf(returns)
+
+
 def text_slices(batches: Iterator[pa.Array], chars: int = CHARS_PER_SLICE) -> Iterator[list[str]]:
     """Cut Arrow text columns into lists of strings, null text as "".
 
@@ -40,3 +66,14 @@ def ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``rows`` labelled documents, drawn evenly by hash of doc_id.
+
+    ``labels`` has doc_id and label; null labels take no part, and of a repeated doc_id the smallest label counts.
+    """
+    one = labels.where("label is not null and doc_id is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    drawn = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import bpe, token_counts
+from lendflow.llm import bpe, html_text, quality, token_counts, toxicity, url_filter
 from lendflow.llm.common import table
 
+#: Hosts with their subdomains, and the start of the path, that are allowed or blocked by hand.
+URL_RULES = [
+    url_filter.UrlRule("com", "", "allow"),
+    url_filter.UrlRule("example.com", "en/", "block"),
+    url_filter.UrlRule("www.example.com", "en/", "allow"),
+    url_filter.UrlRule("net", "es/", "block"),
+    url_filter.UrlRule("net", "fr/", "block"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     """A tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -30,3 +39,51 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def _learnable(labels: DataFrame, label: str, parts: int, held_out: int) -> DataFrame:
+    """Labels of one kind without those held out for measuring."""
+    return labels.where(_part(parts) != held_out).select("doc_id", F.col(label).alias("label"))
+
+
+def _part(parts: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, from 0 to 1; a third of the documents is held out from training to measure it."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.fit(docs, _learnable(table(spark, folder, "labels"), "toxic", 3, 1))
+    scored = docs.select("doc_id", toxicity.toxicity_score(docs, model).alias("score"))
+    return scored.select(
+        "doc_id",
+        (_part(3) == 1).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well written each document is, from 0 to 1; a fifth of the documents is held out from fitting."""
+    docs = table(spark, folder, "documents")
+    model = quality.fit(docs, _learnable(table(spark, folder, "labels"), "quality", 5, 0))
+    scored = docs.select("doc_id", quality.quality_score(docs, model).alias("score"))
+    return scored.select(
+        "doc_id",
+        (_part(5) == 0).alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL may be crawled: by hand-written rules first, by mined token combinations otherwise."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and the like."""
+    pages = table(spark, folder, "pages")
+    return pages.select("page_id", "url", html_text.extract_text("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
