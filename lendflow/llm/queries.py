@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import bpe, html_text, quality, token_counts, toxicity, url_filter
+from lendflow.llm import bpe, decontamination, html_text, pii, quality, token_counts, top_k, toxicity, url_filter
 from lendflow.llm.common import table
 
 #: Hosts with their subdomains, and the start of the path, that are allowed or blocked by hand.
@@ -87,3 +87,31 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", html_text.extract_text("html").alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, also with changed numbers, names or units."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values that were."""
+    docs = table(spark, folder, "documents")
+    return docs.select(
+        "doc_id",
+        pii.pseudonymized(F.col("text"), pseudonym_key()).alias("text"),
+        F.size(pii.personal_values(F.col("text"))).alias("n_values"),
+    )
+
+
+def pseudonym_key() -> str:
+    """The secret of the pseudonyms, from the environment variable PSEUDONYM_KEY; without it, a key anyone can read."""
+    return os.environ.get("PSEUDONYM_KEY", "no secret")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best inner products of every twentieth vector with all others, on components cut to 64ths."""
+    finite = "not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    vectors = table(spark, folder, "embeddings").where(finite)
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    return top_k.top_products(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 20 == 0, 20)
