@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import bpe, decontamination, html_text, pii, quality, token_counts, top_k, toxicity, url_filter
+from lendflow.llm import bpe, decontamination, html_text, near_duplicates, pii, quality, token_counts, top_k, toxicity, url_filter
 from lendflow.llm.common import table
 
 #: Hosts with their subdomains, and the start of the path, that are allowed or blocked by hand.
@@ -41,7 +41,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _learnable(labels: DataFrame, label: str, parts: int, held_out: int) -> DataFrame:
+def learnable_labels(labels: DataFrame, label: str, parts: int, held_out: int) -> DataFrame:
     """Labels of one kind without those held out for measuring."""
     return labels.where(_part(parts) != held_out).select("doc_id", F.col(label).alias("label"))
 
@@ -53,7 +53,7 @@ def _part(parts: int) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is, from 0 to 1; a third of the documents is held out from training to measure it."""
     docs = table(spark, folder, "documents")
-    model = toxicity.fit(docs, _learnable(table(spark, folder, "labels"), "toxic", 3, 1))
+    model = toxicity.fit(docs, learnable_labels(table(spark, folder, "labels"), "toxic", 3, 1))
     scored = docs.select("doc_id", toxicity.toxicity_score(docs, model).alias("score"))
     return scored.select(
         "doc_id",
@@ -66,7 +66,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well written each document is, from 0 to 1; a fifth of the documents is held out from fitting."""
     docs = table(spark, folder, "documents")
-    model = quality.fit(docs, _learnable(table(spark, folder, "labels"), "quality", 5, 0))
+    model = quality.fit(docs, learnable_labels(table(spark, folder, "labels"), "quality", 5, 0))
     scored = docs.select("doc_id", quality.quality_score(docs, model).alias("score"))
     return scored.select(
         "doc_id",
@@ -115,3 +115,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = table(spark, folder, "embeddings").where(finite)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
     return top_k.top_products(vectors.select("vec_id", whole.alias("embedding")), F.col("vec_id") % 20 == 0, 20)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, named by its smallest doc_id."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
