@@ -57,29 +57,50 @@ LABELLED_BLOCKS = (
     (1, 2, 0.50, 2, 1.0, 2, 1.0, 1),
     (1, 30, 0.90, 12, 0.3, 5, 0.0, 1),
     (1, 15, 0.00, 0, 0.0, 0, 0.0, 1),
+    (1, 4, 0.00, 6, 0.0, 3, 0.0, 1),
+    (1, 1, 1.00, 1, 1.0, 1, 1.0, 1),
+    (1, 200, 0.00, 150, 0.0, 1, 0.0, 1),
+    (1, 12, 0.00, 90, 0.0, 0, 0.0, 1),
     (-1, 1, 1.00, 1, 1.0, 1, 1.0, 0),
     (-1, 40, 0.00, 1, 1.0, 9, 0.0, 0),
     (-1, 150, 0.00, 90, 0.0, 80, 0.0, 0),
     (-1, 12, 0.10, 70, 0.0, 0, 0.0, 0),
     (-1, 6, 0.00, 100, 0.0, 4, 0.5, 0),
     (-1, 25, 0.00, 0, 0.0, 30, 0.0, 0),
+    (-1, 80, 0.00, 60, 0.0, 110, 0.0, 0),
+    (-1, 2, 0.00, 75, 0.0, 90, 0.0, 0),
+    (-1, 55, 0.00, 8, 0.0, 60, 0.0, 0),
+    (-1, 18, 0.00, 120, 0.0, 70, 0.0, 0),
     (0, 90, 0.00, 70, 0.0, 85, 0.0, 1),
     (0, 45, 0.05, 3, 1.0, 60, 0.0, 1),
     (0, 38, 0.10, 50, 0.0, 2, 1.0, 1),
+    (0, 60, 0.00, 1, 1.0, 2, 0.0, 1),
+    (0, 70, 0.00, 2, 0.0, 1, 1.0, 1),
+    (0, 85, 0.00, 1, 1.0, 1, 1.0, 1),
+    (0, 33, 0.00, 0, 0.0, 4, 0.0, 1),
+    (0, 140, 0.15, 4, 0.0, 0, 0.0, 1),
     (0, 22, 0.00, 31, 0.0, 28, 0.0, 1),
-    (0, 7, 0.00, 4, 0.0, 64, 0.0, 1),
+    (0, 26, 0.00, 5, 1.0, 3, 0.0, 1),
+    (0, 7, 0.00, 40, 0.0, 64, 0.0, 1),
     (0, 5, 0.00, 55, 0.0, 48, 0.0, 1),
     (0, 4, 0.00, 35, 0.0, 75, 0.1, 1),
-    (0, 19, 0.20, 44, 0.0, 52, 0.0, 1),
+    (0, 2, 0.00, 60, 0.0, 60, 0.0, 1),
+    (0, 11, 0.20, 44, 0.0, 52, 0.0, 1),
     (0, 1, 1.00, 1, 1.0, 1, 1.0, 0),
     (0, 2, 1.00, 0, 0.0, 3, 1.0, 0),
+    (0, 1, 1.00, 1, 1.0, 60, 0.0, 0),
+    (0, 3, 1.00, 60, 0.0, 2, 1.0, 0),
+    (0, 2, 1.00, 70, 0.0, 80, 0.0, 0),
     (0, 14, 0.80, 3, 1.0, 6, 1.0, 0),
     (0, 33, 0.70, 10, 0.9, 4, 1.0, 0),
     (0, 60, 0.60, 80, 0.0, 40, 0.9, 0),
+    (0, 45, 0.90, 60, 0.0, 50, 0.0, 0),
     (0, 5, 0.00, 2, 1.0, 3, 1.0, 0),
     (0, 6, 0.00, 3, 1.0, 0, 0.0, 0),
     (0, 8, 0.00, 7, 0.0, 5, 0.0, 0),
-    (0, 3, 1.00, 60, 0.0, 2, 1.0, 0),
+    (0, 4, 0.00, 65, 0.0, 2, 0.0, 0),
+    (0, 9, 0.00, 80, 0.0, 0, 0.0, 0),
+    (0, 3, 0.00, 1, 1.0, 4, 0.0, 0),
 )
 
 

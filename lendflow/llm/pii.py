@@ -27,6 +27,8 @@ NAMED_SECRET = r"(?i:password|passwd|secret|api[_-]?key|access[_-]?key|token)[=:
 SECRET = rf"{NAMED_SECRET}|(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w)(?=[a-f]*\d)[0-9a-f]{{32,}}(?!\w)"
 #: The reference to a group in CARD counts groups of the whole pattern, so CARD comes first.
 ANY = "|".join([CARD, EMAIL, SECRET, IP, DATE, SOCIAL, PHONE])
+#: Signs without which a text holds none of them; most texts are done after this quick look.
+HINT = "[0-9@=:]|AKIA"
 
 #: Days that a date is permuted within: 1900-01-01 to 2099-12-31, 17 * 4297 of them.
 FIRST_DAY, WEEKS, DAYS = "1900-01-01", 17, 4297
@@ -169,7 +171,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def personal_values(text: Column) -> Column:
     """All values in a text that look like personal data, in order, as array<string>; null text gives null."""
-    return F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), 0)).otherwise(
         F.when(text.isNotNull(), F.array().cast("array<string>"))
     )
 
@@ -180,4 +182,4 @@ def pseudonymized(text: Column, key: str) -> Column:
     joined = F.zip_with(
         F.split(text, ANY, -1), pseudonyms, lambda before, value: F.concat(before, F.coalesce(value, F.lit("")))
     )
-    return F.when(text.rlike("[0-9@=:]") & text.rlike(ANY), F.array_join(joined, "")).otherwise(text)
+    return F.when(text.rlike(HINT) & text.rlike(ANY), F.array_join(joined, "")).otherwise(text)
