@@ -1 +1 @@
-"""Structured Streaming jobs over delivered files: first-seen tables, running totals and incremental loads."""
+"""Structured Streaming over deliveries: incremental core tables, running totals and counters."""

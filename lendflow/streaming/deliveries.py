@@ -1,84 +1,58 @@
-"""Delivered files as a stream: one micro-batch per delivered file, oldest first.
+"""Deliveries as a stream, and sinks that hold every micro-batch once.
 
-A landing folder holds one sub-folder per delivered file (Parquet), each row a
-landed line with the file's identity and delivery time. Reading it with one
-file per trigger turns each delivery into its own micro-batch, in arrival
-order; the checkpoint records which deliveries were processed, so a restarted
-query resumes at the first unprocessed one.
+A landing folder has a ``manifest`` (rows of file_id, feed, file_name and delivered_at, added as files arrive)
+and the lines of each feed in ``loans`` and ``payments``, one ``file_id=...`` folder per delivered file. A
+delivery may consist of any number of Parquet files. Only the manifest is read as a stream; the lines of the
+deliveries that a micro-batch announces are then read whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.sources.landing import LOAN_FIELDS
 
-DELIVERY_COLUMNS = "file_id bigint, file_name string, delivered_at timestamp, line_no bigint"
-LOAN_DELIVERY_SCHEMA = DELIVERY_COLUMNS + ", " + ", ".join(f"{c} string" for c in LOAN_FIELDS)
-PAYMENT_DELIVERY_SCHEMA = DELIVERY_COLUMNS + ", line string"
+MANIFEST = "file_id bigint, feed string, file_name string, delivered_at timestamp"
+LINES = {
+    "loans": "line_no bigint, " + ", ".join(f"{c} string" for c in LOAN_FIELDS) + ", file_id bigint",
+    "payments": "line_no bigint, line string, file_id bigint",
+}
 
 
-def read_deliveries(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """A streaming DataFrame of landed lines, one delivered file per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", "36500d")
-        .parquet(f"{folder.rstrip('/')}/*")
-    )
-
-
-def delivery_order() -> Column:
-    """Sort key of a delivery: known files by delivery time, then file_id; files without a time last."""
-    return F.struct(F.col("delivered_at").isNull().alias("unknown"), F.col("delivered_at").alias("at"),
-                    F.col("file_id").alias("file_id"))
-
-
-def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-               output_mode: str = "append") -> None:
-    """Process every available delivery in order through ``on_batch``, then stop.
-
-    Progress and operator state live in ``checkpoint``; running again resumes
-    after the last committed micro-batch.
-    """
+def run_to_end(spark: SparkSession, landing: str, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Hand all manifest rows that no earlier run has finished to ``on_batch``, in micro-batches, then stop."""
+    manifest = spark.readStream.schema(MANIFEST).option("maxFileAge", "36500d").parquet(f"{landing}/manifest")
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
+        manifest.writeStream.foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id`` of ``path``, replacing that partition only.
-
-    Replaying a batch after a failure rewrites the same partition, so the sink
-    holds every batch exactly once.
-    """
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def read_lines(spark: SparkSession, landing: str, feed: str, file_ids: list[int]) -> DataFrame:
+    """All landed lines of the given deliveries of one feed; only their folders are read."""
+    if not file_ids:
+        return spark.createDataFrame([], LINES[feed])
+    return spark.read.schema(LINES[feed]).parquet(f"{landing}/{feed}").where(F.col("file_id").isin(file_ids))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, up_to: int | None = None) -> DataFrame:
-    """Rows written by ``write_batch`` (optionally only batches before ``up_to``), without ``batch_id``."""
-    full = spark.read.schema(schema + ", batch_id bigint").parquet(path)
-    if up_to is not None:
-        full = full.where(F.col("batch_id") < up_to)
-    return full.drop("batch_id")
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of ``path``; a repeated batch replaces its partition."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(path)
 
 
 def ensure_sink(spark: SparkSession, path: str, schema: str) -> None:
-    """Create an empty sink folder so it can be read before any batch wrote to it."""
+    """Create an empty sink folder, so that it can be read before any batch wrote to it."""
     spark.createDataFrame([], schema + ", batch_id bigint").write.mode("append").partitionBy("batch_id").parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str, which: str = "true") -> DataFrame:
+    """Rows of the micro-batches that fulfil ``which``, a condition on batch_id."""
+    return spark.read.schema(schema + ", batch_id bigint").parquet(path).where(which).drop("batch_id")

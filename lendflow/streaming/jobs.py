@@ -1,278 +1,141 @@
-"""Streaming jobs over delivery folders: first-seen tables, running collections, late-data counts and counters.
+"""Streaming jobs over deliveries: first-seen rows, running collections, late payments and counters.
 
-Each job processes every available delivery (one micro-batch per delivered
-file), writes its outputs exactly once per micro-batch under ``work_dir`` and
-returns the final result as a batch DataFrame. Running a job again with the
-same ``work_dir`` resumes from its checkpoints and only processes deliveries
-that arrived since.
+Each job loads the deliveries that arrived since its last run (see ``loads``), adds to its outputs under ``work_dir``
+and returns the result so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions import SUM_MONEY
-from lendflow.plans.raw import parse_payment_lines
-from lendflow.streaming.deliveries import (
-    LOAN_DELIVERY_SCHEMA,
-    PAYMENT_DELIVERY_SCHEMA,
-    delivery_order,
-    ensure_sink,
-    read_batches,
-    read_deliveries,
-    run_to_end,
-    write_batch,
-)
-from lendflow.streaming.first_seen import (
-    LOAN_BUSINESS_COLUMNS,
-    PAYMENT_BUSINESS_COLUMNS,
-    Consumer,
-    run_loans_first_seen,
-    run_payments_first_seen,
-)
-
-_ARRIVAL_DDL = "file_id bigint, line_no bigint, delivered_at timestamp"
-PAYMENT_SEEN_DDL = (
-    "payment_id string, loan_id string, amount decimal(18,2), payment_timestamp_utc timestamp_ntz, "
-    "payment_timestamp_raw string, payment_method_type string, payment_method_last_four string, "
-    "payment_method_bank string, metadata_source string, metadata_user_agent string, metadata_present boolean, "
-    + _ARRIVAL_DDL
-)
-LOAN_SEEN_DDL = (
-    "loan_id string, customer_id string, product_type string, principal_amount decimal(18,2), "
-    "interest_rate decimal(8,4), term_months int, origination_date date, origination_channel string, "
-    "status string, borrower_info_raw string, borrower_info_valid boolean, borrower_credit_score int, "
-    "borrower_employment string, borrower_annual_income decimal(18,2), borrower_years_employed int, "
-    + _ARRIVAL_DDL
-)
-FILE_STATS_DDL = "file_id bigint, delivered_at timestamp, lines bigint, broken bigint, accepted bigint"
-NEW_KEYS_DDL = "file_id bigint, new_keys bigint"
-QUARANTINE_DDL = "file_id bigint, line_no bigint, line string"
-DAILY_DDL = "day date, n_payments bigint, total_amount decimal(38,2)"
-HOURLY_DDL = "window_start timestamp_ntz, n_payments bigint, total_amount decimal(38,2)"
-LATE_DDL = "n_payments bigint, total_amount decimal(38,2)"
-PROGRESS_DDL = "max_ts timestamp_ntz"
-
-
-def _paths(work_dir: str, name: str) -> tuple[str, str]:
-    root = work_dir.rstrip("/")
-    return f"{root}/{name}", f"{root}/checkpoints/{name}"
-
-
-def to_sink(spark: SparkSession, path: str, ddl: str) -> Consumer:
-    """Consumer writing each batch's new rows to ``path`` exactly once."""
-    ensure_sink(spark, path, ddl)
-    return lambda rows, batch_id: write_batch(rows, path, batch_id)
-
-
-def new_key_counts(spark: SparkSession, path: str) -> Consumer:
-    """Consumer recording, per delivered file, how many keys it carried first."""
-    ensure_sink(spark, path, NEW_KEYS_DDL)
-    return lambda rows, batch_id: write_batch(
-        rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("new_keys")), path, batch_id
-    )
+from lendflow.streaming.deliveries import ensure_sink, read_batches, write_batch
+from lendflow.streaming.loads import CLEAN_COLUMNS, Loads, load_deliveries
 
+PROVENANCE = ("ingested_at", "source_file", "raw_row_number")
+DAILY = "day date, n_payments bigint, total_amount decimal(38,2)"
+HOURLY = "window_start timestamp_ntz, n_payments bigint, total_amount decimal(38,2)"
+LATEST = "latest timestamp_ntz"
+MATCHED = "payment_id string, loan_id string, known_on_arrival boolean"
 
-def run_file_lines(spark: SparkSession, deliveries_dir: str, work_dir: str, feed: str) -> tuple[str, str]:
-    """Per delivered file: distinct landed lines, broken lines and accepted lines; broken payment lines quarantined.
 
-    Returns the paths of the per-file statistics and of the quarantine.
-    """
-    stats_path, checkpoint = _paths(work_dir, f"{feed}_file_stats")
-    quarantine_path, _ = _paths(work_dir, f"{feed}_quarantine")
-    ensure_sink(spark, stats_path, FILE_STATS_DDL)
-    ensure_sink(spark, quarantine_path, QUARANTINE_DDL)
-    schema = PAYMENT_DELIVERY_SCHEMA if feed == "payments" else LOAN_DELIVERY_SCHEMA
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(["file_id", "line_no"])
-        if feed == "payments":
-            parsed = parse_payment_lines(lines).persist()
-            ok = F.col("is_object")
-            write_batch(parsed.where(~ok).select("file_id", "line_no", "line"), quarantine_path, batch_id)
-        else:
-            parsed = lines.withColumn("is_object", F.lit(True)).persist()
-            ok = F.col("is_object")
-        stats = parsed.groupBy("file_id", "delivered_at").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(~ok).cast("long").alias("broken"),
-            F.count_if(ok).cast("long").alias("accepted"),
-        )
-        write_batch(stats, stats_path, batch_id)
-        parsed.unpersist()
-
-    run_to_end(read_deliveries(spark, deliveries_dir, schema), checkpoint, each)
-    return stats_path, quarantine_path
-
-
-def payments_first_seen(spark: SparkSession, deliveries_dir: str, work_dir: str,
-                        extra: list[Consumer] | None = None) -> DataFrame:
-    """Each payment_id once, from the delivery that carried it first; broken lines quarantined per delivery."""
-    sink, checkpoint = _paths(work_dir, "payments_first_seen")
-    run_file_lines(spark, deliveries_dir, work_dir, "payments")
-    consumers = [to_sink(spark, sink, PAYMENT_SEEN_DDL), new_key_counts(spark, f"{sink}_new_keys")]
-    run_payments_first_seen(spark, deliveries_dir, checkpoint, consumers + (extra or []))
-    return read_batches(spark, sink, PAYMENT_SEEN_DDL)
-
-
-def loans_first_seen(spark: SparkSession, deliveries_dir: str, work_dir: str) -> DataFrame:
-    """Each loan_id once, typed, from the delivery that carried it first."""
-    sink, checkpoint = _paths(work_dir, "loans_first_seen")
-    run_file_lines(spark, deliveries_dir, work_dir, "loans")
-    consumers = [to_sink(spark, sink, LOAN_SEEN_DDL), new_key_counts(spark, f"{sink}_new_keys")]
-    run_loans_first_seen(spark, deliveries_dir, checkpoint, consumers)
-    return read_batches(spark, sink, LOAN_SEEN_DDL)
-
-
-def stream_payments_first_seen(spark: SparkSession, deliveries_dir: str, work_dir: str) -> DataFrame:
-    """The clean payment rows, emitted once per payment_id as deliveries arrive."""
-    return payments_first_seen(spark, deliveries_dir, work_dir).select(*PAYMENT_BUSINESS_COLUMNS)
-
-
-def stream_loans_first_seen(spark: SparkSession, deliveries_dir: str, work_dir: str) -> DataFrame:
-    """The clean loan rows, inserted once per loan_id as deliveries arrive."""
-    return loans_first_seen(spark, deliveries_dir, work_dir).select(*LOAN_BUSINESS_COLUMNS)
-
-
-def daily_collections_consumer(spark: SparkSession, work_dir: str) -> tuple[Consumer, str]:
-    """Consumer keeping running per-day totals; each batch writes the current totals of the days it changed."""
-    deltas_path, _ = _paths(work_dir, "daily_deltas")
-    updates_path, _ = _paths(work_dir, "daily_updates")
-    ensure_sink(spark, deltas_path, DAILY_DDL)
-    ensure_sink(spark, updates_path, DAILY_DDL)
-
-    def consume(rows: DataFrame, batch_id: int) -> None:
-        deltas = rows.where(F.col("payment_timestamp_utc").isNotNull()).groupBy(
-            F.to_date("payment_timestamp_utc").alias("day")
-        ).agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").cast(SUM_MONEY).alias("total_amount"))
-        write_batch(deltas, deltas_path, batch_id)
-        so_far = spark.read.schema(DAILY_DDL + ", batch_id bigint").parquet(deltas_path).where(
-            F.col("batch_id") <= batch_id
-        )
-        touched = so_far.where(F.col("batch_id") == batch_id).select("day")
-        running = so_far.join(touched, "day", "left_semi").groupBy("day").agg(
-            F.sum("n_payments").alias("n_payments"), F.sum("total_amount").cast(SUM_MONEY).alias("total_amount")
-        )
-        write_batch(running, updates_path, batch_id)
-
-    return consume, updates_path
-
-
-def stream_daily_collections(spark: SparkSession, deliveries_dir: str, work_dir: str,
-                             loans_at_end: DataFrame) -> DataFrame:
-    """Per UTC day: running payment count and amount as deliveries arrive, and orphans against the final loans."""
-    consumer, updates_path = daily_collections_consumer(spark, work_dir)
-    seen = payments_first_seen(spark, deliveries_dir, work_dir, extra=[consumer])
-    updates = spark.read.schema(DAILY_DDL + ", batch_id bigint").parquet(updates_path)
-    latest = updates.groupBy("day").agg(F.max_by(F.struct("n_payments", "total_amount"), "batch_id").alias("t"))
-    keys = loans_at_end.select(F.col("loan_id").alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    orphans = (
-        seen.where(F.col("payment_timestamp_utc").isNotNull())
-        .join(keys, F.col("loan_id") == F.col("_known"), "left")
-        .groupBy(F.to_date("payment_timestamp_utc").alias("day"))
-        .agg(F.count_if(F.col("_known").isNull()).cast("long").alias("n_orphans"))
-    )
-    return latest.join(orphans, "day", "left").select(
-        "day",
-        F.col("t.n_payments").cast("long").alias("n_payments"),
-        F.coalesce(F.col("t.total_amount"), F.lit(0)).cast(SUM_MONEY).alias("total_amount"),
-        F.coalesce(F.col("n_orphans"), F.lit(0)).cast("long").alias("n_orphans"),
-    )
+def delivery_order() -> Column:
+    """Sort key of a delivery: by delivery time, then file_id; deliveries without a time last."""
+    return F.struct(F.col("delivered_at").isNull(), F.col("delivered_at"), F.col("file_id"))
+
+
+def _totals() -> list[Column]:
+    amount = F.coalesce(F.sum("amount"), F.lit(0)).cast(SUM_MONEY)
+    return [F.count("*").alias("n_payments"), amount.alias("total_amount")]
+
+
+def _sums() -> list[Column]:
+    amount = F.coalesce(F.sum("total_amount"), F.lit(0)).cast(SUM_MONEY)
+    return [F.coalesce(F.sum("n_payments"), F.lit(0)).alias("n_payments"), amount.alias("total_amount")]
+
+
+def _business(loads: Loads, feed: str) -> DataFrame:
+    return loads.core(feed).select(*[c for c in CLEAN_COLUMNS[feed] if c not in PROVENANCE])
+
+
+def stream_payments_first_seen(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """Clean payment rows, each payment_id once, from the delivery that brought it first."""
+    return _business(load_deliveries(spark, landing, work_dir, ["payments"]), "payments")
 
 
-def hourly_watermark_consumer(spark: SparkSession, work_dir: str, delay_days: int = 7) -> tuple[Consumer, str, str]:
-    """Consumer counting payments per event-time hour, dropping rows older than the watermark.
+def stream_loans_first_seen(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """Clean loan rows, each loan_id once, from the delivery that brought it first."""
+    return _business(load_deliveries(spark, landing, work_dir, ["loans"]), "loans")
 
-    Before batch b the watermark is the latest payment time of all earlier
-    batches minus ``delay_days``; rows of batch b earlier than it are dropped
-    and counted with their amount.
+
+def stream_daily_collections(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """Per UTC day: payments and amount so far, and how many of the payments match no loan that has arrived by now.
+
+    Every batch writes what it adds to a day and the new totals of the days that it changed.
     """
-    hourly_path, _ = _paths(work_dir, "hourly_counts")
-    late_path, _ = _paths(work_dir, "hourly_late")
-    progress_path, _ = _paths(work_dir, "hourly_progress")
-    for path, ddl in ((hourly_path, HOURLY_DDL), (late_path, LATE_DDL), (progress_path, PROGRESS_DDL)):
-        ensure_sink(spark, path, ddl)
-
-    def consume(rows: DataFrame, batch_id: int) -> None:
-        timed = rows.where(F.col("payment_timestamp_utc").isNotNull())
-        previous = read_batches(spark, progress_path, PROGRESS_DDL, up_to=batch_id).select(F.max("max_ts")).scalar()
-        watermark = previous - F.expr(f"INTERVAL {delay_days} DAYS")
-        late = F.coalesce(F.col("payment_timestamp_utc") < watermark, F.lit(False))
-        marked = timed.withColumn("_late", late)
-        hourly = marked.where(~F.col("_late")).groupBy(
-            F.date_trunc("hour", "payment_timestamp_utc").cast("timestamp_ntz").alias("window_start")
-        ).agg(F.count(F.lit(1)).alias("n_payments"), F.sum("amount").cast(SUM_MONEY).alias("total_amount"))
-        dropped = marked.where(F.col("_late")).agg(
-            F.count(F.lit(1)).alias("n_payments"), F.sum("amount").cast(SUM_MONEY).alias("total_amount")
-        )
-        write_batch(hourly, hourly_path, batch_id)
-        write_batch(dropped, late_path, batch_id)
-        write_batch(timed.agg(F.max("payment_timestamp_utc").alias("max_ts")), progress_path, batch_id)
-
-    return consume, hourly_path, late_path
-
-
-def stream_hourly_counts_watermark(spark: SparkSession, deliveries_dir: str, work_dir: str,
-                                   delay_days: int = 7) -> DataFrame:
-    """Hourly payment counts by event time with a watermark; a final row (window_start NULL) counts dropped rows."""
-    consumer, hourly_path, late_path = hourly_watermark_consumer(spark, work_dir, delay_days)
-    payments_first_seen(spark, deliveries_dir, work_dir, extra=[consumer])
-    hourly = read_batches(spark, hourly_path, HOURLY_DDL).groupBy("window_start").agg(
-        F.sum("n_payments").cast("long").alias("n_payments"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(SUM_MONEY).alias("total_amount"),
-    )
-    dropped = read_batches(spark, late_path, LATE_DDL).agg(
-        F.coalesce(F.sum("n_payments"), F.lit(0)).cast("long").alias("n_payments"),
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast(SUM_MONEY).alias("total_amount"),
-    ).select(F.lit(None).cast("timestamp_ntz").alias("window_start"), "n_payments", "total_amount")
-    return hourly.unionByName(dropped)
-
-
-def file_counters(spark: SparkSession, work_dir: str, feed: str) -> DataFrame:
-    """Cumulative lines, broken lines and removed duplicates after each file of one feed."""
-    stats_path, _ = _paths(work_dir, f"{feed}_file_stats")
-    new_keys_path, _ = _paths(work_dir, f"{feed}_first_seen_new_keys")
-    stats = read_batches(spark, stats_path, FILE_STATS_DDL)
-    new_keys = read_batches(spark, new_keys_path, NEW_KEYS_DDL).groupBy("file_id").agg(
-        F.sum("new_keys").alias("new_keys")
-    )
-    per_file = stats.join(new_keys, "file_id", "left").withColumn(
-        "duplicates", F.col("accepted") - F.coalesce(F.col("new_keys"), F.lit(0))
-    )
-    # One row per delivered file: the running totals run over this small table.
-    upto = Window.partitionBy("feed").orderBy(delivery_order()).rowsBetween(Window.unboundedPreceding, 0)
-    return per_file.withColumn("feed", F.lit(feed)).select(
+    added, totals = f"{work_dir}/daily_added", f"{work_dir}/daily_totals"
+    ensure_sink(spark, added, DAILY)
+    ensure_sink(spark, totals, DAILY)
+
+    def update(loads: Loads, batch_id: int) -> None:
+        timed = loads.core("payments", f"batch_id = {batch_id}").where("payment_timestamp_utc is not null")
+        write_batch(timed.groupBy(F.to_date("payment_timestamp_utc").alias("day")).agg(*_totals()), added, batch_id)
+        changed = read_batches(spark, added, DAILY, f"batch_id = {batch_id}").select("day")
+        so_far = read_batches(spark, added, DAILY, f"batch_id <= {batch_id}").join(changed, "day", "left_semi")
+        write_batch(so_far.groupBy("day").agg(*_sums()), totals, batch_id)
+
+    loads = load_deliveries(spark, landing, work_dir, then=[update])
+    current = spark.read.schema(f"{DAILY}, batch_id bigint").parquet(totals).groupBy("day")
+    latest = current.agg(F.max_by(F.struct("n_payments", "total_amount"), "batch_id").alias("now")).select("day", "now.*")
+    timed = loads.core("payments").where("payment_timestamp_utc is not null")
+    orphans = timed.join(loads.core("loans").select("loan_id"), "loan_id", "left_anti")
+    per_day = orphans.groupBy(F.to_date("payment_timestamp_utc").alias("day")).agg(F.count("*").alias("n_orphans"))
+    return latest.join(per_day, "day", "left").fillna(0, ["n_orphans"])
+
+
+def stream_hourly_counts_watermark(spark: SparkSession, landing: str, work_dir: str, delay_days: int = 7) -> DataFrame:
+    """Payments per hour of their own time, and a row without an hour for those that came too late.
+
+    A payment is too late if it is earlier than the latest payment of all earlier deliveries, less ``delay_days``.
+    """
+    hourly, latest = f"{work_dir}/hourly", f"{work_dir}/hourly_latest"
+    ensure_sink(spark, hourly, HOURLY)
+    ensure_sink(spark, latest, LATEST)
+
+    def update(loads: Loads, batch_id: int) -> None:
+        timed = loads.core("payments", f"batch_id = {batch_id}").where("payment_timestamp_utc is not null")
+        before = read_batches(spark, latest, LATEST, f"batch_id < {batch_id}").agg(F.max("latest")).first()[0]
+        per_file = timed.groupBy("delivered_at", "file_id").agg(F.max("payment_timestamp_utc").alias("latest"))
+        earlier = Window.orderBy(delivery_order()).rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.greatest(F.max("latest").over(earlier), F.lit(before).cast("timestamp_ntz"))
+        marks = per_file.select("file_id", (reached - F.expr(f"interval {delay_days} days")).alias("watermark"))
+        kept = F.coalesce(F.col("payment_timestamp_utc") >= F.col("watermark"), F.lit(True))
+        time = F.col("payment_timestamp_utc")
+        hour = F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
+        windows = timed.join(marks, "file_id").groupBy(F.when(kept, hour).alias("window_start")).agg(*_totals())
+        write_batch(windows, hourly, batch_id)
+        write_batch(timed.agg(F.max("payment_timestamp_utc").alias("latest")), latest, batch_id)
+
+    load_deliveries(spark, landing, work_dir, ["payments"], [update])
+    counted = read_batches(spark, hourly, HOURLY)
+    windows = counted.where("window_start is not null").groupBy("window_start").agg(*_sums())
+    late = counted.where("window_start is null").agg(*_sums())
+    return windows.unionByName(late.withColumn("window_start", F.lit(None).cast("timestamp_ntz")))
+
+
+def stream_file_quality_counters(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """After each delivery: lines, broken lines and repeated keys of its feed so far."""
+    ledger = load_deliveries(spark, landing, work_dir).ledger().where("lines > 0")
+    # One row per delivery.
+    so_far = Window.partitionBy("feed").orderBy(delivery_order()).rowsBetween(Window.unboundedPreceding, 0)
+    repeated = F.col("lines") - F.col("broken") - F.col("new_keys")
+    return ledger.select(
         "feed",
         "file_id",
-        F.sum("lines").over(upto).cast("long").alias("cum_lines"),
-        F.sum("broken").over(upto).cast("long").alias("cum_broken"),
-        F.sum("duplicates").over(upto).cast("long").alias("cum_duplicates"),
+        F.sum("lines").over(so_far).alias("cum_lines"),
+        F.sum("broken").over(so_far).alias("cum_broken"),
+        F.sum(repeated).over(so_far).alias("cum_duplicates"),
     )
 
 
-def stream_file_quality_counters(spark: SparkSession, loan_deliveries: str, payment_deliveries: str,
-                                 work_dir: str) -> DataFrame:
-    """Per delivered file, running line, broken-line and duplicate counts of its feed."""
-    loans_first_seen(spark, loan_deliveries, work_dir)
-    payments_first_seen(spark, payment_deliveries, work_dir)
-    return file_counters(spark, work_dir, "loans").unionByName(file_counters(spark, work_dir, "payments"))
+def stream_loan_match_on_arrival(spark: SparkSession, landing: str, work_dir: str) -> DataFrame:
+    """For each payment: whether its loan had arrived by then, and whether it has arrived by now.
 
-
-def stream_loan_match_on_arrival(spark: SparkSession, loan_deliveries: str, payment_deliveries: str,
-                                 work_dir: str) -> DataFrame:
-    """For each first-seen payment: was its loan known when the payment arrived, and is it known at the end?"""
-    loans = loans_first_seen(spark, loan_deliveries, work_dir)
-    payments = payments_first_seen(spark, payment_deliveries, work_dir)
-    loan_arrival = loans.where(F.col("loan_id").isNotNull()).select(
-        F.col("loan_id").alias("_loan"), delivery_order().alias("_loan_order")
-    )
-    joined = payments.withColumn("_order", delivery_order()).join(
-        loan_arrival, F.col("loan_id") == F.col("_loan"), "left"
-    )
-    return joined.select(
-        "payment_id",
-        "loan_id",
-        F.coalesce(F.col("_loan_order") <= F.col("_order"), F.lit(False)).alias("known_on_arrival"),
-        F.col("_loan").isNotNull().alias("known_at_end"),
-    )
+    Both feeds come in one stream. Each batch decides about its own payments with the loans that it and earlier batches
+    brought, comparing deliveries; loans are never forgotten.
+    """
+    matched = f"{work_dir}/matched"
+    ensure_sink(spark, matched, MATCHED)
+
+    def match(loads: Loads, batch_id: int) -> None:
+        payments = loads.core("payments", f"batch_id = {batch_id}").withColumn("paid", delivery_order())
+        loans = loads.core("loans", f"batch_id <= {batch_id}").select("loan_id", delivery_order().alias("lent"))
+        known = F.coalesce(F.col("lent") <= F.col("paid"), F.lit(False))
+        joined = payments.join(loans, "loan_id", "left")
+        write_batch(joined.select("payment_id", "loan_id", known.alias("known_on_arrival")), matched, batch_id)
+
+    loads = load_deliveries(spark, landing, work_dir, then=[match])
+    loans = loads.core("loans").select("loan_id", F.lit(True).alias("known_at_end"))
+    result = read_batches(spark, matched, MATCHED).join(loans.where("loan_id is not null"), "loan_id", "left")
+    return result.select("payment_id", "loan_id", "known_on_arrival", F.coalesce("known_at_end", F.lit(False)).alias("known_at_end"))
