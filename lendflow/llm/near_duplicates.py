@@ -31,9 +31,11 @@ from lendflow.settings import fresh_run_dir
 SHINGLE_WORDS = 5
 #: Counters for how common shingles are. They only order shingles, so collisions cost time but no links.
 COUNTERS_LOG, COUNTER_PARTS = 22, 64
-#: Shingles that one group of a cluster join holds, about, and sets that all parts of a large cluster have.
-GROUP_SHINGLES, SHARED_SETS = 1_000_000, 64
-COUNT_GROUPS, LEAF, FANOUT = 64, 16, 16
+#: Shingles of a part of a large cluster, about, and of a bin of small clusters; sets that all parts of a cluster have.
+GROUP_SHINGLES, BIN_SHINGLES, SHARED_SETS = 4_000_000, 1_000_000, 64
+#: Texts are looked for by these slots of their doc_id before they are joined, so that few others are moved.
+DOC_SLOTS = 1 << 20
+COUNT_GROUPS, LEAF, FANOUT = 256, 16, 16
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -155,13 +157,13 @@ class CountTree:
             below, step = self.levels[-1], LEAF if len(self.levels) == 1 else FANOUT
             self.levels.append(np.maximum.reduceat(below, np.arange(0, len(below), step)))
 
-    def search(self, point: np.ndarray, needed: np.ndarray, end: int) -> np.ndarray:
-        """Points before ``end`` whose summed minima with ``point`` reach ``needed``, which grows with the order."""
+    def search(self, point: np.ndarray, needed: np.ndarray, begin: int, end: int) -> np.ndarray:
+        """Points from ``begin`` to ``end`` whose summed minima with ``point`` reach ``needed``, which grows with the order."""
         nodes = np.arange(len(self.levels[-1]))
         for level in range(len(self.levels) - 1, -1, -1):
             width = LEAF * FANOUT ** (level - 1) if level else 1
-            nodes = nodes[nodes * width < end]
-            bound = np.minimum(self.levels[level][nodes], point).sum(axis=1)
+            nodes = nodes[(nodes * width < end) & ((nodes + 1) * width > begin)]
+            bound = np.minimum(self.levels[level][nodes], point).sum(axis=1, dtype=np.int64)
             nodes = nodes[bound >= needed[nodes * width]]
             if level:
                 step = FANOUT if level > 1 else LEAF
@@ -182,12 +184,13 @@ def links(sets: list[np.ndarray], group: np.ndarray, probe: np.ndarray) -> Itera
     group, probe = np.unique(group[order], return_inverse=True)[1], probe[order]
     places = np.repeat(np.arange(len(size)) * COUNT_GROUPS, size) + (flat % np.uint64(COUNT_GROUPS)).astype(np.int64)
     counts = np.bincount(places, minlength=len(size) * COUNT_GROUPS).reshape(-1, COUNT_GROUPS).astype(np.int32)
+    smallest = np.searchsorted(4 * size, 3 * size)
     distinct, local = np.unique(flat, return_inverse=True)
     tree, marked = CountTree(counts), np.zeros(len(distinct), bool)
     for one in range(1, len(size)):
         needed = -(-3 * (size[one] + size) // 7)
-        near = tree.search(counts[one], needed, one)
-        near = near[(4 * size[near] >= 3 * size[one]) & (probe[near] | probe[one])]
+        near = tree.search(counts[one], needed, smallest[one], one)
+        near = near[probe[near] | probe[one]]
         own = local[start[one] : start[one] + size[one]]
         marked[own] = True
         while len(near := near[group[near] != group[one]]):
@@ -218,7 +221,11 @@ def _join(members: DataFrame, docs: DataFrame, *keys: str) -> DataFrame:
             found += ((ids[part[a]], ids[part[b]]) for a, b in links(sets, group[part], probe[part]))
         return pa.table([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    texts = members.join(docs.select("doc_id", "text"), "doc_id")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
+    slots = F.broadcast(members.select(slot).distinct())  # no more than DOC_SLOTS rows
+    likely = docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi").drop("slot")
+    columns = dict.fromkeys(["doc_id", "set_id", "cluster", "linked", "probe", *keys])
+    texts = members.select(*columns).join(likely, "doc_id")
     return texts.groupBy(*keys).applyInArrow(compare, "a long, b long")
 
 
@@ -257,7 +264,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = spark.read.parquet(f"{folder}/members").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
 
     total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    bins = F.pmod(F.xxhash64("cluster"), F.lit(total // GROUP_SHINGLES + 1))
+    bins = F.pmod(F.xxhash64("cluster"), F.lit(total // BIN_SHINGLES + 1))
     bin_of = F.when(F.col("parts") == 1, bins).otherwise(F.col("cluster"))
     first = members.withColumns({"bin": bin_of, "linked": F.col("set_id"), "probe": F.lit(True)})
     drawn = F.pmod(F.xxhash64("set_id", "cluster"), _share("sets", SHARED_SETS)) == 0

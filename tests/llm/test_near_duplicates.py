@@ -51,6 +51,7 @@ ODD = ["", None, "one", "One", "one two", "two one", " \t\n", "a b c d e", "A  b
 @pytest.mark.parametrize("group_shingles", [nd.GROUP_SHINGLES, 150])
 def test_groups_equal_all_pairs(docs, monkeypatch, group_shingles):
     monkeypatch.setattr(nd, "GROUP_SHINGLES", group_shingles)
+    monkeypatch.setattr(nd, "BIN_SHINGLES", group_shingles)
     monkeypatch.setattr(nd, "SHARED_SETS", 3)
     texts = ODD + families(8, 12, seed=1) + ["long " * 20_000]
     rows = nd.near_duplicates(docs(*texts)).collect()
