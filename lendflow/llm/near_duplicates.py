@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 #: Counters for how common shingles are. They only order shingles, so collisions cost time but no links.
 COUNTERS_LOG, COUNTER_PARTS = 22, 64
 #: Shingles of a part of a large cluster, about, and of a bin of small clusters; sets that all parts of a cluster have.
-GROUP_SHINGLES, BIN_SHINGLES, SHARED_SETS = 4_000_000, 1_000_000, 64
+GROUP_SHINGLES, BIN_SHINGLES, SHARED_SETS = 1_500_000, 500_000, 64
 #: Texts are looked for by these slots of their doc_id before they are joined, so that few others are moved.
 DOC_SLOTS = 1 << 20
 COUNT_GROUPS, LEAF, FANOUT = 256, 16, 16
@@ -175,18 +175,20 @@ class CountTree:
 def links(sets: list[np.ndarray], group: np.ndarray, probe: np.ndarray) -> Iterator[tuple[int, int]]:
     """Links that join the sets into their groups: enough of them to connect what is linked, not all.
 
-    Sets with an equal ``group`` are connected from the start. Only pairs with at least one ``probe`` are compared.
+    The list of sets is emptied. Sets with an equal ``group`` are connected from the start. Only pairs with at least one ``probe`` are compared.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     size = np.array([len(sets[i]) for i in order])
     start = np.cumsum(size) - size
     flat = np.concatenate([sets[i] for i in order])
+    sets.clear()  # the shingles are held once from here on
     group, probe = np.unique(group[order], return_inverse=True)[1], probe[order]
     places = np.repeat(np.arange(len(size)) * COUNT_GROUPS, size) + (flat % np.uint64(COUNT_GROUPS)).astype(np.int64)
     counts = np.bincount(places, minlength=len(size) * COUNT_GROUPS).reshape(-1, COUNT_GROUPS).astype(np.int32)
     smallest = np.searchsorted(4 * size, 3 * size)
     distinct, local = np.unique(flat, return_inverse=True)
-    tree, marked = CountTree(counts), np.zeros(len(distinct), bool)
+    tree, marked, local = CountTree(counts), np.zeros(len(distinct), bool), local.astype(np.int32)
+    del places, flat, distinct
     for one in range(1, len(size)):
         needed = -(-3 * (size[one] + size) // 7)
         near = tree.search(counts[one], needed, smallest[one], one)
@@ -208,7 +210,6 @@ def _join(members: DataFrame, docs: DataFrame, *keys: str) -> DataFrame:
     """Links (a, b) within each group of ``keys`` of ``members`` (doc_id, set_id, cluster, linked, probe)."""
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
         ids, cluster = rows["set_id"].to_numpy(), rows["cluster"].to_numpy()
         group, probe = rows["linked"].to_numpy(), rows["probe"].to_numpy()
         found: list[tuple[int, int]] = []
@@ -265,7 +266,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bins = F.pmod(F.xxhash64("cluster"), F.lit(total // BIN_SHINGLES + 1))
-    bin_of = F.when(F.col("parts") == 1, bins).otherwise(F.col("cluster"))
+    bin_of = F.when(F.col("shingles") <= BIN_SHINGLES, bins).otherwise(F.col("cluster"))
     first = members.withColumns({"bin": bin_of, "linked": F.col("set_id"), "probe": F.lit(True)})
     drawn = F.pmod(F.xxhash64("set_id", "cluster"), _share("sets", SHARED_SETS)) == 0
     shared = first.where((F.col("parts") > 1) & drawn)
