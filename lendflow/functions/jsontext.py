@@ -50,7 +50,7 @@ def is_json_object(c: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is one strict JSON object (not a scalar or array); never NULL."""
     col = as_col(c)
     pv = parsed if parsed is not None else strict_json_variant(col)
-    return F.coalesce(pv.isNotNull() & F.ltrim(col).startswith("{"), F.lit(False))
+    return F.coalesce(pv.isNotNull() & col.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def json_field(parsed: Column, name: str, type_: str = "string") -> Column:

@@ -4,7 +4,6 @@ from lendflow.operators.checks import check_accepted_values, check_not_null, che
 from lendflow.operators.dedup import dedup_first_seen, flag_first_seen, rank_first_seen
 from lendflow.operators.ordering import distinct_lines, number_in_source_order
 from lendflow.operators.references import flag_references
-from lendflow.operators.sketches import heavy_hitters
 
 __all__ = [
     "check_accepted_values",
@@ -15,7 +14,6 @@ __all__ = [
     "distinct_lines",
     "flag_first_seen",
     "flag_references",
-    "heavy_hitters",
     "number_in_source_order",
     "rank_first_seen",
 ]

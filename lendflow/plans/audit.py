@@ -262,25 +262,13 @@ def unexpected_payment_fields(payment_events: DataFrame) -> DataFrame:
     """Top-level keys outside the pinned six, and per pinned field how many lines lack it entirely."""
     lines = distinct_lines(payment_events).drop("_block")
     parsed = with_strict_json(lines, "line", "_pv")
-    objects = parsed.where(is_json_object("line", F.col("_pv"))).select(
-        "file_id", F.json_object_keys("line").alias("keys")
+    objects = parsed.where(is_json_object("line", F.col("_pv"))).select("file_id", F.json_object_keys("line").alias("keys"))
+    pinned = F.array(*[F.lit(f) for f in PAYMENT_FIELDS])
+    absent = F.transform(F.array_except(pinned, "keys"), lambda field: F.concat(field, F.lit(":absent")))
+    names = F.concat(F.array_except("keys", pinned), absent)
+    found = objects.select("file_id", F.explode(names).alias("field_name")).groupBy("field_name").agg(
+        F.count("*").alias("n_lines"), F.min("file_id").alias("first_file_id")
     )
-    extra = (
-        objects.select("file_id", F.explode("keys").alias("field_name"))
-        .where(~F.col("field_name").isin(PAYMENT_FIELDS))
-        .groupBy("field_name")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.min("file_id").alias("first_file_id"))
-    )
-    absent = objects.agg(*[
-        F.struct(
-            F.count_if(~F.array_contains("keys", f)).cast("long").alias("n_lines"),
-            F.min(F.when(~F.array_contains("keys", f), F.col("file_id"))).alias("first_file_id"),
-        ).alias(f)
-        for f in PAYMENT_FIELDS
-    ])
-    absent_rows = absent.select(F.explode(F.array(*[
-        F.struct(F.lit(f"{f}:absent").alias("field_name"), F.col(f"{f}.n_lines").alias("n_lines"),
-                 F.col(f"{f}.first_file_id").alias("first_file_id"))
-        for f in PAYMENT_FIELDS
-    ])).alias("r")).select("r.*")
-    return extra.unionByName(absent_rows)
+    # A pinned field that no line lacks is listed with 0 lines.
+    every = parsed.sparkSession.createDataFrame([(f"{f}:absent",) for f in PAYMENT_FIELDS], "field_name string")
+    return found.join(every, "field_name", "full").fillna(0, ["n_lines"])

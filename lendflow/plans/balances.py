@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendflow.functions import MONEY, SUM_MONEY
+
 # The roll-forward runs through December 2024; projections start in January 2025.
 LAST_MONTH_INDEX = 2024 * 12 + 12
 PROJECTION_START_INDEX = 2023 * 12 + 1
@@ -100,58 +102,46 @@ def payoff_projection(rollforward: DataFrame, dim: DataFrame) -> DataFrame:
     return with_avg.select("loan_id", "avg_payment", months.cast("int").alias("months_to_payoff"))
 
 
-def delinquency_mart(dim: DataFrame, payments_clean: DataFrame, as_of: date = date(2025, 1, 1),
-                     grace_days: int = 15) -> DataFrame:
-    """Per loan: days past due and bucket against an amortizing monthly schedule with a grace period.
+def delinquency_mart(loans: DataFrame, payments: DataFrame, as_of: date = date(2025, 1, 1), grace_days: int = 15) -> DataFrame:
+    """Per loan: what is past due on ``as_of``, since when, and in which bucket.
 
-    The schedule is the level (annuity) installment over ``term_months`` at the
-    loan's rate, due monthly from one month after origination. Payments made on
-    or before ``as_of`` settle installments oldest first; the oldest unsettled
-    installment due by ``as_of`` sets the days past due. A loan missing
-    principal, rate, term or origination date cannot be scheduled and is
-    reported as ``unscheduled``.
+    ``term_months`` equal installments fall due monthly from one month after origination. What was paid by ``as_of``
+    settles the oldest first; reversals that outweigh payments settle none. Only installments due before ``as_of``
+    count. A loan without a positive principal and term, a rate and a date has no schedule.
     """
-    as_of_col = F.lit(as_of)
-    paid = (
-        payments_clean.where(F.col("loan_id").isNotNull() & (F.to_date("payment_timestamp_utc") <= as_of_col))
-        .groupBy("loan_id")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("paid_to_date"))
-    )
-    loans = dim.select("loan_id", "status", "principal_amount", "interest_rate", "term_months", "origination_date")
-    joined = loans.join(paid, "loan_id", "left").withColumn("paid_to_date",
-                                                            F.coalesce(F.col("paid_to_date"), F.lit(0.0)))
-    principal = F.col("principal_amount").cast("double")
-    r = F.col("interest_rate").cast("double") / F.lit(1200.0)
-    n = F.col("term_months")
-    installment = F.when(r == 0, principal / n).otherwise(principal * r / (F.lit(1.0) - F.pow(F.lit(1.0) + r, -n)))
-    schedulable = (principal.isNotNull() & r.isNotNull() & (n > 0) & F.col("origination_date").isNotNull())
-    months_elapsed = F.floor(F.months_between(as_of_col, F.col("origination_date")))
-    due_installments = F.least(F.greatest(months_elapsed, F.lit(0)), n).cast("int")
-    with_schedule = joined.select(
-        "*",
-        F.when(schedulable, installment).alias("installment"),
-        F.when(schedulable, due_installments).alias("due_installments"),
-    ).withColumn("amount_due", F.col("installment") * F.col("due_installments"))
-    settled = F.floor((F.col("paid_to_date") + F.lit(0.005)) / F.col("installment")).cast("int")
-    first_unpaid_due = F.add_months(F.col("origination_date"), settled + 1)
-    behind = F.col("paid_to_date") + F.lit(0.005) < F.col("amount_due")
-    dpd = F.when(behind, F.datediff(as_of_col, first_unpaid_due)).otherwise(F.lit(0))
-    bucket = (
-        F.when(~schedulable, "unscheduled")
-        .when(F.col("days_past_due") == 0, "current")
-        .when(F.col("days_past_due") <= grace_days, "in_grace")
-        .when(F.col("days_past_due") <= 30, "dpd_1_30")
-        .when(F.col("days_past_due") <= 60, "dpd_31_60")
-        .when(F.col("days_past_due") <= 90, "dpd_61_90")
-        .otherwise("dpd_90_plus")
+    on = F.lit(as_of)
+    paid = payments.where(F.to_date("payment_timestamp_utc") <= on).groupBy("loan_id").agg(F.sum("amount").alias("paid"))
+    known = loans.select("loan_id", "status", "principal_amount", "interest_rate", "term_months", "origination_date")
+    scheduled = (
+        (F.col("principal_amount") > 0) & (F.col("term_months") > 0) & (F.col("interest_rate") >= 0)
+        & F.col("origination_date").isNotNull()
     )
-    return with_schedule.withColumn("days_past_due", F.when(schedulable, dpd).cast("int")).select(
+    principal, r, n = F.col("principal_amount").cast("double"), F.col("interest_rate").cast("double") / 1200, F.col("term_months")
+    level = F.when(r == 0, principal / n).otherwise(principal * r / (1 - F.pow(1 + r, -n)))
+    months = (F.year(on) - F.year("origination_date")) * 12 + F.month(on) - F.month("origination_date")
+    due = F.when(F.add_months("origination_date", months) < on, months).otherwise(months - 1)
+    terms = known.join(paid, "loan_id", "left").select(
         "loan_id",
         "status",
-        F.col("installment").cast("double").alias("installment"),
-        "due_installments",
-        F.col("amount_due").cast("double").alias("amount_due"),
-        "paid_to_date",
-        "days_past_due",
-        bucket.alias("bucket"),
+        F.coalesce("paid", F.lit(0)).cast(SUM_MONEY).alias("paid_amount"),
+        F.coalesce(scheduled, F.lit(False)).alias("scheduled"),
+        F.when(scheduled, F.round(level, 2).cast(MONEY)).alias("installment"),
+        F.when(scheduled, F.least(F.greatest(due, F.lit(0)), n)).alias("n_due"),
+        "origination_date",
+    )
+    owed = (F.col("installment") * F.col("n_due")).cast(SUM_MONEY)
+    settled = F.greatest(F.col("paid_amount"), F.lit(0).cast(SUM_MONEY))
+    whole = F.expr("cast(greatest(paid_amount, 0) * 100 as decimal(38,0)) div cast(installment * 100 as decimal(38,0))")
+    behind = F.col("scheduled") & (settled < owed)
+    dated = terms.select(
+        "*",
+        F.when(F.col("scheduled"), F.greatest(owed - settled, F.lit(0)).cast(SUM_MONEY)).alias("past_due_amount"),
+        F.when(behind, F.add_months("origination_date", (whole + 1).cast("int"))).alias("oldest_unpaid_due"),
+    ).withColumn("days_past_due", F.when(F.col("scheduled"), F.coalesce(F.datediff(on, "oldest_unpaid_due"), F.lit(0))))
+    days = F.col("days_past_due")
+    bucket = F.when(~F.col("scheduled"), "unscheduled").when(days == 0, "current").when(days <= grace_days, "in_grace")
+    bucket = bucket.when(days <= 30, "dpd_1_30").when(days <= 60, "dpd_31_60").when(days <= 90, "dpd_61_90")
+    return dated.select(
+        "loan_id", "status", "installment", "paid_amount", "past_due_amount", "oldest_unpaid_due", "days_past_due",
+        bucket.otherwise("dpd_90_plus").alias("bucket"),
     )

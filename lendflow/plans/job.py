@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ CORE_TABLES = ["core_loans_clean", "core_payments_clean"]
 MART_TABLES = ["dim_loans", "fact_payments", "loan_payment_summary"]
 PUBLISHED_TABLES = RAW_TABLES + CORE_TABLES + MART_TABLES
 QUARANTINE_TABLE = "quarantine_payment_lines"
+PARSED_TABLE = "stage_payment_lines"
 
 STAGE_METRICS_SCHEMA = (
     "step string, rows_in bigint, rows_out bigint, started_at timestamp, finished_at timestamp, "
@@ -74,21 +74,19 @@ def _concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
 def ingest(zone: LandingZone, out_dir: str, clock: datetime) -> tuple[dict[str, int], StageMetric]:
     """Land both feeds into the raw tables and quarantine rejected payment lines."""
     started = _now()
-    # Parse each payment line once: the raw table and the quarantine both read these rows.
-    parsed = raw.parsed_payment_lines(zone).persist(StorageLevel.MEMORY_AND_DISK)
 
     def payments() -> int:
+        # Parse each payment line once: the raw table and the quarantine both read these rows.
+        replace_table(raw.parsed_payment_lines(zone), out_dir, PARSED_TABLE)
+        parsed = read_stored(zone.payment_events.sparkSession, out_dir, PARSED_TABLE)
         rows = replace_table(raw.payments_from_parsed(parsed, zone, clock), out_dir, "raw_payments")
         replace_table(raw.rejected_from_parsed(parsed, zone), out_dir, QUARANTINE_TABLE)
         return rows
 
-    try:
-        counts = _concurrently({
-            "raw_loans": lambda: replace_table(raw.land_loans(zone, clock), out_dir, "raw_loans"),
-            "raw_payments": payments,
-        })
-    finally:
-        parsed.unpersist()
+    counts = _concurrently({
+        "raw_loans": lambda: replace_table(raw.land_loans(zone, clock), out_dir, "raw_loans"),
+        "raw_payments": payments,
+    })
     total = counts["raw_loans"] + counts["raw_payments"]
     return counts, StageMetric("ingest", total, total, started, _now())
 
@@ -198,18 +196,18 @@ def stored_row_counts(spark: SparkSession, out_dir: str, names: list[str] = PUBL
     return quality.table_row_counts({n: read_stored(spark, out_dir, n) for n in names})
 
 
-def rebuild_marts_from_core(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rebuild the marts from the stored core tables and register the two staging views.
+def rebuild_marts_from_core(spark: SparkSession, core_dir: str, target_dir: str) -> DataFrame:
+    """Write the marts anew to ``target_dir`` from the core tables in ``core_dir`` and register the two staging views.
 
-    Returns ``(object_name, kind, row_count)`` for the three tables and two views.
+    Returns ``(object_name, kind, row_count)`` for the three tables and two views. No feed is read.
     """
-    counts, _ = transform(spark, out_dir)
-    loans = read_stored(spark, out_dir, "core_loans_clean")
-    payments = read_stored(spark, out_dir, "core_payments_clean")
+    transform(spark, core_dir, target_dir)
+    loans = read_stored(spark, core_dir, "core_loans_clean")
+    payments = read_stored(spark, core_dir, "core_payments_clean")
     views = {"stg_loans": marts.stg_loans(loans), "stg_payments": marts.stg_payments(payments)}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    table_counts = quality.table_row_counts({n: read_stored(spark, out_dir, n) for n in MART_TABLES}).select(
+    table_counts = quality.table_row_counts({n: read_stored(spark, target_dir, n) for n in MART_TABLES}).select(
         F.col("table_name").alias("object_name"), F.lit("table").alias("kind"), "row_count"
     )
     view_counts = quality.table_row_counts({n: spark.table(n) for n in views}).select(
@@ -221,7 +219,9 @@ def rebuild_marts_from_core(spark: SparkSession, out_dir: str) -> DataFrame:
 def export_fact_by_month(spark: SparkSession, fact: DataFrame, path: str) -> DataFrame:
     """Write the fact partitioned by UTC payment month ('yyyy-MM'), replacing the folder; return what a reader sees."""
     with_month = fact.withColumn("payment_month", F.date_format("payment_timestamp_utc", "yyyy-MM"))
-    with_month.write.mode("overwrite").partitionBy("payment_month").parquet(path)
+    # Static: months that the fact no longer has go too, whatever the session's overwrite mode.
+    writer = with_month.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("payment_month").parquet(path)
     schema = with_month.schema
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 

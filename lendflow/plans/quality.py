@@ -7,11 +7,11 @@ row reaches the driver. Findings never fail a run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendflow.operators.checks import count_failures
-
 FRESHNESS = ["latest_loan_ingested_at", "latest_payment_ingested_at", "latest_origination_date",
              "latest_payment_timestamp_utc"]
 COMPLETENESS = ["loans_missing_customer_id", "loans_with_malformed_borrower_info", "payments_missing_amount",
@@ -104,15 +104,35 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def mart_checks(marts: dict[str, DataFrame]) -> DataFrame:
-    """Failure count of each declared mart check: ``(table_name, column_name, check_name, failures)``."""
-    results = [
-        count_failures(check, marts[table], column, values).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-            "failures",
-        )
-        for table, column, check, values in MART_CHECKS
+    """Failure count of each declared mart check: ``(table_name, column_name, check_name, failures)``.
+
+    ``not_null`` counts rows, ``unique`` and ``accepted_values`` count values. Each mart is read once: its rows are
+    spread over their checks and all values are counted in one grouping.
+    """
+    spread = [
+        df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("check"), _checked_value(check, F.col(column), accepted).alias("value"))
+            for i, (name, column, check, accepted) in enumerate(MART_CHECKS) if name == table
+        ])).alias("c")).select("c.*").where("value is not null")
+        for table, df in marts.items()
     ]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    counted = reduce(DataFrame.union, spread).groupBy("check", "value").agg(F.count("*").alias("n"))
+    failures = counted.groupBy("check").agg(
+        F.sum("n").alias("not_null"), F.count_if(F.col("n") > 1).alias("unique"), F.count("*").alias("accepted_values")
+    )
+    declared = [(i, table, column, check) for i, (table, column, check, _) in enumerate(MART_CHECKS)]
+    names = counted.sparkSession.createDataFrame(declared, "check int, table_name string, column_name string, check_name string")
+    of_check = reduce(
+        lambda found, name: F.when(F.col("check_name") == name, F.col(name)).otherwise(found),
+        ["not_null", "unique", "accepted_values"], F.lit(0),
+    )
+    return names.join(failures, "check", "left").select(
+        "table_name", "column_name", "check_name", F.coalesce(of_check, F.lit(0)).cast("long").alias("failures")
+    )
+
+
+def _checked_value(check: str, column: Column, accepted: tuple[str, ...]) -> Column:
+    """What a check counts of a row: "" for a missing value, a value that must be unique, or one that isn't accepted."""
+    if check == "not_null":
+        return F.when(column.isNull(), "")
+    return column if check == "unique" else F.when(~column.isin(*accepted), column)

@@ -36,6 +36,7 @@ RAW_PAYMENTS_COLUMNS = [
 # Payment fields read as JSON text: strings as their value, objects as compact JSON.
 _PAYMENT_TEXT_SCHEMA = "payment_id string, loan_id string, timestamp string, payment_method string, metadata string"
 _PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+_NUMBER = r"^-?[0-9][0-9.eE+-]*$"
 
 
 def _clock_literal(clock: datetime) -> Column:
@@ -77,6 +78,13 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         kind.rlike(r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"), json_field(pv, "amount", "double")
     )
 
+    def scalar(field: str) -> Column:
+        """The string value, or a number exactly as the line has it (12.50 stays 12.50)."""
+        text = pt[field]
+        written = F.regexp_extract("line", rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]', 1)
+        is_number = text.rlike(_NUMBER) & (written.try_cast("double") == text.try_cast("double"))
+        return F.when(is_number, written).otherwise(text)
+
     def json_text(field: str) -> Column:
         nested = json_field_kind(pv, field).rlike("^(OBJECT|ARRAY)")
         return F.when(pt[field].isNotNull(), F.when(nested, pt[field]).otherwise(json_field_text(pv, field)))
@@ -86,10 +94,10 @@ def parse_payment_lines(lines: DataFrame) -> DataFrame:
         # The raw text is only kept where it is needed: for quarantining rejected lines.
         F.when(~ok, F.col("line")).alias("line"),
         ok.alias("is_object"),
-        F.when(ok, pt["payment_id"]).alias("payment_id"),
-        F.when(ok, pt["loan_id"]).alias("loan_id"),
+        F.when(ok, scalar("payment_id")).alias("payment_id"),
+        F.when(ok, scalar("loan_id")).alias("loan_id"),
         F.when(ok, amount).alias("amount"),
-        F.when(ok, pt["timestamp"]).alias("timestamp"),
+        F.when(ok, scalar("timestamp")).alias("timestamp"),
         F.when(ok, json_text("payment_method")).alias("payment_method"),
         F.when(ok, json_text("metadata")).alias("metadata"),
     )

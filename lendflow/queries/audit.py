@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.plans import audit
 from lendflow.queries.pipeline import model
-from lendflow.queries.tables import published
+from lendflow.settings import fresh_run_dir
 from lendflow.sources.landing import read_landing
 from lendflow.sources.sinks import read_stored, replace_table
 
@@ -22,21 +22,21 @@ def _payment_defects(spark: SparkSession, folder: str) -> DataFrame:
     return audit.quarantine_bad_payments(m.raw_payments_lines, m.rejected_payment_lines, m.loans_clean)
 
 
-def _stored(spark: SparkSession, folder: str, name: str, df: DataFrame) -> DataFrame:
-    """Replace the quarantine table ``name`` beside the folder's published tables and read it back."""
-    out_dir = published(spark, folder).out_dir
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Store the quarantine table ``name`` in a folder of its own, so that earlier results stay readable."""
+    out_dir = fresh_run_dir(spark, "quarantine")
     replace_table(df, out_dir, name)
     return read_stored(spark, out_dir, name)
 
 
 def quarantine_bad_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Raw loan rows with defects the clean table hides or flags, one row per defect; stored as a table."""
-    return _stored(spark, folder, "quarantine_bad_loans", _loan_defects(spark, folder).select(*_LOAN_QUARANTINE))
+    return _stored(spark, "quarantine_bad_loans", _loan_defects(spark, folder).select(*_LOAN_QUARANTINE))
 
 
 def quarantine_bad_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Landed payment lines with defects, one row per defect; stored as a table."""
-    return _stored(spark, folder, "quarantine_bad_payments", _payment_defects(spark, folder))
+    return _stored(spark, "quarantine_bad_payments", _payment_defects(spark, folder))
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendflow.plans import balances
 from lendflow.queries.pipeline import model
+from lendflow.settings import fresh_run_dir
+from lendflow.sources.sinks import read_stored, replace_table
 
 
 def loan_balance_rollforward(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +26,7 @@ def payoff_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def delinquency_mart(spark: SparkSession, folder: str, as_of: date = date(2025, 1, 1),
                      grace_days: int = 15) -> DataFrame:
-    """Days past due and delinquency bucket per loan against an amortizing schedule."""
-    m = model(spark, folder)
-    return balances.delinquency_mart(m.dim_loans, m.payments_clean, as_of, grace_days)
+    """Days past due and delinquency bucket per loan against its schedule; stored as a table."""
+    m, out_dir = model(spark, folder), fresh_run_dir(spark, "delinquency")
+    replace_table(balances.delinquency_mart(m.loans_clean, m.payments_clean, as_of, grace_days), out_dir, "delinquency_mart")
+    return read_stored(spark, out_dir, "delinquency_mart")

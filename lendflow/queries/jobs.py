@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendflow.plans import job
 from lendflow.queries.pipeline import model
-from lendflow.queries.tables import remember
+from lendflow.queries.tables import input_state, published, remember
 from lendflow.settings import fresh_run_dir
 from lendflow.sources.landing import read_landing
 
@@ -28,9 +28,10 @@ def full_refresh(spark: SparkSession, folder: str, out_dir: str | None = None,
     With ``register_tables`` the tables are also named in the session catalog
     as ``raw.loans_raw`` ... ``marts.loan_payment_summary``.
     """
+    state = input_state(spark, folder)
     result = run(spark, folder, out_dir, clock)
-    if clock is None:
-        remember(spark, folder, result.out_dir)
+    if clock is None and out_dir is None:
+        remember(spark, folder, state, result.out_dir)
     if register_tables:
         job.register_layers(spark, result.out_dir)
     return job.stored_row_counts(spark, result.out_dir)
@@ -44,9 +45,9 @@ def stage_metrics(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def rebuild_marts_from_core(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run the job once, then rebuild the marts and staging views from its stored core tables only."""
-    result = run(spark, folder, out_dir)
-    return job.rebuild_marts_from_core(spark, result.out_dir)
+    """Rebuild the marts and staging views from the core tables that the last refresh stored."""
+    target = out_dir or fresh_run_dir(spark, "marts")
+    return job.rebuild_marts_from_core(spark, published(spark, folder).out_dir, target)
 
 
 def export_fact_by_month(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:

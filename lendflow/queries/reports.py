@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.operators.sketches import heavy_hitters
 from lendflow.plans import reports
 from lendflow.queries.pipeline import model
 
@@ -110,13 +109,15 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_amount_quantiles(model(spark, folder).payments_clean)
 
 
-def approx_heavy_loans(spark: SparkSession, folder: str, capacity: int = 2000) -> DataFrame:
-    """Loans drawing more than about 1% of payment rows, found in one pass with bounded memory.
+def approx_heavy_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans with more than about 1% of all payment rows, found in one pass with bounded memory.
 
-    With ``capacity`` counters per partition the estimate is low by at most
-    N/(capacity+1) (0.05% of N for 2000), so listing keys above 0.95% of N
-    lists every key above 1% and only keys above 0.9%.
+    The sketch tracks 10,000 loans, so a count is off by 0.03% of all rows at most: listing estimates above 0.95%
+    lists every loan above 1% and none below 0.9%.
     """
-    with_loan = model(spark, folder).payments_clean.where(F.col("loan_id").isNotNull())
-    hot = heavy_hitters(with_loan, "loan_id", min_share=0.0095, capacity=capacity)
-    return hot.select(F.col("key").alias("loan_id"), F.col("est_count").cast("long").alias("est_count"), "share")
+    paid = model(spark, folder).payments_clean.where(F.col("loan_id").isNotNull())
+    sketch = paid.agg(F.count("*").alias("n"), F.expr("approx_top_k(loan_id, 200, 10000)").alias("top"))
+    found = sketch.select("n", F.explode("top").alias("hot"))
+    return found.where(F.col("hot.count") > 0.0095 * F.col("n")).select(
+        F.col("hot.item").alias("loan_id"), F.col("hot.count").alias("est_count"), (F.col("hot.count") / F.col("n")).alias("share")
+    )

@@ -1,12 +1,11 @@
-"""Published tables of a landing folder, built once per Spark application and then read from storage.
+"""Published tables of a landing folder, built when its files change and then read from storage.
 
 Reports do not recompute the whole pipeline from the feeds each time: the
 first query over a landing folder runs the full refresh into a fresh folder
 under the session's shared checkpoint location, and every later query in the
-same application reads the stored raw, core and mart tables. Reading stored
-tables also bounds lineage, so a lost executor recomputes from Parquet, not
-from the feeds. Pass ``refresh=True`` to publish again (for example after new
-files landed).
+same application reads the stored raw, core and mart tables, until files of the
+landing tables change. Reading stored tables also bounds lineage, so a lost
+executor recomputes from Parquet, not from the feeds.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendflow.plans import core, job, raw
 from lendflow.settings import fresh_run_dir
@@ -23,7 +23,10 @@ from lendflow.sources.landing import LandingZone, read_landing
 from lendflow.sources.sinks import read_stored
 
 _LOCK = threading.Lock()
-_RUNS: dict[tuple[str, str], str] = {}
+_FOLDER_LOCKS: dict[tuple[str, str], threading.Lock] = {}
+#: By application and landing folder: the state of the input and the folder of its tables.
+_RUNS: dict[tuple[str, str], tuple[str, str]] = {}
+_OLD_RUNS: list[str] = []
 
 
 @dataclass(frozen=True)
@@ -88,20 +91,50 @@ class PublishedTables:
         return self.table("loan_payment_summary")
 
 
-def published(spark: SparkSession, folder: str, refresh: bool = False) -> PublishedTables:
-    """The published tables of ``folder`` for this Spark application, running the full refresh if needed."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder)
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the landing tables' files; their content isn't read."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in ("feed_files", "loan_records", "payment_events")]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    return str(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+
+
+def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder
+
+
+def published(spark: SparkSession, folder: str) -> PublishedTables:
+    """The tables of the last refresh of ``folder``, run again if the landing tables have changed since."""
+    key, state = _key(spark, folder), input_state(spark, folder)
     with _LOCK:
-        out_dir = None if refresh else _RUNS.get(key)
-        if out_dir is None:
+        lock = _FOLDER_LOCKS.setdefault(key, threading.Lock())
+    with lock:  # queries on other folders don't wait
+        if key not in _RUNS or _RUNS[key][0] != state:
             out_dir = fresh_run_dir(spark, "published")
             job.run_full_refresh(spark, read_landing(spark, folder), out_dir)
-            _RUNS[key] = out_dir
-    return PublishedTables(spark, out_dir, read_landing(spark, folder))
+            _remember(key, state, out_dir)
+        return PublishedTables(spark, _RUNS[key][1], read_landing(spark, folder))
 
 
-def remember(spark: SparkSession, folder: str, out_dir: str) -> None:
-    """Record a finished full refresh of ``folder`` so later queries read its tables."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder)
-    with _LOCK:
-        _RUNS[key] = out_dir
+def _remember(key: tuple[str, str], state: str, out_dir: str) -> None:
+    if key in _RUNS:
+        _OLD_RUNS.append(_RUNS[key][1])
+    _RUNS[key] = state, out_dir
+
+
+def remember(spark: SparkSession, folder: str, state: str, out_dir: str) -> None:
+    """Record a finished refresh of ``folder``, whose input was in ``state``, so that later queries read its tables."""
+    _remember(_key(spark, folder), state, out_dir)
+
+
+def remove_old_runs(spark: SparkSession) -> list[str]:
+    """Delete the tables of refreshes that newer ones of this application have replaced; returns their folders.
+
+    DataFrames that still read them fail afterwards, so this is left to the caller. Folders that a caller chose stay.
+    """
+    removed = []
+    while _OLD_RUNS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_OLD_RUNS.pop())
+        if path.getName().startswith(("published-", "full-refresh-")):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            removed.append(path.toString())
+    return removed

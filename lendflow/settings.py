@@ -2,8 +2,7 @@
 
 Jobs that store tables or streaming checkpoints need a folder every executor
 can reach. It is taken from the session's ``spark.checkpoint.dir`` (the
-cluster's shared checkpoint location); a session without one, such as a test
-session, gets a fresh temporary folder set once.
+cluster's shared checkpoint location); only a local session may do without.
 """
 
 from __future__ import annotations
@@ -18,16 +17,18 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, setting a temporary one only when none is configured.
+    """The session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` cannot change once the application runs, so an
-    unconfigured session gets its checkpoint folder through the SparkContext.
+    A local session without one gets a temporary folder. On a cluster each machine would write to its own disk, so
+    there a missing ``spark.checkpoint.dir`` is an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current.rstrip("/")
     context = spark.sparkContext
     if not context.getCheckpointDir():
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="lendflow-"))
     return context.getCheckpointDir().rstrip("/")
 
