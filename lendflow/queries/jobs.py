@@ -11,7 +11,8 @@ from lendflow.plans import job
 from lendflow.queries.pipeline import model
 from lendflow.queries.tables import input_state, published, remember
 from lendflow.settings import fresh_run_dir
-from lendflow.sources.landing import read_landing
+from lendflow.sources.landing import LandingZone, read_landing
+from lendflow.sources.sinks import read_stored
 
 
 def run(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -54,3 +55,20 @@ def export_fact_by_month(spark: SparkSession, folder: str, path: str | None = No
     """Write the payment fact partitioned by UTC payment month and return what a reader sees."""
     target = path or f"{fresh_run_dir(spark, 'fact-by-month')}/fact_payments_by_month"
     return job.export_fact_by_month(spark, model(spark, folder).fact_payments, target)
+
+
+def loans_after_refresh(spark: SparkSession, zone: LandingZone, out_dir: str | None = None) -> DataFrame:
+    """Run the whole job on any landing zone, such as one over raw files, and list its clean loans with what was paid.
+
+    Each loan names the file and the record in it that it came from.
+    """
+    target = out_dir or fresh_run_dir(spark, "full-refresh")
+    job.run_full_refresh(spark, zone, target)
+    loans = read_stored(spark, target, "core_loans_clean")
+    paid = read_stored(spark, target, "loan_payment_summary")
+    paid = paid.select(F.col("loan_id").alias("paid_loan"), "payment_count", "total_paid_amount")
+    return loans.join(paid, F.col("loan_id").eqNullSafe(F.col("paid_loan"))).select(
+        "loan_id", "source_file", F.col("line_no").alias("file_row"), "raw_row_number", "customer_id", "product_type",
+        "principal_amount", "interest_rate", "term_months", "origination_date", "origination_channel", "status",
+        "borrower_info_raw", "borrower_info_valid", "borrower_credit_score", "payment_count", "total_paid_amount",
+    )

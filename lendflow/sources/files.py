@@ -7,21 +7,22 @@ in order, so ``position = rows in earlier splits of the file + position within
 the split``. Per-split counts are one row per split, so only that small table
 is ordered; the lines themselves are never sorted.
 
-CSV notes: quotes inside cells are doubled (``escape='"'``), so JSON held in a
-cell survives its commas; every cell is read as text and columns are selected
-by header name. Set ``multi_line=True`` only when cells hold newlines (files
-are then read unsplit).
+Each CSV file names its own columns, in any order. All files are read in one
+scan by position, and each file's first record then says which cell is which.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.sources.landing import LOAN_FIELDS, LandingZone
 
+#: Columns that a CSV file may have, wanted ones and others.
+MOST_COLUMNS = 64
+
 
 def with_line_numbers(scan: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``line_no`` (1-based within each file) to a file scan, dropping nothing else.
@@ -45,18 +46,30 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] = LOAN_FIELDS,
-                   multi_line: bool = False) -> DataFrame:
-    """Every data line of headed CSV files as text: ``file_name``, ``line_no`` and ``columns`` (by header name)."""
+def read_csv_records(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] = LOAN_FIELDS,
+                     multi_line: bool = True) -> DataFrame:
+    """Every record of headed CSV files as text: ``file_name``, ``line_no`` (the header excluded) and ``columns``.
+
+    Quoted cells may hold commas, doubled quotes and, with ``multi_line``, line breaks; files are then read unsplit.
+    Empty cells are NULL, all other text is kept as it is, unknown columns are left out and missing ones are NULL.
+    """
+    cells = [f"c{i}" for i in range(MOST_COLUMNS)]
     scan = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
         .option("escape", '"')
         .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
-        .option("inferSchema", False)
         .csv(path)
     )
-    return with_line_numbers(scan.select(*columns)).select("file_name", "line_no", *columns)
+    records = with_line_numbers(scan).select("file_name", "line_no", F.array(*cells).alias("cells"))
+    headers = records.where("line_no = 1").select("file_name", F.col("cells").alias("header"))
+
+    def cell(name: str) -> Column:
+        place = F.array_position("header", name).cast("int")
+        value = F.when(place > 0, F.get("cells", place - 1))
+        return F.when(value != "", value).alias(name)
+
+    named = records.where("line_no > 1").join(headers, "file_name")
+    return named.select("file_name", (F.col("line_no") - 1).alias("line_no"), *[cell(c) for c in columns])
 
 
 def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -65,35 +78,31 @@ def read_text_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
     return with_line_numbers(scan).select("file_name", "line_no", "line")
 
 
-def _files(lines: DataFrame, feed: str, scan_times: DataFrame) -> DataFrame:
-    return scan_times.select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.lit(feed).alias("feed"),
-        "file_name",
-        F.col("delivered_at"),
-        F.lit(None).cast("long").alias("declared_rows"),
-    )
+def _file_id() -> Column:
+    """The number in a ``file_id=`` folder of the path, else a hash of the path."""
+    named = F.regexp_extract("file_name", "/file_id=([0-9]+)/", 1).try_cast("long")
+    return F.coalesce(named, F.xxhash64("file_name")).alias("file_id")
 
 
-def _modification_times(spark: SparkSession, reader: DataFrame) -> DataFrame:
-    return reader.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-    ).distinct()
-
-
-def landing_from_files(spark: SparkSession, loans_path: str | Sequence[str],
-                       payments_path: str | Sequence[str], multi_line_csv: bool = False) -> LandingZone:
-    """A landing zone over raw feed files: file ids hash the path, delivery time is the file's modification time."""
-    loan_lines = read_csv_lines(spark, loans_path, LOAN_FIELDS, multi_line_csv)
-    payment_lines = read_text_lines(spark, payments_path)
-    loan_files = _files(loan_lines, "loans", _modification_times(
-        spark, spark.read.option("header", True).option("escape", '"').csv(loans_path)))
-    payment_files = _files(payment_lines, "payments", _modification_times(spark, spark.read.text(payments_path)))
-    files = loan_files.unionByName(payment_files)
-    with_id = F.xxhash64("file_name").alias("file_id")
+def _listed(spark: SparkSession, path: str | Sequence[str], feed: str) -> DataFrame:
+    """A manifest of the files below a path, from a listing: their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    named = files.select(F.col("path").alias("file_name"), F.col("modificationTime").alias("delivered_at"))
+    return named.select(_file_id(), F.lit(feed).alias("feed"), "file_name", "delivered_at", F.lit(None).cast("long").alias("declared_rows"))
+
+
+def landing_from_files(spark: SparkSession, loans_path: str | Sequence[str], payments_path: str | Sequence[str],
+                       manifest: DataFrame | None = None) -> LandingZone:
+    """A landing zone over raw feed files.
+
+    ``manifest`` (columns of feed_files) names files that lie in ``file_id=...`` folders. Without one, a file's
+    name is its path and its delivery time is its modification time.
+    """
+    if manifest is None:
+        manifest = _listed(spark, loans_path, "loans").unionByName(_listed(spark, payments_path, "payments"))
+    loans, payments = read_csv_records(spark, loans_path), read_text_lines(spark, payments_path)
     return LandingZone(
-        feed_files=files,
-        loan_records=loan_lines.select(with_id, "line_no", *LOAN_FIELDS),
-        payment_events=payment_lines.select(with_id, "line_no", "line"),
+        feed_files=manifest,
+        loan_records=loans.select(_file_id(), "line_no", *LOAN_FIELDS),
+        payment_events=payments.select(_file_id(), "line_no", "line"),
     )
