@@ -4,8 +4,8 @@ Two texts are linked if their sets share at least three quarters of all their sh
 matters for the groups, in four steps:
 
 1. Each text becomes a set of shingle hashes; equal sets are one node from here on.
-2. If two sets are linked, they share one of the rarest ``n - 0.75 n + 1`` shingles of each. Sets that share such a
-   shingle form clusters. Most texts share none and are done.
+2. If two sets are linked, they share one of the rarest ``n - 0.75 n + 1`` shingles of each. Sets of like size that
+   share such a shingle form clusters. Most texts share none and are done.
 3. A cluster's sets meet in one group of bounded size. Their shingles are hashed into groups, and the counts per group
    are points of an R-tree: the summed minima of two points bound the overlap of their sets, and pairs that survive are
    verified. Sets that are linked already, directly or through others, aren't compared again.
@@ -122,14 +122,14 @@ def _commonness(facts: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
-    """set_id and ``shingle`` for the rarest shingles of each set, of which two linked sets share one at least."""
+    """set_id, size and ``shingle`` for the rarest shingles of each set, of which two linked sets share one at least."""
     sent = docs.sparkSession.sparkContext.broadcast(steps)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for texts in text_slices([batch["text"]]):
-                ids, kept = [], []
+                ids, sizes, kept = [], [], []
                 for shingles in shingle_sets(texts):
                     set_id = _set_id(shingles)
                     if set_id is None or set_id in seen:
@@ -140,12 +140,14 @@ def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
                     n = len(shingles) - -(-3 * len(shingles) // 4) + 1
                     kept.append(np.partition(ordered, n - 1)[:n])
                     ids.append(set_id)
+                    sizes.append(len(shingles))
                 if ids:
-                    repeated = np.repeat(np.array(ids, np.int64), [len(part) for part in kept])
-                    shingle = np.concatenate(kept).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(shingle)], ["set_id", "shingle"])
+                    n_kept = [len(part) for part in kept]
+                    columns = np.repeat(np.array(ids, np.int64), n_kept), np.repeat(np.array(sizes, np.int32), n_kept)
+                    arrays = [pa.array(x) for x in (*columns, np.concatenate(kept).view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(arrays, ["set_id", "size", "shingle"])
 
-    return docs.select("text").mapInArrow(rarest, "set_id long, shingle long")
+    return docs.select("text").mapInArrow(rarest, "set_id long, size int, shingle long")
 
 
 class CountTree:
@@ -252,9 +254,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     facts = spark.read.parquet(f"{folder}/facts")
     known = facts.where("part is null").select("doc_id", "n_shingles", "set_id")
 
-    smallest = F.min("set_id").over(Window.partitionBy("shingle"))
-    rare = _rare_shingles(docs, _commonness(facts)).select(F.col("set_id").alias("a"), smallest.alias("b"))
-    candidates = rare.where("a <> b").distinct()
+    # Along a shingle's sets in order of size, a step of more than a third parts sets that can't be linked.
+    smaller = F.lag(F.struct("set_id", "size")).over(Window.partitionBy("shingle").orderBy("size", "set_id"))
+    rare = _rare_shingles(docs, _commonness(facts)).select(F.col("set_id").alias("a"), "size", smaller.alias("other"))
+    candidates = rare.where("4 * other.size >= 3 * size").select("a", F.col("other.set_id").alias("b")).distinct()
     clusters = connected_components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
 
     sets = known.where("set_id is not null and doc_id is not null").groupBy("set_id")
