@@ -45,11 +45,3 @@ def sf001(data_dir):
 @pytest.fixture(scope="session")
 def odd(data_dir):
     return os.path.join(data_dir, "odd")
-
-
-def scale_folder(data_dir: str, name: str) -> str:
-    """A test-data folder by name; the odd-rows copy is skipped where a data set does not ship it."""
-    folder = os.path.join(data_dir, name)
-    if name == "odd" and not os.path.isdir(folder):
-        pytest.skip("no odd-rows tables beside the scale folders")
-    return folder

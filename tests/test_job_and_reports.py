@@ -6,7 +6,6 @@ from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
-from compare import diff, duckdb_over, rows_of_spark
 from pyspark.sql import functions as F
 
 from lendflow.plans import balances, job
@@ -15,6 +14,12 @@ from lendflow.settings import fresh_run_dir
 from lendflow.sources.landing import read_landing
 from lendflow.sources.sinks import read_stored
 
+
+
+def same_rows(left, right):
+    return left.exceptAll(right).count() == right.exceptAll(left).count() == 0
+
+
 CLOCK = datetime(2025, 2, 3, 4, 5, 6, tzinfo=timezone.utc)
 
 
@@ -34,7 +39,7 @@ def test_rerun_replaces_tables_with_identical_rows(spark, two_runs):
     for name in job.PUBLISHED_TABLES:
         a = read_stored(spark, first.out_dir, name)
         b = read_stored(spark, second.out_dir, name)
-        assert not diff(rows_of_spark(a), rows_of_spark(b)), name
+        assert same_rows(a, b), name
 
 
 def test_row_count_laws_and_stage_metrics(two_runs):
@@ -61,24 +66,23 @@ def test_quality_report_and_run_metrics_are_written_as_json(spark, two_runs):
 
 
 def test_rebuild_marts_from_core_matches_published(spark, two_runs):
-    out = two_runs[1].out_dir
-    before = {n: rows_of_spark(read_stored(spark, out, n)) for n in job.MART_TABLES}
-    counts = {r["object_name"]: (r["kind"], r["row_count"]) for r in job.rebuild_marts_from_core(spark, out).collect()}
+    out, target = two_runs[1].out_dir, fresh_run_dir(spark, "marts")
+    rebuilt = job.rebuild_marts_from_core(spark, out, target).collect()
+    counts = {r["object_name"]: (r["kind"], r["row_count"]) for r in rebuilt}
     assert counts["stg_loans"] == ("view", counts["dim_loans"][1])
     assert counts["stg_payments"] == ("view", counts["fact_payments"][1])
     for n in job.MART_TABLES:
-        assert not diff(rows_of_spark(read_stored(spark, out, n)), before[n]), n
+        assert same_rows(read_stored(spark, out, n), read_stored(spark, target, n)), n
 
 
 def test_export_by_month_round_trips_the_fact(spark, sf001):
     exported = jobs.export_fact_by_month(spark, sf001)
     fact = pipeline.fact_payments(spark, sf001).withColumn(
         "payment_month", F.date_format("payment_timestamp_utc", "yyyy-MM"))
-    assert not diff(rows_of_spark(exported), rows_of_spark(fact))
+    assert same_rows(exported, fact)
 
 
 def test_approximate_reports_stay_within_their_bounds(spark, sf001):
-    con = duckdb_over(sf001)
     payments = pipeline.payments_clean(spark, sf001)
     dim = pipeline.dim_loans(spark, sf001)
     exact_customers = {r["product_type"]: r["n"] for r in dim.groupBy("product_type").agg(
@@ -109,7 +113,6 @@ def test_approximate_reports_stay_within_their_bounds(spark, sf001):
     assert {k for k, c in counts.items() if c > 0.01 * n} <= set(listed)
     for k, est in listed.items():
         assert counts[k] >= 0.009 * n and abs(est - counts[k]) <= 0.001 * n
-    del con
 
 
 def test_delinquency_against_a_hand_built_schedule(spark):
@@ -126,7 +129,7 @@ def test_delinquency_against_a_hand_built_schedule(spark):
         ("B", Decimal("5.00"), datetime(2025, 3, 1)),
     ], "loan_id string, amount decimal(18,2), payment_timestamp_utc timestamp_ntz")
     got = {r["loan_id"]: r for r in balances.delinquency_mart(dim, payments, date(2025, 1, 1), 15).collect()}
-    assert got["A"]["due_installments"] == 11 and got["A"]["bucket"] == "current"
+    assert got["A"]["past_due_amount"] == 0 and got["A"]["bucket"] == "current"
     assert got["B"]["days_past_due"] == (date(2025, 1, 1) - date(2024, 11, 15)).days
     assert got["B"]["bucket"] == "dpd_31_60"
     assert got["C"]["bucket"] == "unscheduled" and got["C"]["days_past_due"] is None

@@ -2,11 +2,12 @@
 
 import pytest
 
-from lendflow.queries import audit, balances, pipeline, quality, reports
+from lendflow.plans.model import LendingModel
+from lendflow.queries import audit, balances, lifecycle, pipeline, quality, reports
 from lendflow.sources.landing import read_landing
 
-MODULES = (pipeline, quality, reports, audit, balances)
-FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+MODULES = (pipeline, quality, reports, audit, balances, lifecycle)
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInPandas")
 
 
 def _queries():
@@ -26,8 +27,6 @@ def physical(df) -> str:
 def test_no_cartesian_products_or_python_rows(spark, sf001, name, fn):
     plan = physical(fn(spark, sf001))
     assert not [f for f in FORBIDDEN if f in plan], plan
-    if "MapInPandas" in plan:
-        assert name == "reports.approx_heavy_loans"
 
 
 def test_first_seen_dedup_limits_groups_before_the_shuffle(spark, sf001):
@@ -42,3 +41,14 @@ def test_landing_scans_prune_columns(spark, sf001):
     plan = physical(zone.loan_records.select("file_id", "line_no").where("file_id > 0"))
     assert "ReadSchema: struct<file_id:bigint,line_no:bigint>" in plan
     assert "PushedFilters: [IsNotNull(file_id), GreaterThan(file_id,0)]" in plan
+
+
+@pytest.mark.parametrize("table", [
+    "raw_loans_lines", "raw_payments_lines", "loans_clean_lines", "payments_clean_lines", "fact_payments",
+    "loan_payment_summary",
+])
+def test_builds_of_the_tables_stay_distributed(spark, sf001, table):
+    """What each table is built by, from the landed feeds: no loops of rows in Python, no products of tables."""
+    plan = physical(getattr(LendingModel.from_folder(spark, sf001), table))
+    assert not [f for f in FORBIDDEN if f in plan], plan
+    assert plan.count("Exchange SinglePartition") <= plan.count("_file_n")  # only per-file sums are ordered as a whole

@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import pytest
 
-from lendflow.operators import heavy_hitters
 from lendflow.plans import reports
 from lendflow.plans.model import LendingModel
 from lendflow.sources.landing import FEED_FILES_SCHEMA, LOAN_RECORDS_SCHEMA, PAYMENT_EVENTS_SCHEMA, LandingZone
@@ -71,10 +70,3 @@ def test_summary_and_gaps_are_exact_with_a_hot_loan(spark, skewed):
     assert gaps["L0"]["n_timed"] == len(times)
     assert abs(gaps["L0"]["max_gap_days"] - widest.total_seconds() / 86400) < 1e-9
     assert len(summary) == 50 and all(summary[f"L{i}"]["payment_count"] >= 0 for i in range(50))
-
-
-def test_hot_loan_is_found_by_the_sketch(spark, skewed):
-    model, _ = skewed
-    with_loan = model.payments_clean.where("loan_id is not null")
-    hot = {r["key"]: r["share"] for r in heavy_hitters(with_loan, "loan_id", 0.0095, 500).collect()}
-    assert "L0" in hot and hot["L0"] > 0.3

@@ -13,11 +13,13 @@ from lendflow.operators import (
     check_unique,
     dedup_first_seen,
     flag_first_seen,
-    heavy_hitters,
     number_in_source_order,
 )
+from lendflow.plans import job
 from lendflow.plans.model import LendingModel
-from lendflow.sources.files import landing_from_files, read_csv_lines, read_text_lines
+from lendflow.queries import jobs
+from lendflow.settings import fresh_run_dir
+from lendflow.sources.files import landing_from_files, read_csv_records
 from lendflow.sources.landing import LOAN_FIELDS
 
 
@@ -44,7 +46,7 @@ def test_csv_and_json_lines_keep_file_positions_across_tiny_splits(spark):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        got = read_csv_lines(spark, os.path.join(folder, "*.csv")).collect()
+        got = read_csv_records(spark, os.path.join(folder, "*.csv"), multi_line=False).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == len(expected)
@@ -71,6 +73,7 @@ def test_landing_from_files_runs_the_model(spark):
     m = LendingModel(zone)
     loans = {r["loan_id"]: r for r in m.loans_clean.collect()}
     assert set(loans) == {"L1", "L2"} and loans["L1"]["status"] == "active"
+    assert loans["L1"]["source_file"].endswith("/loans.csv")
     assert str(loans["L1"]["principal_amount"]) == "1000.00" and loans["L2"]["term_months"] == 48
     assert loans["L2"]["borrower_info_valid"] is False and loans["L2"]["customer_id"] is None
     fact = {r["payment_id"]: r for r in m.fact_payments.collect()}
@@ -107,19 +110,6 @@ def test_first_seen_keeps_earliest_whole_row_and_one_null_group(spark):
     assert flags[("L7", 1)] and not flags[("L7", 3)] and flags[(None, 5)] and not flags[(None, 9)]
 
 
-def test_heavy_hitters_bounds_against_exact_counts(spark):
-    rng = random.Random(3)
-    keys = ["hot"] * 3000 + ["warm"] * 150 + [f"k{rng.randrange(5000)}" for _ in range(10000)]
-    rng.shuffle(keys)
-    df = spark.createDataFrame([(k,) for k in keys], "loan_id string").repartition(5)
-    n = len(keys)
-    got = {r["key"]: r["est_count"] for r in heavy_hitters(df, "loan_id", 0.0095, 200).collect()}
-    exact = {k: keys.count(k) for k in set(keys)}
-    assert "hot" in got and "warm" in got
-    for k, est in got.items():
-        assert exact[k] >= est >= exact[k] - n / 201
-
-
 def test_checks_pass_and_fail(spark):
     df = spark.createDataFrame([("a", "auto"), ("b", None), ("b", "boat"), (None, "auto")], "id string, p string")
     assert check_not_null(df, "id").count() == 1
@@ -140,7 +130,29 @@ def test_multi_line_csv_cells_keep_record_positions(spark):
         'L3,,auto,300,5,12,2023-01-01,online,active,\n'
     )
     _write(os.path.join(folder, "loans.csv"), header + "\n" + body)
-    rows = {r["line_no"]: r for r in read_csv_lines(spark, os.path.join(folder, "loans.csv"), multi_line=True).collect()}
+    rows = {r["line_no"]: r for r in read_csv_records(spark, os.path.join(folder, "loans.csv")).collect()}
     assert sorted(rows) == [1, 2, 3]
     assert rows[2]["loan_id"] == "L2" and "\n" in rows[2]["borrower_info"]
     assert rows[3]["customer_id"] is None and rows[3]["borrower_info"] is None
+
+
+def test_the_whole_job_runs_on_files_that_differ_in_layout(spark):
+    folder = tempfile.mkdtemp(prefix="feeds-")
+    for feed in ("loans", "payments"):
+        os.mkdir(os.path.join(folder, feed))
+    # Made-up files: other column order, an unknown column, CRLF, everything quoted, padding and line breaks in cells.
+    _write(os.path.join(folder, "loans", "a.csv"), ",".join(LOAN_FIELDS) + "\nL1, C1 ,auto,100,5,12,2023-01-01,online,active,\n")
+    other = ["branch_code", "status", "loan_id", "principal_amount", "borrower_info"]
+    with open(os.path.join(folder, "loans", "b.csv"), "w", encoding="utf-8", newline="") as file:
+        file.write(",".join(f'"{c}"' for c in other) + '\r\n"7","closed","L2","200","{""a"":\n 1}"\r\n"","","L3","",""\r\n')
+    _write(os.path.join(folder, "payments", "a.jsonl"), '{"payment_id": "P1", "loan_id": "L2", "amount": 5}\nbroken\n')
+    zone = landing_from_files(spark, os.path.join(folder, "loans"), os.path.join(folder, "payments"))
+    out = fresh_run_dir(spark, "from-files")
+    rows = {r.loan_id: r for r in jobs.loans_after_refresh(spark, zone, out).collect()}
+    assert {i: (r.file_row, r.status, r.payment_count) for i, r in rows.items()} == {
+        "L1": (1, "active", 0), "L2": (1, "closed", 1), "L3": (2, None, 0)}
+    assert rows["L2"].borrower_info_raw == '{"a":\n 1}' and rows["L3"].borrower_info_raw is None
+    assert rows["L1"].customer_id == "C1" and sorted(r.raw_row_number for r in rows.values()) == [1, 2, 3]
+    counts = {name: spark.read.parquet(f"{out}/{name}").count() for name in [*job.PUBLISHED_TABLES, job.QUARANTINE_TABLE]}
+    assert counts == {"raw_loans": 3, "raw_payments": 1, "core_loans_clean": 3, "core_payments_clean": 1, "dim_loans": 3,
+                      "fact_payments": 1, "loan_payment_summary": 3, "quarantine_payment_lines": 1}
