@@ -1,7 +1,7 @@
 """Exact near-duplicate groups: a Jaccard join on sets of five-word shingles, verified behind a count-vector R-tree.
 
 Two texts are linked if their sets share at least three quarters of all their shingles. The join finds every link that
-matters for the groups, in four steps:
+matters for the groups, in five steps:
 
 1. Each text becomes a set of shingle hashes; equal sets are one node from here on.
 2. If two sets are linked, they share one of the rarest ``n - 0.75 n + 1`` shingles of each. Sets of like size that
@@ -9,7 +9,9 @@ matters for the groups, in four steps:
 3. A cluster's sets meet in one group of bounded size. Their shingles are hashed into groups, and the counts per group
    are points of an R-tree: the summed minima of two points bound the overlap of their sets, and pairs that survive are
    verified. Sets that are linked already, directly or through others, aren't compared again.
-4. A cluster that is too large for one group is cut into parts, with some of its sets in all parts so that the parts
+4. Shingles that only some texts share can still tie many together. Where a cluster is too large for one group, its
+   shingles are counted exactly among its own sets, and step 2 is done again with these counts.
+5. A cluster that is still too large is cut into parts, with some of its sets in all parts so that the parts
    grow together. Then every set outside the cluster's largest group is compared with all parts.
 """
 
@@ -150,6 +152,42 @@ def _rare_shingles(docs: DataFrame, steps: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(rarest, "set_id long, size int, shingle long")
 
 
+def _rare_among(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """The same as `_rare_shingles` for some sets only, by exact counts among them."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch["set_id"].to_numpy(), 0
+            for texts in text_slices([batch["text"]]):
+                sets = shingle_sets(texts)
+                sizes = np.array([len(one) for one in sets])
+                columns = np.repeat(ids[at : at + len(sets)], sizes), np.repeat(sizes.astype(np.int32), sizes)
+                at += len(sets)
+                arrays = [pa.array(x) for x in (*columns, np.concatenate(sets).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(arrays, ["set_id", "size", "shingle"])
+
+    texts = _with_texts(members.select("doc_id", "set_id"), docs).select("set_id", "text")
+    shingles = texts.mapInArrow(spread, "set_id long, size int, shingle long")
+    counted = shingles.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    rank = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "shingle"))
+    return counted.withColumn("rank", rank).where("sets > 1 and rank <= size - ceil(0.75 * size) + 1")
+
+
+def _clusters(rare: DataFrame) -> DataFrame:
+    """set_id and cluster of the sets that share a rare shingle with another set of like size."""
+    # Along a shingle's sets in order of size, a step of more than a third parts sets that can't be linked.
+    smaller = F.lag(F.struct("set_id", "size")).over(Window.partitionBy("shingle").orderBy("size", "set_id"))
+    steps = rare.select(F.col("set_id").alias("a"), "size", smaller.alias("other")).where("4 * other.size >= 3 * size")
+    found = connected_components(steps.select("a", F.col("other.set_id").alias("b")).distinct())
+    return found.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """Members (set_id, doc_id, size, cluster) with their cluster's shingles, sets and the parts it has to be cut into."""
+    sizes = members.groupBy("cluster").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets"))
+    return members.join(sizes.withColumn("parts", _share("shingles", GROUP_SHINGLES)), "cluster")
+
+
 class CountTree:
     """A packed R-tree over count vectors. Points are in order of set size, so a box spans few sizes."""
 
@@ -208,6 +246,13 @@ def links(sets: list[np.ndarray], group: np.ndarray, probe: np.ndarray) -> Itera
         marked[own] = False
 
 
+def _with_texts(members: DataFrame, docs: DataFrame) -> DataFrame:
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
+    slots = F.broadcast(members.select(slot).distinct())  # no more than DOC_SLOTS rows
+    likely = docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi").drop("slot")
+    return members.join(likely, "doc_id")
+
+
 def _join(members: DataFrame, docs: DataFrame, *keys: str) -> DataFrame:
     """Links (a, b) within each group of ``keys`` of ``members`` (doc_id, set_id, cluster, linked, probe)."""
 
@@ -224,11 +269,7 @@ def _join(members: DataFrame, docs: DataFrame, *keys: str) -> DataFrame:
             found += ((ids[part[a]], ids[part[b]]) for a, b in links(sets, group[part], probe[part]))
         return pa.table([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(DOC_SLOTS)).alias("slot")
-    slots = F.broadcast(members.select(slot).distinct())  # no more than DOC_SLOTS rows
-    likely = docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi").drop("slot")
-    columns = dict.fromkeys(["doc_id", "set_id", "cluster", "linked", "probe", *keys])
-    texts = members.select(*columns).join(likely, "doc_id")
+    texts = _with_texts(members.select(*dict.fromkeys(["doc_id", "set_id", "cluster", "linked", "probe", *keys])), docs)
     return texts.groupBy(*keys).applyInArrow(compare, "a long, b long")
 
 
@@ -254,18 +295,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     facts = spark.read.parquet(f"{folder}/facts")
     known = facts.where("part is null").select("doc_id", "n_shingles", "set_id")
 
-    # Along a shingle's sets in order of size, a step of more than a third parts sets that can't be linked.
-    smaller = F.lag(F.struct("set_id", "size")).over(Window.partitionBy("shingle").orderBy("size", "set_id"))
-    rare = _rare_shingles(docs, _commonness(facts)).select(F.col("set_id").alias("a"), "size", smaller.alias("other"))
-    candidates = rare.where("4 * other.size >= 3 * size").select("a", F.col("other.set_id").alias("b")).distinct()
-    clusters = connected_components(candidates).select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-
+    clusters = _clusters(_rare_shingles(docs, _commonness(facts)))
     sets = known.where("set_id is not null and doc_id is not null").groupBy("set_id")
-    members = sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")).join(clusters, "set_id")
-    sizes = members.groupBy("cluster").agg(F.sum("size").alias("shingles"), F.count("*").alias("sets"))
-    members = members.join(sizes.withColumn("parts", _share("shingles", GROUP_SHINGLES)), "cluster")
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
+    sets = sets.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    _sized(sets.join(clusters, "set_id")).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    large = members.where("parts > 1").select("set_id", "doc_id", "size")
+    if large.limit(1).count():
+        again = _sized(large.join(_clusters(_rare_among(large, docs)), "set_id"))
+        members.where("parts = 1").unionByName(again).write.parquet(f"{folder}/members-again")
+        members = spark.read.parquet(f"{folder}/members-again")
+    members = members.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
 
     total = members.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     bins = F.pmod(F.xxhash64("cluster"), F.lit(total // BIN_SHINGLES + 1))
