@@ -45,10 +45,8 @@ TOKEN = re.compile(
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 NAME_PARTS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
-FEATURES = ("place", "words", "links", "words before", "links before", "words after", "links after")
-
-#: Labelled blocks: the seven features, then 1 for text of the article.
-#: place: 1 inside an article, -1 beside one, 0 not named; links: share of the words that are links.
+#: Labelled blocks: place (1 inside an article, -1 beside one, 0 not named), then words and the share of them that are
+#: links, for the block, the one before and the one after; at the end 1 for text of the article.
 LABELLED_BLOCKS = (
     (1, 120, 0.00, 8, 0.0, 95, 0.0, 1),
     (1, 1, 0.00, 60, 0.0, 40, 0.0, 1),

@@ -46,7 +46,10 @@ def _shifted(half: Column, random: Column) -> Column:
     def moved(char: Column, at: Column) -> Column:
         by = F.conv(F.substring(random, at % 61 + 1, F.lit(4)), 16, 10).cast("int")
         code = F.ascii(char)
-        within = lambda first, size: F.chr(first + (code - first + by) % size)
+
+        def within(first: int, size: int) -> Column:
+            return F.chr(first + (code - first + by) % size)
+
         return (
             F.when(char.between("0", "9"), within(48, 10))
             .when(char.between("a", "z"), within(97, 26))
@@ -157,7 +160,10 @@ def _secret(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; a number that fails its check and a date that doesn't exist stay."""
-    whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
+
+    def whole(pattern: str) -> Column:
+        return value.rlike(f"^(?:{pattern})$")
+
     return (
         F.when(whole(SECRET), _secret(value, key))
         .when(value.contains("@"), _email(value, key))

@@ -54,16 +54,16 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
 def totals_at(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """``limit``, ``truncated_total`` and ``docs_longer`` for any limits, also ones that no document has as its length."""
-    spark = histogram.sparkSession
-    asked = spark.createDataFrame([(int(limit),) for limit in limits], "limit long")
-    return (
-        asked.join(F.broadcast(histogram), F.lit(True), "left")
-        .groupBy("limit")
-        .agg(
-            F.coalesce(F.sum(F.least("n_tokens", "limit") * F.col("n_docs")), F.lit(0)).alias("truncated_total"),
-            F.count_if(F.col("n_tokens") > F.col("limit")).alias("lengths_longer"),
+    docs = F.col("n_docs")
+    answers = [
+        F.struct(
+            F.lit(limit).cast("long").alias("limit"),
+            F.coalesce(F.sum(F.least(F.col("n_tokens"), F.lit(limit)) * docs), F.lit(0)).alias("truncated_total"),
+            F.coalesce(F.sum(F.when(F.col("n_tokens") > limit, docs)), F.lit(0)).alias("docs_longer"),
         )
-    )
+        for limit in limits
+    ]
+    return histogram.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
 
 
 def length_quantile(histogram: DataFrame, share: float) -> DataFrame:

@@ -100,6 +100,14 @@ def search_block(
     return query, order[n - 1 - place], score
 
 
+def _one_of(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+
+
+def _every(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the k highest inner products of each query with all other vectors.
 
@@ -116,14 +124,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     )
     counted = usable.agg(F.count("*").alias("all"), F.count_if("query").alias("queries")).first()
     blocks, query_blocks = -(-counted["all"] // CANDIDATE_BLOCK) or 1, -(-counted["queries"] // QUERY_BLOCK) or 1
-    one_of = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     columns = ["vec_id", "embedding", "width"]
     candidates = usable.select(
-        *columns, F.lit(False).alias("query"), one_of(blocks).alias("block"), every(query_blocks).alias("query_block")
+        *columns, F.lit(False).alias("query"), _one_of(blocks).alias("block"), _every(query_blocks).alias("query_block")
     )
     queries = usable.where("query").select(
-        *columns, F.lit(True).alias("query"), every(blocks).alias("block"), one_of(query_blocks).alias("query_block")
+        *columns, F.lit(True).alias("query"), _every(blocks).alias("block"), _one_of(query_blocks).alias("query_block")
     )
 
     def search(group: pa.Table) -> pa.Table:

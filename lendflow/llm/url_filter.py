@@ -9,6 +9,7 @@ tokens a URL has; one is enough to block it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -36,8 +37,8 @@ class UrlRule:
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host, A-Z lower-cased, and the path from its slash on; both "" for null or where ``://`` is missing."""
     found = F.coalesce(url.contains("://"), F.lit(False))
-    after = F.substring_index(F.regexp_extract(url, r"(?s)^.*?://([^?#]*)", 1), "\x00", -1)
-    host = F.translate(F.regexp_extract(after, r"(?s)^([^/]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    after = F.regexp_extract(url, r"(?s)^.*?://([^?#]*)", 1)
+    host = F.translate(F.regexp_extract(after, r"(?s)^([^/]*)", 1), ascii_uppercase, ascii_lowercase)
     path = F.regexp_extract(after, r"(?s)^[^/]*(.*)$", 1)
     return F.when(found, host).otherwise(""), F.when(found, path).otherwise("")
 
