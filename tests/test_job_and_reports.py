@@ -1,7 +1,5 @@
 """The batch job (reruns, reports, metrics, rebuilds, exports) and the approximate and schedule reports."""
 
-import json
-import os
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
