@@ -32,7 +32,7 @@ from lendflow.settings import fresh_run_dir
 
 SHINGLE_WORDS = 5
 #: Counters for how common shingles are. They only order shingles, so collisions cost time but no links.
-COUNTERS_LOG, COUNTER_PARTS = 22, 64
+COUNTERS_LOG, COUNTER_PARTS = 24, 64
 #: Shingles of a part of a large cluster, about, and of a bin of small clusters; sets that all parts of a cluster have.
 GROUP_SHINGLES, BIN_SHINGLES, SHARED_SETS = 1_500_000, 500_000, 64
 #: Texts are looked for by these slots of their doc_id before they are joined, so that few others are moved.
@@ -81,7 +81,7 @@ def _facts(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and set_id of every text (null without words), and rows with parts of the shingle counters."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(1 << COUNTERS_LOG, np.uint32)
+        counters = np.zeros(1 << COUNTERS_LOG, np.uint16)
         names = ["doc_id", "n_shingles", "set_id", "part", "counts"]
         id_type = pa.int64()
         for batch in batches:
@@ -91,14 +91,13 @@ def _facts(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(texts)
                 sizes += map(len, sets)
                 ids += map(_set_id, sets)
-                if sum(map(len, sets)):
-                    places = (np.concatenate(sets) >> np.uint64(64 - COUNTERS_LOG)).astype(np.int64)
-                    counters += np.bincount(places, minlength=len(counters)).astype(np.uint32)
+                places = np.concatenate(sets) >> np.uint64(64 - COUNTERS_LOG)
+                np.add.at(counters, places.astype(np.int64), np.uint16(1))
             nothing = [pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())]
             found = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
             yield pa.RecordBatch.from_arrays([*found, *nothing], names)
         if counters.any():
-            parts = [part.astype("<u4").tobytes() for part in np.split(counters, COUNTER_PARTS)]
+            parts = [part.astype("<u2").tobytes() for part in np.split(counters, COUNTER_PARTS)]
             nothing = [pa.nulls(COUNTER_PARTS, kind) for kind in (id_type, pa.int64(), pa.int64())]
             yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], names)
 
@@ -111,7 +110,7 @@ def _commonness(facts: DataFrame) -> np.ndarray:
     """For each counter, how common its shingles are: a step for every doubling of a quarter."""
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_py(), "<u4").astype(np.uint64) for part in parts["counts"])
+        total = sum(np.frombuffer(part.as_py(), "<u2").astype(np.uint64) for part in parts["counts"])
         steps = np.minimum(4 * np.log2(total + 1.0), 255).astype(np.uint8)
         return pa.table([pa.array([parts["part"][0].as_py()], pa.int32()), pa.array([steps.tobytes()])], ["part", "steps"])
 
@@ -291,7 +290,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package()
     folder = fresh_run_dir(spark, "near-duplicates")
-    _facts(docs).write.parquet(f"{folder}/facts")
+    _facts(docs).write.option("compression", "zstd").parquet(f"{folder}/facts")
     facts = spark.read.parquet(f"{folder}/facts")
     known = facts.where("part is null").select("doc_id", "n_shingles", "set_id")
 
