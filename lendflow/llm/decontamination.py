@@ -9,7 +9,7 @@ Everything is DataFrame work; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 8
@@ -87,29 +87,51 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return kept.join(sizes, "item_id")
 
 
+def _occurrences(shift: Column, words: Column) -> Column:
+    """The groups of matches that may be one copy of an item, each match being ``shift`` words further on than in the item.
+
+    In an unbroken copy all shifts are equal. Words added or left out change them, but by less than half the item, which
+    two copies never do. A copy with longer passages in between is only seen in the document as a whole.
+    """
+    half = F.ceil(words / 2)
+    groups = [shift, F.floor(shift / half), F.floor(shift / half + 0.5), F.lit(0)]
+    return F.array(*[F.struct(F.lit(i).alias("kind"), group.cast("long").alias("at")) for i, group in enumerate(groups)])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it holds: doc_id, item_id, found_windows, n_windows, exact.
 
-    ``exact`` is false where only a copy with other values was found. Documents without a doc_id are left out, and
-    repeated rows count as one document.
+    Values must be replaced alike within one copy; several copies in a document may have different values. ``exact`` is
+    false where only a copy with other values was found. Documents without a doc_id are left out, and repeated rows count
+    as one document.
     """
     items = benchmark_windows(benchmark)
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    spread = docs.where("doc_id is not null").select("doc_id", F.explode(template_windows(F.col("text"))).alias("window"))
-    found = (
-        spread.select("doc_id", "window.template", F.col("window.values").alias("values"))
+    windows = F.posexplode(template_windows(F.col("text"))).alias("place", "window")
+    matches = (
+        docs.where("doc_id is not null")
+        .select("doc_id", windows)
+        .select("doc_id", "place", "window.template", F.col("window.values").alias("values"))
         .join(items, "template")
-        .groupBy("doc_id", "item_id", "at")
+        .withColumn("shift", F.col("place") - F.col("at"))
+        .repartition("doc_id", "item_id")
+    )
+    # Where a window fits several places, the one in line with most other windows counts.
+    in_line = F.count("*").over(Window.partitionBy("doc_id", "item_id", "shift"))
+    found = (
+        matches.withColumn("in_line", in_line)
+        .withColumn("occurrence", F.explode(_occurrences(F.col("shift"), F.col("n_windows") + WINDOW - 1)))
+        .groupBy("doc_id", "item_id", "occurrence", "at")
         .agg(
             F.max(F.col("values").eqNullSafe(F.col("item_values"))).alias("same"),
-            F.min("values").alias("values"),
+            F.max_by("values", F.struct("in_line", -F.col("shift"))).alias("values"),
             F.first("item_values").alias("item_values"),
             F.first("n_windows").alias("n_windows"),
         )
     )
     replaced = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_values", "values"))))
-    by_item = found.groupBy("doc_id", "item_id").agg(
+    by_occurrence = found.groupBy("doc_id", "item_id", "occurrence").agg(
         F.count("*").alias("found_windows"),
         F.count_if("same").alias("same_windows"),
         F.first("n_windows").alias("n_windows"),
@@ -119,8 +141,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size("replaced") == F.size(F.array_distinct("replaced.values"))
     )
     needed = F.least(F.col("n_windows"), F.lit(FOUND_WINDOWS))
-    return by_item.where((F.col("same_windows") >= needed) | ((F.col("found_windows") >= needed) & one_to_one)).select(
-        "doc_id", "item_id", "found_windows", "n_windows", (F.col("same_windows") >= needed).alias("exact")
+    copies = by_occurrence.where((F.col("same_windows") >= needed) | ((F.col("found_windows") >= needed) & one_to_one))
+    return copies.groupBy("doc_id", "item_id").agg(
+        F.max("found_windows").alias("found_windows"),
+        F.first("n_windows").alias("n_windows"),
+        F.max(F.col("same_windows") >= needed).alias("exact"),
     )
 
 

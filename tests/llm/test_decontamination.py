@@ -23,6 +23,12 @@ def test_values_must_be_replaced_alike(spark, docs):
     assert found(spark, docs, MIXED) == set()
 
 
+def test_each_copy_has_its_own_values(spark, docs):
+    third = OTHER.replace("Bruno", "Clara").replace("20", "7").replace("9 miles", "2 km")
+    longer = [text.replace("walks", "slowly walks") for text in (OTHER, third)]
+    assert found(spark, docs, f"{OTHER} {third}", " ".join(longer), f"{MIXED} {MIXED}") == {(0, 1, False), (1, 1, False)}
+
+
 def test_short_overlaps_and_short_texts_are_clean(spark, docs):
     assert found(spark, docs, "A ship sails past the old harbour while seven birds sing.", "too short", "1 2 3 4 5 6 7 8 9 10 11") == set()
 
