@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders. Windows of words from documents and benchmark items are joined by
 hash, a placeholder standing for "the first, second, ... value of this kind in the window". A copy with other values is
-a copy only if each value of the item is replaced by one value throughout, and no two by the same.
+a copy only if each value of the item is replaced by one value throughout, and no two by the same. Windows are also
+joined by their literal words in lower case, so that a verbatim copy is found whatever passes for a name in it.
 
 Everything is DataFrame work; no Python runs on the executors.
 """
@@ -15,17 +16,21 @@ from pyspark.sql import functions as F
 WINDOW = 8
 #: Windows of an item that must be found in a document: six windows cover 13 words. Shorter items need all of theirs.
 FOUND_WINDOWS = 6
+#: Windows with more values than this have no template.
+MOST_VALUES = WINDOW // 2
 #: Up to so many benchmark windows are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
-NAME = r"(?<=[\p{L}\p{N},;] )(\p{Lu}\p{Ll}+)"
+#: Any capitalised word, at the start of a sentence too: what stands before a word doesn't change its window.
+NAME = r"(\p{Lu}(?<![\p{L}\p{N}]\p{Lu})\p{Ll}+)"
 UNITS = (
     "mm cm m km in ft yd mi g kg mg lb lbs oz t ml cl l gal s sec min h hr hrs day days week weeks month months year "
     "years hour hours minute minutes second seconds meter meters metre metres kilometer kilometers mile miles foot feet "
     "inch inches gram grams kilogram kilograms pound pounds liter liters litre litres dollar dollars euro euros cent "
     "cents percent degrees kmh mph"
 ).split()
-UNIT = rf"(\p{{N}}) ?({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])"
+#: In capitals only right behind the number: "5KM", but not "5 In".
+UNIT = rf"(\p{{N}})(?: (?=\p{{Ll}}))?((?i:{'|'.join(UNITS)}))(?![\p{{L}}\p{{N}}])"
 #: Signs that mark names and units; like digits they sort before ":", and letters after it.
 NAME_SIGN, UNIT_SIGN = "\x01", "\x02"
 
@@ -42,51 +47,81 @@ def _is_value(word: Column) -> Column:
 
 
 def _kind(word: Column) -> Column:
-    return F.when(word.startswith(NAME_SIGN) | word.startswith(UNIT_SIGN), F.substring(word, 1, 1)).otherwise("0")
+    """A sign that no word holds, for each kind of value."""
+    return F.when(word.startswith(NAME_SIGN) | word.startswith(UNIT_SIGN), F.substring(word, 1, 1)).otherwise("#")
 
 
-def template_windows(text: Column) -> Column:
-    """All windows of a text as array of (template: hash, values: what stands behind the placeholders, null if none).
+def text_windows(text: Column) -> Column:
+    """All windows of a text as array of (hash, at: number of the first word, values).
 
-    Texts with fewer words than a window, and null, have none.
+    Each window is there by its literal words, with null as values. One with values is there by its template too, with
+    what stands behind the placeholders. Texts with fewer words than a window, and null, have none.
     """
-    return F.transform(F.array(words(text)), _windows_of)[0]
+    both = F.transform(
+        F.array(words(text)),
+        lambda word: F.struct(
+            word.alias("marked"), F.transform(word, lambda w: F.ltrim(w, F.lit(NAME_SIGN + UNIT_SIGN))).alias("literal")
+        ),
+    )
+    return F.transform(both, lambda word: F.concat(_literal(word["literal"], WINDOW), _templates(word["marked"])))[0]
+
 
+def _starts(word: Column, width: int) -> Column:
+    return F.when(F.size(word) >= width, F.sequence(F.lit(0), F.size(word) - width)).otherwise(F.array().cast("array<int>"))
 
-def _windows_of(word: Column) -> Column:
-    each = F.transform(F.sequence(F.lit(1), F.size(word) - WINDOW + 1), lambda start: F.slice(word, start, WINDOW))
-    plain = F.transform(
-        each, lambda w: F.struct(F.xxhash64(w).alias("template"), F.lit(None).cast("array<string>").alias("values"))
+
+def _literal(word: Column, width: int) -> Column:
+    return F.transform(
+        _starts(word, width),
+        lambda at: F.struct(
+            F.xxhash64(F.slice(word, at + 1, width)).alias("hash"),
+            at.alias("at"),
+            F.lit(None).cast("array<string>").alias("values"),
+        ),
     )
 
+
+def _templates(word: Column) -> Column:
     def template(window: Column) -> Column:
         return F.transform(
             window, lambda w: F.when(_is_value(w), F.concat(_kind(w), F.array_position(window, w))).otherwise(w)
         )
 
-    typed = F.transform(
-        each,
-        lambda w: F.struct(
-            F.xxhash64(template(w)).alias("template"),
-            F.when(F.exists(w, _is_value), F.filter(w, _is_value)).alias("values"),
+    each = F.transform(
+        _starts(word, WINDOW),
+        lambda at: F.struct(
+            at.alias("at"),
+            F.slice(word, at + 1, WINDOW).alias("words"),
+            F.filter(F.slice(word, at + 1, WINDOW), _is_value).alias("values"),
         ),
     )
-    return F.when(F.size(word) >= WINDOW, F.when(F.exists(word, _is_value), typed).otherwise(plain))
+    return F.transform(
+        F.filter(each, lambda w: F.size(w["values"]).between(1, MOST_VALUES)),
+        lambda w: F.struct(F.xxhash64(template(w["words"])).alias("hash"), w["at"].alias("at"), w["values"].alias("values")),
+    )
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """item_id, at, template, item_values, n_windows for ``benchmark`` (item_id, text).
+    """item_id, at, hash, item_values, n_windows for ``benchmark`` (item_id, text).
 
     Windows of which more than half are placeholders fit too much and take no part, nor do items shorter than a window.
     """
-    spread = benchmark.select("item_id", F.posexplode(template_windows(F.col("text"))).alias("at", "window"))
-    kept = spread.where("window.values is null or size(window.values) <= 4").select(
-        "item_id", "at", "window.template", F.col("window.values").alias("item_values")
+    marked = F.transform(F.array(words(F.col("text"))), _few_values)[0]
+    spread = benchmark.select("item_id", marked.alias("few"), F.explode(text_windows(F.col("text"))).alias("window"))
+    kept = spread.where(F.get("few", F.col("window.at"))).select(
+        "item_id", "window.at", "window.hash", F.col("window.values").alias("item_values")
     )
     sizes = kept.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
     return kept.join(sizes, "item_id")
 
 
+def _few_values(word: Column) -> Column:
+    """For each window, whether no more than half of it are values."""
+    return F.transform(
+        _starts(word, WINDOW), lambda at: F.size(F.filter(F.slice(word, at + 1, WINDOW), _is_value)) <= MOST_VALUES
+    )
+
+
 def _occurrences(shift: Column, words: Column) -> Column:
     """The groups of matches that may be one copy of an item, each match being ``shift`` words further on than in the item.
 
@@ -108,29 +143,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark_windows(benchmark)
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    windows = F.posexplode(template_windows(F.col("text"))).alias("place", "window")
+    windows = F.explode(text_windows(F.col("text"))).alias("window")
     matches = (
         docs.where("doc_id is not null")
         .select("doc_id", windows)
-        .select("doc_id", "place", "window.template", F.col("window.values").alias("values"))
-        .join(items, "template")
+        .select("doc_id", F.col("window.at").alias("place"), "window.hash", "window.values")
+        .join(items, "hash")
         .withColumn("shift", F.col("place") - F.col("at"))
         .repartition("doc_id", "item_id")
     )
     # Where a window fits several places, the one in line with most other windows counts.
     in_line = F.count("*").over(Window.partitionBy("doc_id", "item_id", "shift"))
+    has_values = F.col("values").isNotNull()
     found = (
         matches.withColumn("in_line", in_line)
         .withColumn("occurrence", F.explode(_occurrences(F.col("shift"), F.col("n_windows") + WINDOW - 1)))
         .groupBy("doc_id", "item_id", "occurrence", "at")
         .agg(
-            F.max(F.col("values").eqNullSafe(F.col("item_values"))).alias("same"),
-            F.max_by("values", F.struct("in_line", -F.col("shift"))).alias("values"),
-            F.first("item_values").alias("item_values"),
+            F.max(F.col("values").isNull()).alias("same"),
+            F.max_by(F.struct("values", "item_values"), F.struct("in_line", -F.col("shift"), has_values)).alias("by"),
             F.first("n_windows").alias("n_windows"),
         )
     )
-    replaced = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_values", "values"))))
+    replaced = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("by.item_values", "by.values"))))
     by_occurrence = found.groupBy("doc_id", "item_id", "occurrence").agg(
         F.count("*").alias("found_windows"),
         F.count_if("same").alias("same_windows"),

@@ -29,6 +29,17 @@ def test_each_copy_has_its_own_values(spark, docs):
     assert found(spark, docs, f"{OTHER} {third}", " ".join(longer), f"{MIXED} {MIXED}") == {(0, 1, False), (1, 1, False)}
 
 
+FIRST = "Anna buys 12 apples for 3 dollars. Anna eats 5 of them. How many of the apples does Anna have left now?"
+QUESTION = "Which river flows through Vienna and Budapest before the Black Sea?"
+
+
+def test_names_count_wherever_they_stand(spark, docs):
+    benchmark = spark.createDataFrame([(1, FIRST), (2, QUESTION)], "item_id int, text string")
+    texts = [FIRST.replace("Anna", "Bruno"), f"plain {QUESTION}", FIRST.upper(), f"Seen: {QUESTION.lower()}"]
+    rows = contaminated(docs(*texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in rows} == {(0, 1, False), (1, 2, True), (2, 1, True), (3, 2, True)}
+
+
 def test_short_overlaps_and_short_texts_are_clean(spark, docs):
     assert found(spark, docs, "A ship sails past the old harbour while seven birds sing.", "too short", "1 2 3 4 5 6 7 8 9 10 11") == set()
 
