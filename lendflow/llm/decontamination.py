@@ -10,6 +10,8 @@ Everything is DataFrame work; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ WINDOW = 8
 FOUND_WINDOWS = 6
 #: Windows with more values than this have no template.
 MOST_VALUES = WINDOW // 2
+#: Items of fewer words, such as "Thank you", are found in any text and say nothing about where it comes from.
+SHORTEST_ITEM = 3
 #: Up to so many benchmark windows are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
 
@@ -51,19 +55,25 @@ def _kind(word: Column) -> Column:
     return F.when(word.startswith(NAME_SIGN) | word.startswith(UNIT_SIGN), F.substring(word, 1, 1)).otherwise("#")
 
 
-def text_windows(text: Column) -> Column:
+def _unmarked(word: Column) -> Column:
+    return F.transform(word, lambda w: F.ltrim(w, F.lit(NAME_SIGN + UNIT_SIGN)))
+
+
+def text_windows(text: Column, short: Iterable[int] = ()) -> Column:
     """All windows of a text as array of (hash, at: number of the first word, values).
 
     Each window is there by its literal words, with null as values. One with values is there by its template too, with
-    what stands behind the placeholders. Texts with fewer words than a window, and null, have none.
+    what stands behind the placeholders. Texts with fewer words than a window, and null, have none. ``short`` names further
+    widths of windows, which are there by their literal words only.
     """
     both = F.transform(
         F.array(words(text)),
-        lambda word: F.struct(
-            word.alias("marked"), F.transform(word, lambda w: F.ltrim(w, F.lit(NAME_SIGN + UNIT_SIGN))).alias("literal")
-        ),
+        lambda word: F.struct(word.alias("marked"), _unmarked(word).alias("literal")),
     )
-    return F.transform(both, lambda word: F.concat(_literal(word["literal"], WINDOW), _templates(word["marked"])))[0]
+    widths = [WINDOW, *short]
+    return F.transform(
+        both, lambda word: F.concat(*[_literal(word["literal"], width) for width in widths], _templates(word["marked"]))
+    )[0]
 
 
 def _starts(word: Column, width: int) -> Column:
@@ -102,17 +112,34 @@ def _templates(word: Column) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """item_id, at, hash, item_values, n_windows for ``benchmark`` (item_id, text).
+    """item_id, n_words, at, hash, item_values, few, n_windows, n_templates for ``benchmark`` (item_id, text).
 
-    Windows of which more than half are placeholders fit too much and take no part, nor do items shorter than a window.
+    An item shorter than a window is one window of its own width. Windows of which more than half are placeholders would
+    fit too much as templates: they are there by their literal words only, ``few`` is false, and n_templates leaves them out.
     """
-    marked = F.transform(F.array(words(F.col("text"))), _few_values)[0]
-    spread = benchmark.select("item_id", marked.alias("few"), F.explode(text_windows(F.col("text"))).alias("window"))
-    kept = spread.where(F.get("few", F.col("window.at"))).select(
-        "item_id", "window.at", "window.hash", F.col("window.values").alias("item_values")
+    word = words(F.col("text"))
+    whole = F.struct(
+        F.xxhash64(_unmarked(word)).alias("hash"), F.lit(0).alias("at"), F.lit(None).cast("array<string>").alias("values")
+    )
+    windows = F.when(F.size(word) < WINDOW, F.array(whole)).otherwise(text_windows(F.col("text")))
+    spread = benchmark.where(F.size(word) >= SHORTEST_ITEM).select(
+        "item_id",
+        F.size(word).alias("n_words"),
+        F.transform(F.array(word), _few_values)[0].alias("few"),
+        F.explode(windows).alias("window"),
+    )
+    every = spread.select(
+        "item_id",
+        "n_words",
+        "window.at",
+        "window.hash",
+        F.col("window.values").alias("item_values"),
+        F.coalesce(F.get("few", F.col("window.at")), F.lit(False)).alias("few"),
+    )
+    sizes = every.groupBy("item_id").agg(
+        F.count_distinct("at").alias("n_windows"), F.count_distinct(F.when(F.col("few"), F.col("at"))).alias("n_templates")
     )
-    sizes = kept.groupBy("item_id").agg(F.count_distinct("at").alias("n_windows"))
-    return kept.join(sizes, "item_id")
+    return every.join(sizes, "item_id")
 
 
 def _few_values(word: Column) -> Column:
@@ -141,9 +168,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     as one document.
     """
     items = benchmark_windows(benchmark)
-    if items.count() <= BROADCAST_WINDOWS:
+    short = F.collect_set(F.when(F.col("n_words") < WINDOW, F.col("n_words"))).alias("short")
+    sizes = items.agg(F.count("*").alias("windows"), short).first()
+    if sizes["windows"] <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    windows = F.explode(text_windows(F.col("text"))).alias("window")
+    windows = F.explode(text_windows(F.col("text"), sorted(sizes["short"]))).alias("window")
     matches = (
         docs.where("doc_id is not null")
         .select("doc_id", windows)
@@ -157,30 +186,35 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     has_values = F.col("values").isNotNull()
     found = (
         matches.withColumn("in_line", in_line)
-        .withColumn("occurrence", F.explode(_occurrences(F.col("shift"), F.col("n_windows") + WINDOW - 1)))
+        .withColumn("occurrence", F.explode(_occurrences(F.col("shift"), F.col("n_words"))))
         .groupBy("doc_id", "item_id", "occurrence", "at")
         .agg(
             F.max(F.col("values").isNull()).alias("same"),
             F.max_by(F.struct("values", "item_values"), F.struct("in_line", -F.col("shift"), has_values)).alias("by"),
+            F.first("few").alias("few"),
             F.first("n_windows").alias("n_windows"),
+            F.first("n_templates").alias("n_templates"),
         )
     )
     replaced = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("by.item_values", "by.values"))))
     by_occurrence = found.groupBy("doc_id", "item_id", "occurrence").agg(
         F.count("*").alias("found_windows"),
         F.count_if("same").alias("same_windows"),
+        F.count_if("few").alias("found_templates"),
         F.first("n_windows").alias("n_windows"),
+        F.first("n_templates").alias("n_templates"),
         replaced.alias("replaced"),
     )
     one_to_one = (F.size("replaced") == F.size(F.array_distinct("replaced.item_values"))) & (
         F.size("replaced") == F.size(F.array_distinct("replaced.values"))
     )
-    needed = F.least(F.col("n_windows"), F.lit(FOUND_WINDOWS))
-    copies = by_occurrence.where((F.col("same_windows") >= needed) | ((F.col("found_windows") >= needed) & one_to_one))
+    verbatim = F.col("same_windows") >= F.least("n_windows", F.lit(FOUND_WINDOWS))
+    by_template = F.col("found_templates") >= F.least("n_templates", F.lit(FOUND_WINDOWS))
+    copies = by_occurrence.where(verbatim | ((F.col("n_templates") > 0) & by_template & one_to_one))
     return copies.groupBy("doc_id", "item_id").agg(
         F.max("found_windows").alias("found_windows"),
         F.first("n_windows").alias("n_windows"),
-        F.max(F.col("same_windows") >= needed).alias("exact"),
+        F.max(verbatim).alias("exact"),
     )
 
 

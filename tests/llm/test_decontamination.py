@@ -40,6 +40,14 @@ def test_names_count_wherever_they_stand(spark, docs):
     assert {(r.doc_id, r.item_id, r.exact) for r in rows} == {(0, 1, False), (1, 2, True), (2, 1, True), (3, 2, True)}
 
 
+def test_short_items_and_items_full_of_numbers(spark, docs):
+    items = [(1, "Sort these numbers: 5 3 9 1 7 2 8 4"), (2, "Who wrote Hamlet?"), (3, "What is 12 times 7?")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    texts = [f"Task 4. {text} Answer below." for _, text in items] + ["who wrote hamlet", "Sort these numbers: 5 3 9 1 7 2 8 6", "1 2 3 4"]
+    rows = contaminated(docs(*texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in rows} == {(0, 1, True), (1, 2, True), (2, 3, True), (3, 2, True)}
+
+
 def test_short_overlaps_and_short_texts_are_clean(spark, docs):
     assert found(spark, docs, "A ship sails past the old harbour while seven birds sing.", "too short", "1 2 3 4 5 6 7 8 9 10 11") == set()
 
