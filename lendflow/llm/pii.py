@@ -23,8 +23,12 @@ DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
 PHONE = r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|\+\d{9,15}(?!\w)"
-NAMED_SECRET = r"(?i:password|passwd|secret|api[_-]?key|access[_-]?key|token)[=:] ?[^\s]+"
-SECRET = rf"{NAMED_SECRET}|(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|(?<!\w)(?=[a-f]*\d)[0-9a-f]{{32,}}(?!\w)"
+#: What stands between the name of a secret and its value, as in "token": "...", TOKEN = '...' and token := ...
+ASSIGNED = r"[\"']?[ \t]*[=:]{1,2}>?[ \t]*"
+QUOTED = r"""(?:"[^"\r\n]+"|'[^'\r\n]+')[^\s,;:)}\]>]*"""
+NAMED_SECRET = rf"(?i:password|passwd|secret|api[_-]?key|access[_-]?key|token){ASSIGNED}(?:{QUOTED}|[^\s]+)"
+HEX_KEY = r"(?<!\w)(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,}(?!\w)"
+SECRET = rf"{NAMED_SECRET}|(?<!\w)AKIA[0-9A-Z]{{16}}(?!\w)|{HEX_KEY}"
 #: The reference to a group in CARD counts groups of the whole pattern, so CARD comes first.
 ANY = "|".join([CARD, EMAIL, SECRET, IP, DATE, SOCIAL, PHONE])
 #: Signs without which a text holds none of them; most texts are done after this quick look.
@@ -153,9 +157,12 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    name = F.regexp_extract(value, r"^((?i:[a-z_-]+)[=:] ?)", 1)
+    """Name and quotes stay and take no part, so a key has one pseudonym with and without them."""
+    name = F.regexp_extract(value, rf"^([A-Za-z_-]+{ASSIGNED}[\"']?)", 1)
     rest = F.substring(value, F.length(name) + 1, F.length(value))
-    return F.concat(name, permuted_text(rest, key))
+    end = F.regexp_extract(rest, r"([\"'][,.;:)}\]>]*)$", 1)
+    secret = F.substring(rest, F.lit(1), F.length(rest) - F.length(end))
+    return F.concat(name, permuted_text(secret, key), end)
 
 
 def pseudonym(value: Column, key: str) -> Column:
