@@ -133,24 +133,29 @@ def decide(tree: tuple | int, features: tuple[float, ...]) -> int:
 
 
 def _place(name: str, attributes: str) -> int:
-    """What an element says about its content by its own name, class, id and role."""
+    """What an element says about its content by its own name, class, id and role; those of the whole page say nothing."""
+    if name in ("html", "body"):
+        return UNKNOWN
     names = {name}
     for value in NAMING.findall(attributes):
         names.update(part.lower() for part in NAME_PARTS.findall(value))
     return BESIDE if names & BESIDE_NAMES else ARTICLE if name in ARTICLE_NAMES or "article" in names else UNKNOWN
 
 
-def text_blocks(html: str) -> Iterator[tuple[str, int, float]]:
-    """(text, place, share of linked words) of each text block that isn't empty, in page order."""
-    opened: list[tuple[str, int]] = []
+def text_blocks(html: str) -> Iterator[tuple[str, int, float, int]]:
+    """(text, place, share of linked words, around) of each text block that isn't empty, in page order.
+
+    ``around`` counts the elements around the block's article, or else around the block, that are named as beside one.
+    """
+    opened: list[tuple[str, int, int]] = []
     pieces: list[str] = []
     linked = at = 0
     in_link = False
 
-    def block() -> tuple[str, int, float] | None:
+    def block() -> tuple[str, int, float, int] | None:
         words = "".join(pieces).split()
-        place = opened[-1][1] if opened else UNKNOWN
-        return (" ".join(words), place, min(1.0, linked / len(words))) if words else None
+        _, place, around = opened[-1] if opened else ("", UNKNOWN, 0)
+        return (" ".join(words), place, min(1.0, linked / len(words)), around) if words else None
 
     def read(text: str) -> int:
         pieces.append(unescape(text))
@@ -171,11 +176,11 @@ def text_blocks(html: str) -> Iterator[tuple[str, int, float]]:
             if not token["end"]:
                 if name == "p" and opened and opened[-1][0] == "p":
                     opened.pop()  # a paragraph ends where the next one starts
-                outer = opened[-1][1] if opened else UNKNOWN
+                _, outer, around = opened[-1] if opened else ("", UNKNOWN, 0)
                 own = _place(name, token["rest"])
                 if name != "hr":
-                    opened.append((name, BESIDE if BESIDE in (outer, own) else max(outer, own)))
-            elif any(name == other for other, _ in opened):
+                    opened.append((name, own or outer, around + (own == BESIDE)))
+            elif any(name == other for other, *_ in opened):
                 while opened.pop()[0] != name:
                     pass
                 in_link = False
@@ -185,16 +190,25 @@ def text_blocks(html: str) -> Iterator[tuple[str, int, float]]:
 
 
 def main_text(html: str) -> str:
-    """The article's blocks, one per line. On a page that names its article, blocks outside it aren't part of it."""
+    """The article's blocks, one per line. On a page that names its article, blocks outside it aren't part of it.
+
+    Elements around the whole article may be named after what else they hold, such as a sidebar. So the article is the one
+    with the fewest such names around it; if there are any, the page's unnamed text is taken instead where it is longer.
+    """
     blocks = list(text_blocks(html))
-    named = any(place == ARTICLE for _, place, _ in blocks)
-    shape = [(0, 0.0), *((text.count(" ") + 1, links) for text, _, links in blocks), (0, 0.0)]
-    kept = []
-    for i, (text, place, _) in enumerate(blocks):
-        place = BESIDE if named and place == UNKNOWN else place
-        if decide(article_tree(), (place, *shape[i + 1], *shape[i], *shape[i + 2])):
-            kept.append(text)
-    return "\n".join(kept)
+    shape = [(0, 0.0), *((text.count(" ") + 1, links) for text, _, links, _ in blocks), (0, 0.0)]
+
+    def kept(article: int | None) -> str:
+        texts = []
+        for i, (text, place, _, around) in enumerate(blocks):
+            if place == ARTICLE and around != article or place == UNKNOWN and article is not None:
+                place = BESIDE
+            if decide(article_tree(), (place, *shape[i + 1], *shape[i], *shape[i + 2])):
+                texts.append(text)
+        return "\n".join(texts)
+
+    least = min((around for _, place, _, around in blocks if place == ARTICLE), default=None)
+    return max(kept(least), kept(None), key=len) if least else kept(least)
 
 
 def extract_text(html: Column | str) -> Column:

@@ -29,6 +29,14 @@ def test_broken_and_empty_pages():
     assert len(main_text("<article>" + "<p>x " * 20_000)) == 39_999
 
 
+def test_names_around_the_article():
+    inner = "<article><p>The text.</p><aside><article>Teaser</article></aside></article><div id=comments><article>Me too</article></div>"
+    for start in ('<body class="has-sidebar">', "<body><form>", '<div class="page with-sidebar">'):
+        assert main_text(f"{start}<nav>Menu</nav>{inner}") == "The text."
+    long = "word " * 60
+    assert main_text(f"<aside><article>Teaser</article></aside><p>{long}</p>") == long.strip()
+
+
 def test_tree_knows_its_table():
     assert all(decide(article_tree(), row[:-1]) == row[-1] for row in LABELLED_BLOCKS)
 
