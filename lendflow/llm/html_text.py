@@ -21,7 +21,9 @@ from lendflow.llm.common import worker_udf
 ARTICLE, UNKNOWN, BESIDE = 1, 0, -1
 
 #: Elements whose content is never text of the page.
-SKIPPED = "script style noscript template title textarea select button svg math iframe object canvas audio video".split()
+SKIPPED = "noscript template select button svg math iframe object canvas audio video".split()
+#: The same, and all up to their end tag is plain text; without one, that is the rest of the page.
+RAW = "script style title textarea".split()
 #: Elements that end the text block before them and start another.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -37,8 +39,13 @@ BESIDE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article main".split())
 
+#: Up to the next tag of the skipped element's name.
+INSIDE = r"(?:[^<]++|<(?!/?(?P=skip)\b))*+"
+#: A skipped element may hold others of its name. Without an end tag of its own, or closed in its start tag, it is empty.
+CONTENT = rf"(?:(?<=/>)|{INSIDE}(?:<(?P=skip)\b[^>]*(?:/>|>{INSIDE}</(?P=skip)\s*>){INSIDE})*+</(?P=skip)\s*>|)"
 TOKEN = re.compile(
-    r"<!--(?:.*?-->|.*)|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>(?:.*?</(?P=skip)\s*>|.*)"
+    r"<!--(?:.*?-->|.*)|<(?P<raw>" + "|".join(RAW) + r")\b[^>]*>(?:.*?</(?P=raw)\s*>|.*)"
+    r"|<(?P<skip>" + "|".join(SKIPPED) + r")\b[^>]*>" + CONTENT +
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -167,7 +174,7 @@ def text_blocks(html: str) -> Iterator[tuple[str, int, float, int]]:
         name = (token["name"] or "").lower()
         if name == "a":
             in_link = not token["end"]
-        elif name == "br" or token["skip"]:
+        elif name == "br" or token["skip"] or token["raw"]:
             pieces.append(" ")
         elif name in BLOCKS:
             if found := block():

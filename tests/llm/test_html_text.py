@@ -37,6 +37,12 @@ def test_names_around_the_article():
     assert main_text(f"<aside><article>Teaser</article></aside><p>{long}</p>") == long.strip()
 
 
+def test_skipped_elements_without_end():
+    for icon in ("<svg class=x />", "<button>", "<button/>", "<svg><svg/>a<svg>b</svg></svg>"):
+        assert main_text(f"<article><p>One.</p>{icon}<p>Two.</p><button>Send</button><svg>x</svg><p>Three.</p>") == "One.\nTwo.\nThree."
+    assert main_text("<article>" + "<button><svg>x " * 20_000).count("x") == 20_000
+
+
 def test_tree_knows_its_table():
     assert all(decide(article_tree(), row[:-1]) == row[-1] for row in LABELLED_BLOCKS)
 
