@@ -113,7 +113,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has vec_id and embedding, an array of whole numbers (sums of products below 2^53). Ties go to the smaller
     vec_id; with fewer than k others a query gets all. Null vectors and such with null components take no part, and
-    vectors are compared with those of their own length only.
+    vectors are compared with those of their own length only. Rows with the same vec_id are one vector in several versions:
+    it has one rank at most, by the best product of any versions.
     """
     ship_package()
     usable = vectors.where("vec_id is not null and size(embedding) > 0 and not exists(embedding, x -> x is null)").select(
@@ -139,12 +140,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         asked = group["query"].to_numpy()
         found = ([], [], [])
         if asked.any() and not asked.all():
-            query, place, score = search_block(matrix[asked], ids[asked], matrix[~asked], ids[~asked], k)
-            found = ids[asked][query], ids[~asked][place], score
+            others, versions = np.flatnonzero(~asked), np.unique(ids[~asked], return_counts=True)[1].max()
+            if versions > 1:
+                others = np.array(list({(ids[at], matrix[at].tobytes()): at for at in others}.values()))
+                versions = np.unique(ids[others], return_counts=True)[1].max()
+            # The k best vectors are among so many best versions.
+            most = max(k, min(k * int(versions), len(others)))
+            query, place, score = search_block(matrix[asked], ids[asked], matrix[others], ids[others], most)
+            found = ids[asked][query], ids[others][place], score
         return pa.table([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
 
     by_block = candidates.union(queries).groupBy("width", "block", "query_block")
     best = by_block.applyInArrow(search, "query_id long, vec_id long, score long")
+    best = best.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -36,3 +36,11 @@ def test_equals_all_products(spark, monkeypatch, kind):
     assert {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in got} == all_products(rows, 7)
     assert top_k.top_products(df.limit(0), F.lit(True), 7).count() == 0
     assert top_k.top_products(df, F.lit(False), 7).count() == 0
+
+
+def test_repeated_ids_take_one_rank(spark):
+    rows = [(i, [i, 1]) for i in range(12)]
+    versions = [(3, [3, 1])] * 3 + [(11, [50 + i, 1]) for i in range(5)]
+    df = spark.createDataFrame(rows + versions, "vec_id long, embedding array<int>")
+    got = top_k.top_products(df, F.col("vec_id") == 3, 4).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 11, 163), (2, 10, 31), (3, 9, 28), (4, 8, 25)]
