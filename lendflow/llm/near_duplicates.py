@@ -159,15 +159,21 @@ def _rare_among(members: DataFrame, docs: DataFrame) -> DataFrame:
             ids, at = batch["set_id"].to_numpy(), 0
             for texts in text_slices([batch["text"]]):
                 sets = shingle_sets(texts)
+                own = [i for i, one in enumerate(sets) if _set_id(one) == ids[at + i]]  # a doc_id may have other texts
+                some, sets, at = ids[at : at + len(sets)][own], [sets[i] for i in own], at + len(sets)
+                if not sets:
+                    continue
                 sizes = np.array([len(one) for one in sets])
-                columns = np.repeat(ids[at : at + len(sets)], sizes), np.repeat(sizes.astype(np.int32), sizes)
-                at += len(sets)
+                columns = np.repeat(some, sizes), np.repeat(sizes.astype(np.int32), sizes)
                 arrays = [pa.array(x) for x in (*columns, np.concatenate(sets).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(arrays, ["set_id", "size", "shingle"])
 
     texts = _with_texts(members.select("doc_id", "set_id"), docs).select("set_id", "text")
     shingles = texts.mapInArrow(spread, "set_id long, size int, shingle long")
-    counted = shingles.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    # A set comes as often as its row is in the table, but counts once.
+    before = F.lag("set_id").over(Window.partitionBy("shingle").orderBy("set_id"))
+    once = shingles.withColumn("before", before).where("before is null or before <> set_id").drop("before")
+    counted = once.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
     rank = F.row_number().over(Window.partitionBy("set_id").orderBy("sets", "shingle"))
     return counted.withColumn("rank", rank).where("sets > 1 and rank <= size - ceil(0.75 * size) + 1")
 
@@ -262,9 +268,16 @@ def _join(members: DataFrame, docs: DataFrame, *keys: str) -> DataFrame:
         by_cluster = np.argsort(cluster, kind="stable")
         for part in np.split(by_cluster, np.flatnonzero(np.diff(cluster[by_cluster])) + 1):
             part = part[np.argsort(~probe[part], kind="stable")]  # of a set that came twice, the probe stays
-            part = part[np.sort(np.unique(ids[part], return_index=True)[1])]
             texts = rows["text"].take(pa.array(part)).combine_chunks()
-            sets = [one for some in text_slices([texts]) for one in shingle_sets(some)]
+            own: dict[int, tuple[int, np.ndarray]] = {}
+            every = (one for some in text_slices([texts]) for one in shingle_sets(some))
+            for at, one in zip(part, every):
+                if ids[at] not in own and _set_id(one) == ids[at]:  # a doc_id may have other texts
+                    own[ids[at]] = at, one
+            if not own:
+                continue
+            part, sets = np.array([at for at, _ in own.values()]), [one for _, one in own.values()]
+            own.clear()
             found += ((ids[part[a]], ids[part[b]]) for a, b in links(sets, group[part], probe[part]))
         return pa.table([pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 

@@ -58,6 +58,16 @@ def test_groups_equal_all_pairs(docs, monkeypatch, group_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups_of_all_pairs(texts)
 
 
+def test_repeated_rows_in_large_clusters(docs, monkeypatch):
+    monkeypatch.setattr(nd, "GROUP_SHINGLES", 150)
+    monkeypatch.setattr(nd, "BIN_SHINGLES", 150)
+    texts = families(6, 8, seed=3)
+    once = docs(*texts)
+    rows = nd.near_duplicates(once.union(once).union(once).union(once).union(once)).collect()
+    assert len(rows) == 5 * len(texts)
+    assert {(r.doc_id, r.component_id) for r in rows} == {(i, group) for i, (_, group) in groups_of_all_pairs(texts).items()}
+
+
 def test_no_documents_and_repeated_rows(docs):
     assert nd.near_duplicates(docs("a").limit(0)).count() == 0
     twice = docs("one two three four five six").union(docs("one two three four five six"))
