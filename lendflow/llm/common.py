@@ -77,3 +77,35 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     drawn = one.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(drawn), "doc_id").select("text", "label")
+
+
+def join_unique(rows: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``rows`` with ``known``, which has each key once, however many rows a key has.
+
+    Keys that more than a thousandth of the rows have are fewer than a thousand, so they are joined by broadcast. ``rows``
+    are counted first and should be cheap to read again.
+    """
+    hot = rows.groupBy(*keys).count().where(F.col("count") * 1000 > rows.count()).drop("count")
+    common = F.broadcast(known.join(F.broadcast(hot), keys, "left_semi"))
+    return rows.join(common, keys).unionByName(rows.join(F.broadcast(hot), keys, "left_anti").join(known, keys))
+
+
+def gathered_table(values: DataFrame, log: int) -> np.ndarray:
+    """An array of ``2 ** log`` small numbers from rows of slot (each once) and value (0 to 255); other slots are 0.
+
+    The driver receives blocks of 65,536 slots, as many for any corpus.
+    """
+    block_log = min(log, 16)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        packed = np.zeros(1 << block_log, np.uint8)
+        slots = rows["slot"].to_numpy()
+        packed[slots & ((1 << block_log) - 1)] = rows["value"].to_numpy()
+        return pa.table({"block": [int(slots[0]) >> block_log], "packed": [packed.tobytes()]})
+
+    rows = values.select(F.col("slot").cast("long").alias("slot"), F.col("value").cast("int").alias("value"))
+    blocks = rows.groupBy(F.shiftright("slot", block_log).alias("block")).applyInArrow(pack, "block long, packed binary")
+    table = np.zeros((1 << log - block_log, 1 << block_log), np.uint8)
+    for row in blocks.toLocalIterator():
+        table[row.block] = np.frombuffer(row.packed, np.uint8)
+    return table.ravel()

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import bpe, decontamination, html_text, near_duplicates, pii, quality, token_counts, top_k, toxicity, url_filter
+from lendflow.llm import bpe, decontamination, html_text, near_duplicates, phrases, pii, quality, token_counts, top_k, toxicity, url_filter
 from lendflow.llm.common import table
 
 #: Hosts with their subdomains, and the start of the path, that are allowed or blocked by hand.
@@ -120,3 +120,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, named by its smallest doc_id."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed phrases of each language, to build phrase vocabularies and to spot boilerplate."""
+    return phrases.collocations(table(spark, folder, "documents"))
