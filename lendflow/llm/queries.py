@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendflow.llm import bpe, decontamination, html_text, near_duplicates, phrases, pii, quality, token_counts, top_k, toxicity, url_filter
+from lendflow.llm import bpe, decontamination, html_text, language_model, near_duplicates, phrases, pii, quality
+from lendflow.llm import token_counts, top_k, toxicity, url_filter
 from lendflow.llm.common import table
 
 #: Hosts with their subdomains, and the start of the path, that are allowed or blocked by hand.
@@ -125,3 +126,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed phrases of each language, to build phrase vocabularies and to spot boilerplate."""
     return phrases.collocations(table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a model of the others; a seventh of the documents is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = _part(7) == 2
+    model, words = language_model.fit(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model, words)
+    return scored.withColumn("held_out", held_out)
