@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import count
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ from lendflow.settings import fresh_run_dir
 
 SHINGLE_WORDS = 5
 #: Counters for how common shingles are. They only order shingles, so collisions cost time but no links.
-COUNTERS_LOG, COUNTER_PARTS = 24, 64
+COUNTERS_LOG, COUNTER_PARTS = 24, 1024
+MOST = np.iinfo(np.uint16).max
 #: Shingles of a part of a large cluster, about, and of a bin of small clusters; sets that all parts of a cluster have.
 GROUP_SHINGLES, BIN_SHINGLES, SHARED_SETS = 1_500_000, 500_000, 64
 #: Texts are looked for by these slots of their doc_id before they are joined, so that few others are moved.
@@ -91,15 +93,18 @@ def _facts(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(texts)
                 sizes += map(len, sets)
                 ids += map(_set_id, sets)
-                places = np.concatenate(sets) >> np.uint64(64 - COUNTERS_LOG)
-                np.add.at(counters, places.astype(np.int64), np.uint16(1))
+                places = (np.concatenate(sets) >> np.uint64(64 - COUNTERS_LOG)).astype(np.int64)
+                places, more = np.unique(places, return_counts=True)
+                counters[places] = np.minimum(counters[places] + more, MOST)
             nothing = [pa.nulls(len(batch), pa.int32()), pa.nulls(len(batch), pa.binary())]
             found = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())]
             yield pa.RecordBatch.from_arrays([*found, *nothing], names)
-        if counters.any():
-            parts = [part.astype("<u2").tobytes() for part in np.split(counters, COUNTER_PARTS)]
-            nothing = [pa.nulls(COUNTER_PARTS, kind) for kind in (id_type, pa.int64(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*nothing, pa.array(range(COUNTER_PARTS), pa.int32()), pa.array(parts)], names)
+        # Most counters are 0 or 1, so a part shrinks to about as many bytes as it has counted shingles, or fewer.
+        parts = {at: compress(part.astype("<u2").tobytes(), 1) for at, part in enumerate(np.split(counters, COUNTER_PARTS)) if part.any()}
+        if parts:
+            nothing = [pa.nulls(len(parts), kind) for kind in (id_type, pa.int64(), pa.int64())]
+            columns = pa.array(parts.keys(), pa.int32()), pa.array(parts.values(), pa.binary())
+            yield pa.RecordBatch.from_arrays([*nothing, *columns], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_shingles long, set_id long, part int, counts binary"
@@ -110,7 +115,7 @@ def _commonness(facts: DataFrame) -> np.ndarray:
     """For each counter, how common its shingles are: a step for every doubling of a quarter."""
 
     def add(parts: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(part.as_py(), "<u2").astype(np.uint64) for part in parts["counts"])
+        total = sum(np.frombuffer(decompress(part.as_py()), "<u2").astype(np.uint64) for part in parts["counts"])
         steps = np.minimum(4 * np.log2(total + 1.0), 255).astype(np.uint8)
         return pa.table([pa.array([parts["part"][0].as_py()], pa.int32()), pa.array([steps.tobytes()])], ["part", "steps"])
 
