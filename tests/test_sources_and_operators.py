@@ -46,7 +46,7 @@ def test_csv_and_json_lines_keep_file_positions_across_tiny_splits(spark):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        got = read_csv_records(spark, os.path.join(folder, "*.csv"), multi_line=False).collect()
+        got = read_csv_records(spark, os.path.join(folder, "*.csv")).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(got) == len(expected)
