@@ -75,6 +75,7 @@ def phrase_counts(texts: list[str], seed: int, frequent: list[np.ndarray]) -> tu
         words.append(BREAK)
     number = dict(zip(dict.fromkeys(words), count()))
     word_at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+    words.clear()  # the numbers say it all from here on
     names, word_at = _ranked(list(number), word_at)
     at = np.flatnonzero(word_at != names.index(BREAK))
     units, unit_at = names, word_at[at]
