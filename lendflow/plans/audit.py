@@ -103,17 +103,22 @@ def quarantine_bad_payments(raw_payments_lines: DataFrame, rejected_lines: DataF
     return accepted.unionByName(broken)
 
 
+def _version(fields: list[str]) -> Column:
+    """Tells versions of a record apart: a digest of their feed fields (raw text, NULLs equal).
+
+    So comparing versions shuffles 32 bytes for each rather than the whole raw text.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields])), 256)
+
+
 def conflicting_duplicates(raw_loans: DataFrame, raw_payments: DataFrame) -> DataFrame:
     """Keys whose repeated raw records disagree in their feed fields (raw text, NULLs equal)."""
 
     def conflicts(df: DataFrame, feed: str, key: str, fields: list[str]) -> DataFrame:
-        # Versions are compared by a SHA-256 digest of their JSON form (NULL fields drop out, names stay),
-        # so the distinct count shuffles 32 bytes per version instead of the whole raw text.
-        version = F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in fields])), 256)
         return (
             df.where(F.col(key).isNotNull())
             .groupBy(F.col(key).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct(version).alias("n_versions"))
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct(_version(fields)).alias("n_versions"))
             .where(F.col("n_versions") > 1)
             .select(F.lit(feed).alias("feed"), "key_value", "n_records", "n_versions")
         )
@@ -123,6 +128,31 @@ def conflicting_duplicates(raw_loans: DataFrame, raw_payments: DataFrame) -> Dat
     )
 
 
+def resend_latency(raw_loans: DataFrame, raw_payments: DataFrame, files: DataFrame) -> DataFrame:
+    """Per file, how many of its records were corrected by later versions, and after how many hours.
+
+    Both tables carry the ``file_id`` of their lines; lines of files that ``files`` doesn't know are left out.
+    """
+
+    def corrected(df: DataFrame, feed: str, key: str, fields: list[str]) -> DataFrame:
+        landed = df.where(F.col(key).isNotNull()).join(files.select("file_id", "delivered_at"), "file_id")
+        record = F.struct("raw_row_number", "delivered_at", "file_id")
+        versions = landed.groupBy(F.col(key).alias("key"), _version(fields).alias("version")).agg(F.min(record).alias("seen"))
+        first = F.min("seen").over(Window.partitionBy("key"))
+        return versions.withColumn("first", first).where("seen.raw_row_number > first.raw_row_number").select(
+            F.lit(feed).alias("feed"),
+            F.col("first.file_id").alias("file_id"),
+            ((F.unix_micros("seen.delivered_at") - F.unix_micros("first.delivered_at")) / 3_600_000_000).alias("hours"),
+        )
+
+    both = corrected(raw_loans, "loans", "loan_id", LOAN_FIELDS).unionByName(
+        corrected(raw_payments, "payments", "payment_id", PAYMENT_FIELDS)
+    )
+    return both.groupBy("feed", "file_id").agg(
+        F.count("*").alias("n_resends"), F.median("hours").alias("median_hours"), F.max("hours").alias("max_hours")
+    )
+
+
 def defects_by_file(loan_defects: DataFrame, payment_defects: DataFrame, files: DataFrame) -> DataFrame:
     """Quarantined rows per (file, reason), with the file's feed and delivery time."""
     counts = (

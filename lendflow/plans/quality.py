@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FRESHNESS = ["latest_loan_ingested_at", "latest_payment_ingested_at", "latest_origination_date",
@@ -81,6 +81,62 @@ def quality_figures(raw_loans: DataFrame, raw_payments: DataFrame, loans_clean:
     )
 
 
+#: The figures that change from file to file; the others are times of the run.
+HISTORY = ALL_FIGURES[2:]
+
+
+def quality_by_file(raw_loans: DataFrame, raw_payments: DataFrame, loans: DataFrame, payments: DataFrame, files: DataFrame) -> DataFrame:
+    """What each delivered file adds to the figures in `HISTORY`; lines of files that ``files`` doesn't know add nothing.
+
+    The first record of a key stays whatever comes later, so a file's share never changes. Only payments without a loan are
+    taken back, by the file that brings the loan.
+    """
+    place = files.select("file_id", F.struct("delivered_at", "file_id").alias("place"))
+
+    def per_file(df: DataFrame, **figures: Column) -> DataFrame:
+        return df.join(place, "file_id").groupBy("place").agg(*[figure.alias(name) for name, figure in figures.items()])
+
+    rows = F.count("*")
+    arrived = loans.where("loan_id is not null").join(place, "file_id").select("loan_id", F.col("place").alias("since"))
+    paid = payments.join(place, "file_id").groupBy("loan_id", "place").agg(rows.alias("n"))
+    waiting = paid.join(arrived, "loan_id", "left").where("since is null or since > place")
+    changes = F.array(F.struct("place", "n"), F.struct(F.col("since").alias("place"), (-F.col("n")).alias("n")))
+    orphans = waiting.select(F.inline(changes)).where("place is not null").groupBy("place")
+    parts = [
+        per_file(raw_loans, duplicate_loan_ids_removed=rows),
+        per_file(raw_payments, duplicate_payment_ids_removed=rows),
+        per_file(
+            loans,
+            duplicate_loan_ids_removed=-rows,
+            latest_origination_date=F.max("origination_date"),
+            loans_missing_customer_id=F.count_if(F.col("customer_id").isNull()),
+            loans_with_malformed_borrower_info=F.count_if(~F.col("borrower_info_valid")),
+        ),
+        per_file(
+            payments,
+            duplicate_payment_ids_removed=-rows,
+            latest_payment_timestamp_utc=F.max("payment_timestamp_utc"),
+            payments_missing_amount=F.count_if(F.col("amount").isNull()),
+            payments_missing_metadata=F.count_if(~F.col("metadata_present")),
+        ),
+        orphans.agg(F.sum("n").alias("payments_without_matching_loan")),
+    ]
+    union = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return union.groupBy("place").agg(*[_over_files(name).alias(name) for name in HISTORY]).select("place.file_id", *HISTORY)
+
+
+def _over_files(figure: str) -> Column:
+    return F.max(figure) if figure in FRESHNESS else F.coalesce(F.sum(figure), F.lit(0))
+
+
+def quality_history(by_file: DataFrame, files: DataFrame) -> DataFrame:
+    """The figures in `HISTORY` as they stood after each file, in order of delivery; one row per file is ordered."""
+    so_far = Window.orderBy("delivered_at", "file_id").rowsBetween(Window.unboundedPreceding, 0)
+    joined = files.select("file_id", "delivered_at").join(by_file, "file_id", "left")
+    figures = [F.max(f).over(so_far) if f in FRESHNESS else F.coalesce(F.sum(f).over(so_far), F.lit(0)) for f in HISTORY]
+    return joined.select("file_id", "delivered_at", *[figure.alias(name) for figure, name in zip(figures, HISTORY)])
+
+
 def quality_report_document(figures: DataFrame, generated_at: Column | None = None) -> DataFrame:
     """The figures grouped under freshness, completeness, uniqueness and referential_integrity."""
     stamp = generated_at if generated_at is not None else F.current_timestamp()

@@ -85,3 +85,9 @@ def raw_loan_profile(spark: SparkSession, folder: str) -> DataFrame:
 def unexpected_payment_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payment fields outside the pinned six, and pinned fields that lines lack."""
     return audit.unexpected_payment_fields(read_landing(spark, folder).payment_events)
+
+
+def resend_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """How long corrected re-sends follow the first record, per file of that record."""
+    m = model(spark, folder)
+    return audit.resend_latency(m.raw_loans_lines, m.raw_payments_lines, read_landing(spark, folder).feed_files)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from lendflow.plans import job
 from lendflow.queries.pipeline import model
 from lendflow.queries.tables import input_state, published, remember
-from lendflow.settings import fresh_run_dir
+from lendflow.settings import fresh_run_dir, run_clock
 from lendflow.sources.landing import LandingZone, read_landing
+from lendflow.sources.releases import open_release, publish
 from lendflow.sources.sinks import read_stored
 
 
@@ -72,3 +74,39 @@ def loans_after_refresh(spark: SparkSession, zone: LandingZone, out_dir: str | N
         "principal_amount", "interest_rate", "term_months", "origination_date", "origination_channel", "status",
         "borrower_info_raw", "borrower_info_valid", "borrower_credit_score", "payment_count", "total_paid_amount",
     )
+
+
+def refresh_release(spark: SparkSession, zone: LandingZone, root: str) -> job.RunResult:
+    """Run the whole job on a landing zone and, once every table is written, publish them all at once below ``root``."""
+    result = job.run_full_refresh(spark, zone, fresh_run_dir(spark, "release"))
+    publish(spark, root, result.out_dir)
+    return result
+
+
+def atomic_refresh(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """What readers find while the tables of files before ``cutoff`` are replaced by those of all files.
+
+    One row per moment and table: after the first release, after an attempt that stopped with half of its tables
+    written, after the second release, and what a reader still gets that opened the tables before it.
+    """
+    zone, root = read_landing(spark, folder), fresh_run_dir(spark, "releases")
+    early = zone.feed_files.where(F.col("delivered_at") < F.lit(cutoff))
+    ids = early.select("file_id").distinct()
+    before = LandingZone(early, zone.loan_records.join(ids, "file_id", "left_semi"), zone.payment_events.join(ids, "file_id", "left_semi"))
+
+    def seen(moment: str, tables: dict[str, DataFrame]) -> DataFrame:
+        # Counted now, as the moment passes; one row per table.
+        rows = [(moment, name, table.count()) for name, table in tables.items()]
+        return spark.createDataFrame(rows, "moment string, table_name string, row_count long")
+
+    refresh_release(spark, before, root)
+    reader = open_release(spark, root, job.PUBLISHED_TABLES)
+    moments = [seen("a_published", reader)]
+    stopped = fresh_run_dir(spark, "release")
+    job.ingest(zone, stopped, run_clock())
+    job.load(spark, stopped)
+    moments.append(seen("b_failed", open_release(spark, root, job.PUBLISHED_TABLES)))
+    refresh_release(spark, zone, root)
+    moments.append(seen("b_published", open_release(spark, root, job.PUBLISHED_TABLES)))
+    moments.append(seen("open_reader", reader))
+    return reduce(DataFrame.unionByName, moments)

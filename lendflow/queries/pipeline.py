@@ -81,14 +81,14 @@ def dim_loans(spark: SparkSession, folder: str) -> DataFrame:
     return model(spark, folder).dim_loans
 
 
-def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+def fact_payments(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """The payment fact with its loan_exists flag."""
-    return model(spark, folder).fact_payments
+    return model(spark, folder, clock).fact_payments
 
 
-def loan_payment_summary(spark: SparkSession, folder: str) -> DataFrame:
+def loan_payment_summary(spark: SparkSession, folder: str, clock: datetime | None = None) -> DataFrame:
     """Per clean loan: payment count, total paid, first and last payment time, payments without amount."""
-    return model(spark, folder).loan_payment_summary
+    return model(spark, folder, clock).loan_payment_summary
 
 
 def stg_loans(spark: SparkSession, folder: str) -> DataFrame:

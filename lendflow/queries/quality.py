@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from lendflow.operators import checks
 from lendflow.plans import quality
 from lendflow.queries.pipeline import model
+from lendflow.settings import fresh_run_dir
+from lendflow.sources.landing import read_landing
+from lendflow.sources.sinks import read_stored, replace_table
 
 
 def _figures(spark: SparkSession, folder: str, clock: datetime | None) -> DataFrame:
@@ -120,3 +123,11 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Loan dimension product types outside personal, auto, mortgage and student."""
     dim = model(spark, folder).dim_loans
     return checks.check_accepted_values(dim, "product_type", quality.ACCEPTED_PRODUCTS)
+
+
+def quality_report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality report as it stood after each delivered file; each file's share of the figures is stored."""
+    m, files, out_dir = model(spark, folder), read_landing(spark, folder).feed_files, fresh_run_dir(spark, "quality-history")
+    shares = quality.quality_by_file(m.raw_loans_lines, m.raw_payments_lines, m.loans_clean_lines, m.payments_clean_lines, files)
+    replace_table(shares, out_dir, "quality_by_file")
+    return quality.quality_history(read_stored(spark, out_dir, "quality_by_file"), files)

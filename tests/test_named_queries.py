@@ -54,6 +54,13 @@ EXPECTED = {
         (1, "loans", 4, 4, 0, "ok"), (2, "loans", 3, 2, 0, "mismatch"), (3, "payments", 7, 7, 0, "ok"),
         (4, "payments", None, 3, 1, "undeclared")},
     audit.conflicting_duplicates: {("loans", "L1", 3, 3), ("payments", "P1", 2, 2), ("payments", "P2", 2, 2)},
+    audit.resend_latency: {("loans", 1, 2, 372.0, 744.0), ("payments", 3, 2, 372.0, 744.0)},
+    lifecycle.mistyped_loan_ids: {("l1", "L1", 1, D("20.00"), 1)},
+    quality.quality_report_history: {
+        (1, F1, date(2024, 1, 7), None, 1, 1, 0, 0, 1, 0, 0),
+        (3, datetime(2024, 1, 20), date(2024, 1, 7), datetime(2024, 1, 31, 23, 30), 1, 1, 0, 3, 1, 1, 1),
+        (2, F2, date(2024, 3, 1), datetime(2024, 1, 31, 23, 30), 1, 1, 0, 3, 2, 1, 1),
+        (4, datetime(2024, 2, 20), date(2024, 3, 1), datetime(2024, 2, 1), 1, 1, 1, 5, 2, 2, 2)},
     audit.late_payments: {
         ("P1", 3, P1, datetime(2024, 1, 20), 230.0), ("P2", 3, P2, datetime(2024, 1, 20), 182.0),
         ("P6", 4, datetime(2024, 2, 1), datetime(2024, 2, 20), 456.0)},
@@ -162,6 +169,20 @@ def test_tables_follow_a_grown_feed_and_old_results_stay(spark):
     assert removed and pipeline.payments_clean(spark, folder).count() == 8
 
 
+def test_readers_see_whole_releases(spark, folder):
+    got = {(row.moment, row.table_name): row.row_count for row in jobs.atomic_refresh(spark, folder, datetime(2024, 2, 1)).collect()}
+    early, all_files = (4, 6, 3, 5, 3, 5, 3), (6, 9, 4, 7, 4, 7, 4)
+    for moment, counts in {"a_published": early, "b_failed": early, "open_reader": early, "b_published": all_files}.items():
+        assert tuple(got[moment, name] for name in job.PUBLISHED_TABLES) == counts
+
+
+@pytest.mark.parametrize("build", [
+    pipeline.ingest_payments_raw, pipeline.loans_clean, pipeline.payments_clean, pipeline.fact_payments,
+    pipeline.loan_payment_summary, quality.quality_report])
+def test_a_run_clock_builds_a_table_anew(spark, folder, build):
+    assert build(spark, folder, datetime(2025, 1, 1)).count() == build(spark, folder).count()
+
+
 def test_monthly_export_replaces_all_months(spark, folder):
     path = fresh_run_dir(spark, "export")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
