@@ -37,6 +37,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms in place of personal data."""
     text = docs.withColumn("text", pii.pseudonymized(F.col("text"), pseudonym_key()))
+    if "n_chars" not in docs.columns:
+        return text
     return text.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
