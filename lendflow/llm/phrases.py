@@ -23,7 +23,7 @@ from lendflow.settings import fresh_run_dir
 TILE_LOG = 9
 #: Slots that tell which phrases may be frequent. Two phrases in one slot cost time, not results.
 SLOTS_LOG = 24
-CHARS_PER_COUNT = 4_000_000
+CHARS_PER_COUNT = 1_500_000
 BREAK = b"."
 #: A-Z become lower case, and everything that ends a piece becomes BREAK, which no word can hold.
 LETTERS = bytes(ord(BREAK) if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
