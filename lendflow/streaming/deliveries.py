@@ -1,7 +1,7 @@
 """Deliveries as a stream, and sinks that hold every micro-batch once.
 
 A landing folder has a ``manifest`` (rows of file_id, feed, file_name and delivered_at, added as files arrive)
-and the lines of each feed in ``loans`` and ``payments``, one ``file_id=...`` folder per delivered file. A
+and the lines of each feed in ``loans``, ``payments`` and ``returns`` (lines of returned payments), one ``file_id=...`` folder per delivered file. A
 delivery may consist of any number of Parquet files. Only the manifest is read as a stream; the lines of the
 deliveries that a micro-batch announces are then read whole.
 """
@@ -19,6 +19,7 @@ MANIFEST = "file_id bigint, feed string, file_name string, delivered_at timestam
 LINES = {
     "loans": "line_no bigint, " + ", ".join(f"{c} string" for c in LOAN_FIELDS) + ", file_id bigint",
     "payments": "line_no bigint, line string, file_id bigint",
+    "returns": "line_no bigint, line string, file_id bigint",
 }
 
 
