@@ -127,6 +127,30 @@ def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None,
     return counts, StageMetric("transform", rows_in, counts["dim_loans"] + counts["fact_payments"], started, _now())
 
 
+def leave_out_file(spark: SparkSession, out_dir: str, target_dir: str, file_id: int) -> None:
+    """Write the tables in ``out_dir`` to ``target_dir`` as they would be had the file never been delivered.
+
+    Only keys that the file brought first are cleaned anew, from their next record if another file has one. All other clean
+    rows stay as they are, so no feed is read and hardly any line is parsed again.
+    """
+    other = ~F.col("file_id").eqNullSafe(F.lit(file_id))
+
+    def correct(feed: str, key: str, clean: Callable[[DataFrame], DataFrame]) -> int:
+        rows = replace_table(read_stored(spark, out_dir, f"raw_{feed}").where(other), target_dir, f"raw_{feed}")
+        stored = read_stored(spark, out_dir, f"core_{feed}_clean")
+        lost = stored.where(~other).select(F.col(key).alias("_lost"))
+        left = read_stored(spark, target_dir, f"raw_{feed}").join(lost, F.col(key).eqNullSafe(F.col("_lost")), "left_semi")
+        replace_table(stored.where(other).unionByName(clean(left)), target_dir, f"core_{feed}_clean")
+        return rows
+
+    _concurrently({
+        "raw_loans": lambda: correct("loans", "loan_id", core.loans_clean),
+        "raw_payments": lambda: correct("payments", "payment_id", core.payments_clean),
+        QUARANTINE_TABLE: lambda: replace_table(read_stored(spark, out_dir, QUARANTINE_TABLE).where(other), target_dir, QUARANTINE_TABLE),
+    })
+    transform(spark, target_dir)
+
+
 def stored_quality_figures(spark: SparkSession, out_dir: str) -> DataFrame:
     """The eleven quality figures over the stored raw, core and fact tables."""
     return quality.quality_figures(

@@ -13,7 +13,7 @@ from lendflow.queries.pipeline import model
 from lendflow.queries.tables import input_state, published, remember
 from lendflow.settings import fresh_run_dir, run_clock
 from lendflow.sources.landing import LandingZone, read_landing
-from lendflow.sources.releases import open_release, publish
+from lendflow.sources.releases import open_release, publish, record_withdrawal, without_withdrawn
 from lendflow.sources.sinks import read_stored
 
 
@@ -77,7 +77,11 @@ def loans_after_refresh(spark: SparkSession, zone: LandingZone, out_dir: str | N
 
 
 def refresh_release(spark: SparkSession, zone: LandingZone, root: str) -> job.RunResult:
-    """Run the whole job on a landing zone and, once every table is written, publish them all at once below ``root``."""
+    """Run the whole job on a landing zone and, once every table is written, publish them all at once below ``root``.
+
+    Files that were withdrawn below ``root`` are left out.
+    """
+    zone = without_withdrawn(spark, root, zone)
     result = job.run_full_refresh(spark, zone, fresh_run_dir(spark, "release"))
     publish(spark, root, result.out_dir)
     return result
@@ -110,3 +114,33 @@ def atomic_refresh(spark: SparkSession, folder: str, cutoff: datetime = datetime
     moments.append(seen("b_published", open_release(spark, root, job.PUBLISHED_TABLES)))
     moments.append(seen("open_reader", reader))
     return reduce(DataFrame.unionByName, moments)
+
+
+def withdraw(spark: SparkSession, root: str, out_dir: str, file_id: int) -> DataFrame:
+    """Take one file out of the tables in ``out_dir``, publish the corrected ones below ``root`` and list changed loans.
+
+    One row per loan whose payment summary changed in any column or is gone: payments and amount before and after, the
+    latter NULL for a loan that is gone. Later refreshes below ``root`` skip the file.
+    """
+    target = fresh_run_dir(spark, "release")
+    job.leave_out_file(spark, out_dir, target, file_id)
+    record_withdrawal(spark, root, file_id)
+    publish(spark, root, target)
+    old, new = (read_stored(spark, path, "loan_payment_summary") for path in (out_dir, target))
+    before, after = (df.select(F.struct(*df.columns).alias(name)) for df, name in ((old, "old"), (new, "new")))
+    both = before.join(after, F.col("old.loan_id").eqNullSafe(F.col("new.loan_id")), "left")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "old.loan_id",
+        F.col("old.payment_count").alias("old_payment_count"),
+        F.col("new.payment_count").alias("new_payment_count"),
+        F.col("old.total_paid_amount").alias("old_total_paid"),
+        F.col("new.total_paid_amount").alias("new_total_paid"),
+    )
+
+
+def withdraw_file(spark: SparkSession, folder: str, file_id: int | None = None) -> DataFrame:
+    """Loans whose payment summary changes when a file, by default the first payment file, is taken out of all tables."""
+    if file_id is None:
+        first = F.min(F.struct("delivered_at", "file_id")).alias("first")
+        file_id = read_landing(spark, folder).feed_files.where("feed = 'payments'").agg(first).first().first.file_id
+    return withdraw(spark, fresh_run_dir(spark, "releases"), published(spark, folder).out_dir, file_id)
