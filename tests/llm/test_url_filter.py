@@ -42,3 +42,18 @@ def test_mined_rules_are_short_and_sure(spark):
     rows = [(["x", "y"], True)] * 9 + [(["x", "z"], True)] * 9 + [(["y"], False)] * 9 + [([], True)]
     mined = mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean"), 0.1, 0.8).collect()
     assert sorted((r.tokens, r.confidence) for r in mined) == [(["x"], 1.0), (["z"], 1.0)]
+
+
+def test_a_third_path_of_a_host_stays_allowed(spark):
+    rules = [UrlRule("com", "", "allow"), UrlRule("net", "es/", "block"), UrlRule("net", "fr/", "block")]
+    urls = [f"http://site.net/{part}/news/{i}" for i in range(20) for part in ("es", "fr", "en")] + ["http://a.com/en/x"] * 9
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    verdicts = {r.url: r.verdict for r in judge_urls(pages, rules).join(pages, "page_id").collect()}
+    assert {url for url, verdict in verdicts.items() if verdict == "allow"} == {url for url in urls if "/en/" in url}
+
+
+def test_long_shared_paths_are_one_token(spark):
+    path = [f"path:part{i}" for i in range(40)]
+    rows = [(path, True)] * 9 + [(["path:part0x"], False)] * 9
+    mined = mine_rules(spark.createDataFrame(rows, "tokens array<string>, blocked boolean"), 0.1, 0.8).collect()
+    assert [(r.tokens, r.confidence) for r in mined] == [(sorted(path), 1.0)]
