@@ -24,6 +24,8 @@ MOST_VALUES = WINDOW // 2
 SHORTEST_ITEM = 3
 #: Up to so many benchmark windows are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
+#: Slots of the table of openings, at most. Beyond about as many openings it lets more windows through, but loses none.
+MOST_SLOTS = 1 << 18
 
 #: Any capitalised word, at the start of a sentence too: what stands before a word doesn't change its window.
 NAME = r"(\p{Lu}(?<![\p{L}\p{N}]\p{Lu})\p{Ll}+)"
@@ -59,30 +61,81 @@ def _unmarked(word: Column) -> Column:
     return F.transform(word, lambda w: F.ltrim(w, F.lit(NAME_SIGN + UNIT_SIGN)))
 
 
-def text_windows(text: Column, short: Iterable[int] = ()) -> Column:
+def _kinds(word: Column) -> Column:
+    return F.transform(word, lambda w: F.when(_is_value(w), _kind(w)).otherwise(w))
+
+
+def _opening(word: Column, at: Column) -> Column:
+    """A slot for the first words of a window; the shortest item has as many."""
+    return F.pmod(F.xxhash64(F.slice(word, at + 1, SHORTEST_ITEM)), F.lit(MOST_SLOTS)).cast("int")
+
+
+def benchmark_openings(benchmark: DataFrame) -> bytes:
+    """A table with 1 in the slot of each opening in ``benchmark``, by literal words and by kinds of values.
+
+    Its length is a power of two that leaves most slots empty, up to MOST_SLOTS.
+    """
+
+    def slots(word: Column) -> Column:
+        return F.transform(_starts(word, SHORTEST_ITEM), lambda at: _opening(word, at))
+
+    word = benchmark.select(words(F.col("text")).alias("word"))
+    both = word.select(F.explode(F.concat(slots(_unmarked(F.col("word"))), slots(_kinds(F.col("word"))))).alias("slot"))
+    taken = [row.slot for row in both.distinct().collect()]
+    table = bytearray(min(MOST_SLOTS, 1 << (16 * len(taken)).bit_length()))
+    for slot in taken:
+        table[slot % len(table)] = 1
+    return bytes(table)
+
+
+def _opened(word: Column, openings: bytes) -> Column:
+    """Where windows start that open like one of the benchmark's."""
+
+    def known(at: Column) -> Column:
+        return F.substring(F.lit(openings), _opening(word, at) % len(openings) + 1, F.lit(1)) == F.lit(b"\1")
+
+    return F.filter(_starts(word, SHORTEST_ITEM), known)
+
+
+def text_windows(text: Column, short: Iterable[int] = (), openings: bytes | None = None) -> Column:
     """All windows of a text as array of (hash, at: number of the first word, values).
 
     Each window is there by its literal words, with null as values. One with values is there by its template too, with
     what stands behind the placeholders. Texts with fewer words than a window, and null, have none. ``short`` names further
-    widths of windows, which are there by their literal words only.
+    widths of windows, which are there by their literal words only. With ``openings``, only windows that open like one of
+    the benchmark's are there: most texts have few, so most windows are never built.
     """
-    both = F.transform(
+    forms = F.transform(
         F.array(words(text)),
-        lambda word: F.struct(word.alias("marked"), _unmarked(word).alias("literal")),
+        lambda word: F.struct(word.alias("marked"), _unmarked(word).alias("literal"), _kinds(word).alias("kinds")),
     )
-    widths = [WINDOW, *short]
-    return F.transform(
-        both, lambda word: F.concat(*[_literal(word["literal"], width) for width in widths], _templates(word["marked"]))
-    )[0]
+
+    def starts(word: Column) -> Column:
+        if openings is None:
+            literal = template = _starts(word["marked"], min([WINDOW, *short]))
+        else:
+            literal, template = _opened(word["literal"], openings), _opened(word["kinds"], openings)
+        return F.struct(word.alias("word"), literal.alias("literal"), template.alias("template"))
+
+    def windows(one: Column) -> Column:
+        literal = [_literal(one["word"]["literal"], one["literal"], width) for width in (WINDOW, *short)]
+        return F.concat(*literal, _templates(one["word"]["marked"], one["template"]))
+
+    return F.transform(F.transform(forms, starts), windows)[0]
 
 
 def _starts(word: Column, width: int) -> Column:
     return F.when(F.size(word) >= width, F.sequence(F.lit(0), F.size(word) - width)).otherwise(F.array().cast("array<int>"))
 
 
-def _literal(word: Column, width: int) -> Column:
+def _whole(word: Column, starts: Column, width: int) -> Column:
+    """The starts that have a window's words behind them."""
+    return F.filter(starts, lambda at: at <= F.size(word) - width)
+
+
+def _literal(word: Column, starts: Column, width: int) -> Column:
     return F.transform(
-        _starts(word, width),
+        _whole(word, starts, width),
         lambda at: F.struct(
             F.xxhash64(F.slice(word, at + 1, width)).alias("hash"),
             at.alias("at"),
@@ -91,14 +144,14 @@ def _literal(word: Column, width: int) -> Column:
     )
 
 
-def _templates(word: Column) -> Column:
+def _templates(word: Column, starts: Column) -> Column:
     def template(window: Column) -> Column:
         return F.transform(
             window, lambda w: F.when(_is_value(w), F.concat(_kind(w), F.array_position(window, w))).otherwise(w)
         )
 
     each = F.transform(
-        _starts(word, WINDOW),
+        _whole(word, starts, WINDOW),
         lambda at: F.struct(
             at.alias("at"),
             F.slice(word, at + 1, WINDOW).alias("words"),
@@ -172,7 +225,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = items.agg(F.count("*").alias("windows"), short).first()
     if sizes["windows"] <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    windows = F.explode(text_windows(F.col("text"), sorted(sizes["short"]))).alias("window")
+    openings = benchmark_openings(benchmark)
+    windows = F.explode(text_windows(F.col("text"), sorted(sizes["short"]), openings)).alias("window")
     matches = (
         docs.where("doc_id is not null")
         .select("doc_id", windows)
