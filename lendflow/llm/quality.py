@@ -23,6 +23,7 @@ from lendflow.llm.common import labelled_sample, text_slices, worker_udf
 
 TERMS = 2048
 DIMENSIONS = 48
+ITERATIONS = 60
 NEIGHBOURS = 25
 LABELLED_ROWS = 4000
 LONGEST_SHAPE = 24
@@ -64,6 +65,22 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def leading_directions(matrix: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` leading right singular vectors of a matrix with weighted columns, as columns.
+
+    By subspace iteration with twice as many vectors, which takes a fraction of a full decomposition's memory.
+    """
+    products = np.zeros((len(weights), len(weights)))
+    for at in range(0, len(matrix), 512):
+        rows = matrix[at : at + 512] * weights
+        products += rows.T @ rows
+    found = np.linalg.qr(np.random.default_rng(0).standard_normal((len(weights), min(2 * k, len(weights)))))[0]
+    for _ in range(ITERATIONS):
+        found = np.linalg.qr(products @ found)[0]
+    _, turned = np.linalg.eigh(found.T @ products @ found)
+    return found @ turned[:, ::-1][:, :k]
+
+
 def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> QualityModel:
     """Fit on at most ``rows`` documents that ``labels`` (doc_id, label 0 or 1) covers, drawn evenly by hash of doc_id.
 
@@ -80,9 +97,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Qualit
         return QualityModel(np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.array([0.5], np.float32))
     matrix = sample["shares"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
     rarity = np.log((1 + len(matrix)) / (1 + (matrix > 0).sum(axis=0))) + 1
-    weighted = matrix * rarity
-    values, directions = np.linalg.eigh(weighted.T @ weighted)
-    leading = directions[:, np.argsort(values)[::-1][:DIMENSIONS]]
+    leading = leading_directions(matrix, rarity, DIMENSIONS)
     projection = (rarity[:, None] * leading).astype(np.float32)
     return QualityModel(projection, _unit(matrix @ projection), sample["label"].to_numpy().astype(np.float32))
 

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from lendflow.llm import quality, toxicity
@@ -54,6 +55,14 @@ def test_badly_written_texts_are_found(spark, docs):
     assert scores[len(truth)] == scores[len(truth) + 1] == pytest.approx(1 / 3, abs=0.05)
 
 
+def test_leading_directions_are_singular_vectors():
+    pick = np.random.default_rng(1)
+    matrix, weights = pick.random((700, 60)) * 0.8 ** np.arange(60), pick.random(60) + 1
+    found = quality.leading_directions(matrix, weights, 8)
+    exact = np.linalg.svd(matrix * weights, full_matrices=False)[2][:8].T
+    assert np.allclose(np.abs(found.T @ exact), np.eye(8), atol=1e-6)
+
+
 @pytest.mark.parametrize("module, score", [(toxicity, "toxicity_score"), (quality, "quality_score")])
 def test_without_labels_or_documents(spark, docs, module, score):
     df = docs("some text", "some text", None)
