@@ -12,7 +12,6 @@ guesses at whole words join the spelled one: from the language that a text has s
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, repeat
@@ -36,8 +35,8 @@ GATES = len(ORDERS) + 10
 #: Counts are kept in steps of an eighth of a doubling.
 COUNTS = np.round(2 ** (np.arange(256) / 8) - 1).astype(np.float32)
 PRIOR_COUNT = 0.3
-#: The weights are learned from the most frequent words and from as many drawn among the others.
-WEIGHT_WORDS = 60_000
+#: Every gate starts with these weights, by predictor; all words of the corpus then correct them in so many steps.
+FIRST_WEIGHTS, WEIGHT_STEPS = (0.3, 0.4, 0.6), 2
 #: Languages (values of the column lang) whose word frequencies are kept apart, the largest ones.
 LANGUAGES = 16
 #: Frequent words whose counts are sent to every task.
@@ -123,25 +122,60 @@ def odds_tables(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.clip(odds, -127, 127).astype(np.int8), np.where(seen > 0, _often(seen), 0).astype(np.int8)
 
 
-def learn_weights(words: list[bytes], times: np.ndarray, code: np.ndarray, code_length: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Weights by gate and predictor, learned online from words that are weighted by ``times``.
+def _letter_counts(words: DataFrame) -> list[int]:
+    """How often each byte value occurs in the corpus, with a space after each word."""
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(256)
+        for batch in batches:
+            found = batch["word"].to_pylist()
+            size = np.fromiter(map(len, found), np.int64, len(found)) + 1
+            text = np.frombuffer(b"".join(word + b" " for word in found), np.uint8)
+            sums += np.bincount(text, np.repeat(batch["n"].to_numpy(), size), 256)
+        yield pa.RecordBatch.from_arrays([pa.array(range(256)), pa.array(sums.astype(np.int64))], ["byte", "n"])
+
+    counted = words.mapInArrow(add, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()
+    letters = dict(counted)
+    return [letters.get(byte, 0) for byte in range(256)]
+
+
+def correct_weights(words: DataFrame, weights: np.ndarray, code: np.ndarray, code_length: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """One Newton step from ``weights`` towards those that fit all words of the corpus best, each as often as it occurs.
+
+    Tasks add up slopes and curvatures by gate, so neither their number nor the order of words matters.
     A word doesn't see itself: one occurrence is taken from the counts that predict it.
     """
-    weights = np.full((GATES, len(ORDERS)), 0.3)
-    trust = np.full((GATES, len(ORDERS)), 1.0)
-    order = np.random.default_rng(0).permutation(len(words))
-    for start in range(0, 2 * len(words), 500):
-        some = np.take(order, np.arange(start, min(start + 500, 2 * len(words))), mode="wrap")
-        bits = spell([words[i] for i in some], code, code_length)
-        odds, gate = predictions(bits, table)
-        wrong = 1 / (1 + np.exp(np.clip((weights[gate].T * odds).sum(axis=0), -15, 15)))
-        share = np.repeat(times[some] / times.mean(), bits.length)
-        for k, one in enumerate(odds):
-            slope = np.bincount(gate, share * wrong * one, len(weights))
-            trust[:, k] += slope**2
-            weights[:, k] += 0.4 * slope / np.sqrt(trust[:, k])
-    return weights
+    sent = words.sparkSession.sparkContext.broadcast((weights, code, code_length, table))
+    n = len(ORDERS)
+    pairs = [(a, b) for a in range(n) for b in range(a, n)]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, code, code_length, table = sent.value
+        sums = np.zeros((n + len(pairs), GATES))
+        for batch in batches:
+            bits = spell(batch["word"].to_pylist(), code, code_length)
+            odds, gate = predictions(bits, table)
+            wrong = 1 / (1 + np.exp(np.clip((weights[gate].T * odds).sum(axis=0), -15, 15)))
+            slope = np.repeat(batch["n"].to_numpy(), bits.length) * wrong
+            bend = slope * (1 - wrong)
+            for row, one in enumerate(odds):
+                sums[row] += np.bincount(gate, slope * one, GATES)
+            for row, (a, b) in enumerate(pairs, n):
+                sums[row] += np.bincount(gate, bend * odds[a] * odds[b], GATES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
+
+    found = words.mapInArrow(add, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect()
+    sums = np.zeros((n + len(pairs)) * GATES)
+    for row in found:
+        sums[row.cell] = row.value
+    sums = sums.reshape(-1, GATES).T
+    bend = np.zeros((GATES, n, n))
+    for column, (a, b) in enumerate(pairs, n):
+        bend[:, a, b] = bend[:, b, a] = sums[:, column]
+    # Predictors that always agree share a correction, and gates without words stay as they are.
+    bend += (1 + 0.01 * np.trace(bend, axis1=1, axis2=2))[:, None, None] * np.eye(n)
+    step = np.linalg.solve(bend, sums[:, :n, None])[:, :, 0]
+    return np.round(weights + np.clip(step, -0.5, 0.5), 6)
 
 
 def _used_before(tokens: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:
@@ -293,18 +327,12 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     sizes = np.array([row["size"] for row in largest] or [1.0], np.float64)
     usual = 0.95 * usual / sizes + 0.05 * times[:, None] / max(n_tokens, 1)
 
-    letters = Counter(range(256))
-    for word, n in zip(row_of, times.tolist()):
-        for byte in word + b" ":
-            letters[byte] += int(n)
-    code, code_length = huffman([letters[byte] + 1 for byte in range(256)])
+    code, code_length = huffman([n + 1 for n in _letter_counts(words)])
     table = _context_table(words, code, code_length)
 
-    others = words.join(frequent, "word", "left_anti").orderBy(F.xxhash64("word"), "word").limit(WEIGHT_WORDS).collect()
-    drawn = [bytes(row.word) for row in others]
-    stands_for = (n_words - len(top)) / max(len(drawn), 1)
-    weight = np.concatenate([times[:WEIGHT_WORDS], [row.n * stands_for for row in others]])
-    weights = learn_weights(list(row_of)[:WEIGHT_WORDS] + drawn, weight, code, code_length, table)
+    weights = np.tile(FIRST_WEIGHTS, (GATES, 1))
+    for _ in range(WEIGHT_STEPS):
+        weights = correct_weights(words, weights, code, code_length, table)
     return Model(code, code_length, *odds_tables(table), weights, row_of, times, usual, sizes / sizes.sum(), n_tokens, n_words), words
 
 

@@ -56,6 +56,15 @@ def test_model_beats_word_frequencies_on_held_out_texts(docs):
     assert plain.score > backwards.score
 
 
+def test_rare_words_shape_the_model_too(docs, monkeypatch):
+    monkeypatch.setattr(lm, "TOP_WORDS", 3)
+    common = "a a a a b b b b " * 5
+    zeds, mixed = ([common, " ".join(make(i) for i in range(2000))] for make in (lambda i: f"zzz{i}", lambda i: f"{i * 7919 % 10007}q"))
+    one, other = (lm.fit(docs(*texts))[0] for texts in (zeds, mixed))
+    assert one.code_length[ord("z")] < 4 < other.code_length[ord("z")]
+    assert np.abs(one.weights - other.weights).max() > 0.05
+
+
 def test_no_corpus_and_no_texts(docs):
     model, words = lm.fit(docs("a").limit(0))
     (row,) = lm.score_texts(docs("a b"), model, words).collect()
