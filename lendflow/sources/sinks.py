@@ -24,7 +24,7 @@ def replace_table(df: DataFrame, root: str, name: str, partition_by: Sequence[st
     The count comes from an ``Observation`` on the write, not a second job.
     """
     obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_path(root, name))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.operators.dedup import dedup_first_seen
-from lendflow.operators.ordering import distinct_lines, number_in_source_order
+from lendflow.operators.ordering import distinct_lines, number_in_source_order, with_positions
 from lendflow.plans.core import LOANS_CLEAN_COLUMNS, PAYMENTS_CLEAN_COLUMNS, type_loan_columns, type_payment_columns
 from lendflow.plans.raw import parse_payment_lines
 from lendflow.settings import run_clock
@@ -112,7 +112,7 @@ def _load(loads: Loads, landing: str, feed: str, files: DataFrame, batch_id: int
     lines = distinct_lines(read_lines(spark, landing, feed, [row.file_id for row in files.collect()]))
     stage = loads.path(f"{feed}_stage/{batch_id}")
     parsed = parse_payment_lines(lines) if feed == "payments" else lines.withColumn("is_object", F.lit(True))
-    parsed.write.mode("overwrite").parquet(stage)
+    with_positions(parsed, F.col("is_object")).write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
     if feed == "payments":
         write_batch(staged.where("not is_object").select("file_id", "line_no", "line"), loads.path("quarantine"), batch_id)
