@@ -27,6 +27,21 @@ def dedup_first_seen(df: DataFrame, keys: Sequence[str], order: Sequence[str | C
     return rank_first_seen(df, keys, order).where(F.col("_seen_rank") == 1).drop("_seen_rank")
 
 
+def repeated_keys(df: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The values of ``key`` that several rows share (``_key``, NULL included), each with its lowest ``order_col`` (``_first``)."""
+    firsts = df.groupBy(F.col(key).alias("_key")).agg(F.min(order_col).alias("_first"), F.count("*").alias("_n"))
+    return firsts.where("_n > 1").drop("_n")
+
+
+def drop_repeats(df: DataFrame, repeated: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The same rows as `dedup_first_seen`, given the `repeated_keys` of ``df``; ``order_col`` must be unique and never NULL.
+
+    Most keys occur once. Where the repeated ones are few enough to be broadcast, whole rows stay where they are.
+    """
+    joined = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.where(F.col("_first").isNull() | (F.col(order_col) == F.col("_first"))).drop("_key", "_first")
+
+
 def flag_first_seen(df: DataFrame, key: str, order_col: str, flag: str = "is_first_seen") -> DataFrame:
     """Add ``flag``: whether the row is the first-seen row of its ``key`` (lowest ``order_col``).
 

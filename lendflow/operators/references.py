@@ -24,3 +24,15 @@ def flag_references(child: DataFrame, parent: DataFrame, on: str, flag: str,
     )
     joined = child.join(keys, child[on] == keys["_parent_key"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_exists"), F.lit(False))).drop("_parent_key", "_exists")
+
+
+def unmatched_keys(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+    """The distinct non-NULL values of ``on`` that ``child`` has and ``parent`` lacks, as ``_unmatched``."""
+    keys = child.select(F.col(on).alias("_unmatched")).where("_unmatched is not null").distinct()
+    return keys.join(parent.select(F.col(on).alias("_parent_key")), F.col("_unmatched") == F.col("_parent_key"), "left_anti")
+
+
+def flag_unmatched(child: DataFrame, unmatched: DataFrame, on: str, flag: str) -> DataFrame:
+    """The same rows as `flag_references`, given the `unmatched_keys`: few, so that ``child`` rarely has to be shuffled."""
+    joined = child.join(unmatched, F.col(on) == F.col("_unmatched"), "left")
+    return joined.withColumn(flag, F.col(on).isNotNull() & F.col("_unmatched").isNull()).drop("_unmatched")

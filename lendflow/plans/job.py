@@ -12,10 +12,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.operators.dedup import repeated_keys
+from lendflow.operators.references import unmatched_keys
 from lendflow.plans import core, marts, quality, raw
 from lendflow.settings import run_clock
 from lendflow.sources.landing import LandingZone
@@ -28,6 +31,18 @@ PUBLISHED_TABLES = RAW_TABLES + CORE_TABLES + MART_TABLES
 QUARANTINE_TABLE = "quarantine_payment_lines"
 PARSED_TABLE = "stage_payment_lines"
 
+#: The stored tables that each table is built from; raw tables come from the feeds.
+SOURCES = {
+    "core_loans_clean": ["raw_loans"],
+    "core_payments_clean": ["raw_payments"],
+    "dim_loans": ["core_loans_clean"],
+    "fact_payments": CORE_TABLES,
+    "loan_payment_summary": CORE_TABLES,
+}
+
+#: Up to so many repeated or unmatched keys are broadcast; joins with more of them shuffle both sides.
+BROADCAST_ROWS = 2_000_000
+
 STAGE_METRICS_SCHEMA = (
     "step string, rows_in bigint, rows_out bigint, started_at timestamp, finished_at timestamp, "
     "duration_seconds double"
@@ -71,22 +86,56 @@ def _concurrently(tasks: dict[str, Callable[[], int]]) -> dict[str, int]:
         return {name: future.result() for name, future in futures.items()}
 
 
+def _stored_keys(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Store the few keys that need care, and have them sent to every task if they are as few as expected."""
+    rows = replace_table(df, out_dir, name)
+    keys = read_stored(df.sparkSession, out_dir, name)
+    return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
+
+
+def _land(zone: LandingZone, out_dir: str, name: str, clock: datetime) -> int:
+    if name == "raw_loans":
+        return replace_table(raw.land_loans(zone, clock), out_dir, name)
+    # Parse each payment line once: the raw table and the quarantine both read these rows.
+    replace_table(raw.parsed_payment_lines(zone), out_dir, PARSED_TABLE)
+    parsed = read_stored(zone.payment_events.sparkSession, out_dir, PARSED_TABLE)
+    rows = replace_table(raw.payments_from_parsed(parsed, zone, clock), out_dir, name)
+    replace_table(raw.rejected_from_parsed(parsed, zone), out_dir, QUARANTINE_TABLE)
+    return rows
+
+
+def _clean(spark: SparkSession, out_dir: str, name: str) -> int:
+    if name == "core_loans_clean":
+        # Typing a loan takes long and the table is small, so its rows are shuffled to spread them over more tasks.
+        return replace_table(core.loans_clean(read_stored(spark, out_dir, "raw_loans")), out_dir, name)
+    payments = read_stored(spark, out_dir, "raw_payments")
+    repeated = _stored_keys(repeated_keys(payments, "payment_id", "raw_row_number"), out_dir, "stage_repeated_payment_id")
+    return replace_table(core.payments_clean(payments, repeated), out_dir, name)
+
+
+def _publish_mart(spark: SparkSession, out_dir: str, name: str, target: str) -> int:
+    loans = read_stored(spark, out_dir, "core_loans_clean")
+    if name == "dim_loans":
+        return replace_table(marts.dim_loans(loans), target, name)
+    payments = read_stored(spark, out_dir, "core_payments_clean")
+    if name == "loan_payment_summary":
+        return replace_table(marts.loan_payment_summary(loans, payments), target, name)
+    unmatched = _stored_keys(unmatched_keys(payments, loans, "loan_id"), target, "stage_unmatched_loan_id")
+    return replace_table(marts.fact_payments_without(payments, unmatched), target, name)
+
+
+def build_table(zone: LandingZone, out_dir: str, name: str, clock: datetime) -> int:
+    """Write one table of the job to ``out_dir``, where those that `SOURCES` names for it are stored; returns its row count."""
+    spark = zone.feed_files.sparkSession
+    if name in RAW_TABLES:
+        return _land(zone, out_dir, name, clock)
+    return _clean(spark, out_dir, name) if name in CORE_TABLES else _publish_mart(spark, out_dir, name, out_dir)
+
+
 def ingest(zone: LandingZone, out_dir: str, clock: datetime) -> tuple[dict[str, int], StageMetric]:
     """Land both feeds into the raw tables and quarantine rejected payment lines."""
     started = _now()
-
-    def payments() -> int:
-        # Parse each payment line once: the raw table and the quarantine both read these rows.
-        replace_table(raw.parsed_payment_lines(zone), out_dir, PARSED_TABLE)
-        parsed = read_stored(zone.payment_events.sparkSession, out_dir, PARSED_TABLE)
-        rows = replace_table(raw.payments_from_parsed(parsed, zone, clock), out_dir, "raw_payments")
-        replace_table(raw.rejected_from_parsed(parsed, zone), out_dir, QUARANTINE_TABLE)
-        return rows
-
-    counts = _concurrently({
-        "raw_loans": lambda: replace_table(raw.land_loans(zone, clock), out_dir, "raw_loans"),
-        "raw_payments": payments,
-    })
+    counts = _concurrently({name: partial(_land, zone, out_dir, name, clock) for name in RAW_TABLES})
     total = counts["raw_loans"] + counts["raw_payments"]
     return counts, StageMetric("ingest", total, total, started, _now())
 
@@ -94,15 +143,9 @@ def ingest(zone: LandingZone, out_dir: str, clock: datetime) -> tuple[dict[str,
 def load(spark: SparkSession, out_dir: str, rows_in: int | None = None) -> tuple[dict[str, int], StageMetric]:
     """Clean the stored raw tables into the core tables (``rows_in``: raw rows, counted when not given)."""
     started = _now()
-    raw_loans = read_stored(spark, out_dir, "raw_loans")
-    raw_payments = read_stored(spark, out_dir, "raw_payments")
-    counts = _concurrently({
-        "core_loans_clean": lambda: replace_table(core.loans_clean(raw_loans), out_dir, "core_loans_clean"),
-        "core_payments_clean": lambda: replace_table(core.payments_clean(raw_payments), out_dir,
-                                                     "core_payments_clean"),
-    })
+    counts = _concurrently({name: partial(_clean, spark, out_dir, name) for name in CORE_TABLES})
     if rows_in is None:
-        rows_in = raw_loans.count() + raw_payments.count()
+        rows_in = sum(read_stored(spark, out_dir, name).count() for name in RAW_TABLES)
     return counts, StageMetric("load", rows_in, sum(counts.values()), started, _now())
 
 
@@ -113,17 +156,9 @@ def transform(spark: SparkSession, out_dir: str, target_dir: str | None = None,
     The stage's rows_out counts the dimension and the fact; the summary is not counted.
     """
     started = _now()
-    target = target_dir or out_dir
-    loans = read_stored(spark, out_dir, "core_loans_clean")
-    payments = read_stored(spark, out_dir, "core_payments_clean")
-    counts = _concurrently({
-        "dim_loans": lambda: replace_table(marts.dim_loans(loans), target, "dim_loans"),
-        "fact_payments": lambda: replace_table(marts.fact_payments(payments, loans), target, "fact_payments"),
-        "loan_payment_summary": lambda: replace_table(marts.loan_payment_summary(loans, payments), target,
-                                                      "loan_payment_summary"),
-    })
+    counts = _concurrently({name: partial(_publish_mart, spark, out_dir, name, target_dir or out_dir) for name in MART_TABLES})
     if rows_in is None:
-        rows_in = loans.count() + payments.count()
+        rows_in = sum(read_stored(spark, out_dir, name).count() for name in CORE_TABLES)
     return counts, StageMetric("transform", rows_in, counts["dim_loans"] + counts["fact_payments"], started, _now())
 
 
@@ -138,7 +173,7 @@ def leave_out_file(spark: SparkSession, out_dir: str, target_dir: str, file_id:
     def correct(feed: str, key: str, clean: Callable[[DataFrame], DataFrame]) -> int:
         rows = replace_table(read_stored(spark, out_dir, f"raw_{feed}").where(other), target_dir, f"raw_{feed}")
         stored = read_stored(spark, out_dir, f"core_{feed}_clean")
-        lost = stored.where(~other).select(F.col(key).alias("_lost"))
+        lost = _stored_keys(stored.where(~other).select(F.col(key).alias("_lost")), target_dir, f"stage_lost_{key}")
         left = read_stored(spark, target_dir, f"raw_{feed}").join(lost, F.col(key).eqNullSafe(F.col("_lost")), "left_semi")
         replace_table(stored.where(other).unionByName(clean(left)), target_dir, f"core_{feed}_clean")
         return rows

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendflow.functions import SUM_MONEY
-from lendflow.operators.references import flag_references
+from lendflow.operators.references import flag_references, flag_unmatched
 
 DIM_LOANS_COLUMNS = [
     "loan_id",
@@ -80,6 +80,11 @@ def fact_payments(payments_clean: DataFrame, loans_clean: DataFrame) -> DataFram
     return flagged.select(*FACT_PAYMENTS_COLUMNS)
 
 
+def fact_payments_without(payments_clean: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The payment fact, given the loan_ids of payments that no clean loan has."""
+    return flag_unmatched(payments_clean, unmatched, on="loan_id", flag="loan_exists").select(*FACT_PAYMENTS_COLUMNS)
+
+
 def payments_per_loan(payments: DataFrame) -> DataFrame:
     """Per loan_id (NULL ids dropped first): counts, total and time range of its payments."""
     has_id = F.col("payment_id").isNotNull()
