@@ -1,43 +1,68 @@
 """Published tables of a landing folder, built when its files change and then read from storage.
 
-Reports do not recompute the whole pipeline from the feeds each time: the
-first query over a landing folder runs the full refresh into a fresh folder
-under the session's shared checkpoint location, and every later query in the
-same application reads the stored raw, core and mart tables, until files of the
-landing tables change. Reading stored tables also bounds lineage, so a lost
-executor recomputes from Parquet, not from the feeds.
+Reports do not recompute the whole pipeline from the feeds each time: a query
+stores the raw, core and mart tables that it reads in a folder under the
+session's shared checkpoint location, unless an earlier one has, and every later
+query in the same application reads them, until files of the landing tables
+change. A report on loans never waits for payments. Reading stored tables also
+bounds lineage, so a lost executor recomputes from Parquet, not from the feeds.
 """
 
 from __future__ import annotations
 
 import os
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.plans import core, job, raw
-from lendflow.settings import fresh_run_dir
+from lendflow.settings import fresh_run_dir, run_clock
 from lendflow.sources.landing import LandingZone, read_landing
 from lendflow.sources.sinks import read_stored
 
+@dataclass
+class Run:
+    """The tables stored so far from one state of a landing folder's files, all with the same run clock."""
+
+    state: str
+    out_dir: str
+    clock: datetime = field(default_factory=run_clock)
+    stored: set[str] = field(default_factory=set)
+    lock: threading.RLock = field(default_factory=threading.RLock)
+
+    def store(self, zone: LandingZone, name: str) -> None:
+        """Write the table ``name`` and those it is built from, unless they are stored."""
+        with self.lock:
+            if name not in self.stored:
+                for source in job.SOURCES.get(name, []):
+                    self.store(zone, source)
+                job.build_table(zone, self.out_dir, name, self.clock)
+                self.stored.add(name)
+
+
 _LOCK = threading.Lock()
-_FOLDER_LOCKS: dict[tuple[str, str], threading.Lock] = {}
-#: By application and landing folder: the state of the input and the folder of its tables.
-_RUNS: dict[tuple[str, str], tuple[str, str]] = {}
+#: By application and landing folder.
+_RUNS: dict[tuple[str, str], Run] = {}
 _OLD_RUNS: list[str] = []
 
 
 @dataclass(frozen=True)
 class PublishedTables:
-    """Stored tables of one full refresh, plus the landing zone they came from."""
+    """Stored tables of one run, each written when it is first asked for, plus the landing zone they come from."""
 
     spark: SparkSession
-    out_dir: str
+    run: Run
     zone: LandingZone
 
+    @property
+    def out_dir(self) -> str:
+        return self.run.out_dir
+
     def table(self, name: str) -> DataFrame:
+        self.run.store(self.zone, name)
         return read_stored(self.spark, self.out_dir, name)
 
     @property
@@ -68,7 +93,8 @@ class PublishedTables:
 
     @property
     def rejected_payment_lines(self) -> DataFrame:
-        return self.table(job.QUARANTINE_TABLE)
+        self.run.store(self.zone, "raw_payments")  # written together
+        return read_stored(self.spark, self.out_dir, job.QUARANTINE_TABLE)
 
     @property
     def loans_clean(self) -> DataFrame:
@@ -102,28 +128,38 @@ def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
     return spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder
 
 
-def published(spark: SparkSession, folder: str) -> PublishedTables:
-    """The tables of the last refresh of ``folder``, run again if the landing tables have changed since."""
+def tables_on_demand(spark: SparkSession, folder: str) -> PublishedTables:
+    """The tables of ``folder`` as its files are now; those that no query has read yet are stored when one does."""
     key, state = _key(spark, folder), input_state(spark, folder)
     with _LOCK:
-        lock = _FOLDER_LOCKS.setdefault(key, threading.Lock())
-    with lock:  # queries on other folders don't wait
-        if key not in _RUNS or _RUNS[key][0] != state:
-            out_dir = fresh_run_dir(spark, "published")
-            job.run_full_refresh(spark, read_landing(spark, folder), out_dir)
-            _remember(key, state, out_dir)
-        return PublishedTables(spark, _RUNS[key][1], read_landing(spark, folder))
+        if key not in _RUNS or _RUNS[key].state != state:
+            _remember(key, Run(state, fresh_run_dir(spark, "published")))
+        run = _RUNS[key]
+    return PublishedTables(spark, run, read_landing(spark, folder))
 
 
-def _remember(key: tuple[str, str], state: str, out_dir: str) -> None:
+def published(spark: SparkSession, folder: str) -> PublishedTables:
+    """All tables of ``folder``, stored in one folder; a full refresh runs if its files have changed since the last."""
+    tables = tables_on_demand(spark, folder)
+    with tables.run.lock:  # queries on other folders don't wait
+        if not tables.run.stored:
+            job.run_full_refresh(spark, tables.zone, tables.out_dir, tables.run.clock)
+            tables.run.stored.update(job.PUBLISHED_TABLES)
+        for name in job.PUBLISHED_TABLES:
+            tables.run.store(tables.zone, name)
+    return tables
+
+
+def _remember(key: tuple[str, str], run: Run) -> None:
     if key in _RUNS:
-        _OLD_RUNS.append(_RUNS[key][1])
-    _RUNS[key] = state, out_dir
+        _OLD_RUNS.append(_RUNS[key].out_dir)
+    _RUNS[key] = run
 
 
 def remember(spark: SparkSession, folder: str, state: str, out_dir: str) -> None:
     """Record a finished refresh of ``folder``, whose input was in ``state``, so that later queries read its tables."""
-    _remember(_key(spark, folder), state, out_dir)
+    with _LOCK:
+        _remember(_key(spark, folder), Run(state, out_dir, stored=set(job.PUBLISHED_TABLES)))
 
 
 def remove_old_runs(spark: SparkSession) -> list[str]:
