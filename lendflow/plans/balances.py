@@ -102,10 +102,10 @@ def payoff_projection(rollforward: DataFrame, dim: DataFrame) -> DataFrame:
     return with_avg.select("loan_id", "avg_payment", months.cast("int").alias("months_to_payoff"))
 
 
-def _terms(loans: DataFrame) -> DataFrame:
+def _terms(loans: DataFrame, *keep: str) -> DataFrame:
     """Each loan's schedule: ``installment`` falls due ``term_months`` times, monthly from one month after origination.
 
-    A loan without a positive principal and term, a rate and a date has no schedule.
+    A loan without a positive principal and term, a rate and a date has no schedule. ``keep`` names further columns.
     """
     scheduled = (
         (F.col("principal_amount") > 0) & (F.col("term_months") > 0) & (F.col("interest_rate") >= 0)
@@ -116,7 +116,7 @@ def _terms(loans: DataFrame) -> DataFrame:
     return loans.select(
         "loan_id",
         "status",
-        "product_type",
+        *keep,
         "term_months",
         "origination_date",
         F.coalesce(scheduled, F.lit(False)).alias("scheduled"),
@@ -203,7 +203,7 @@ def collections_forecast(loans: DataFrame, payments: DataFrame, as_of: date = da
     Installments are never listed one by one. A loan only says in which months its number, its total and its settled part
     change; running sums over the months of a product give the rest. Installments due after the year 9999 are left out.
     """
-    terms = _terms(loans).where("scheduled").join(_paid_until(payments, as_of), "loan_id", "left")
+    terms = _terms(loans, "product_type").where("scheduled").join(_paid_until(payments, as_of), "loan_id", "left")
     cents = "cast(greatest(paid_amount, 0) * 100 as decimal(38,0)) div nullif(cast(installment * 100 as decimal(38,0)), 0)"
     settled = F.least(F.coalesce(F.expr(cents), F.lit(0)), F.col("term_months")).cast("long")
     terms = terms.withColumn("start", _month_index(F.col("origination_date")).cast("long") + 1).withColumn("settled", settled)
