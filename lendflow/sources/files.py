@@ -36,8 +36,9 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     splits = tagged.groupBy("file_name", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    # One small row per split, so the lines stay where they were read.
     return (
-        tagged.join(offsets.select("file_name", "_split", "_first", "_offset"), ["file_name", "_split"])
+        tagged.join(F.broadcast(offsets.select("file_name", "_split", "_first", "_offset")), ["file_name", "_split"])
         .withColumn("line_no", (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
         .drop("_split", "_mid", "_first", "_offset")
     )

@@ -6,6 +6,7 @@ import pytest
 from landing import write_landing
 
 from lendflow.plans import raw
+from lendflow.sources.files import read_text_lines
 from lendflow.sources.landing import read_landing
 
 
@@ -25,3 +26,15 @@ def test_numbering_stored_payment_lines_shuffles_no_text(spark, folder, tmp_path
     payments = raw.payments_from_parsed(spark.read.parquet(f"{tmp_path}/parsed"), zone)
     assert "_block" in shuffled_columns(payments) and "metadata" not in shuffled_columns(payments)
     assert [row.raw_row_number for row in payments.orderBy("file_id", "line_no").collect()] == list(range(1, 10))
+
+
+def test_lines_of_files_are_numbered_where_they_are_read(spark, tmp_path):
+    spark.range(100).selectExpr("concat('line ', id) as value").coalesce(1).write.text(f"{tmp_path}/lines")
+    # As for files too large to be broadcast whole.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_text_lines(spark, f"{tmp_path}/lines")
+        assert "_split" in shuffled_columns(lines) and "line#" not in shuffled_columns(lines)
+        assert {row.line_no: row.line for row in lines.collect()} == {i + 1: f"line {i}" for i in range(100)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
