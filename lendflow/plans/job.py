@@ -48,6 +48,12 @@ STAGE_METRICS_SCHEMA = (
     "duration_seconds double"
 )
 
+#: What a run notes of each stage that it finished, so that another attempt can go on from there.
+FINISHED_STAGES = "metrics/finished_stages"
+FINISHED_SCHEMA = (
+    "step string, rows_in bigint, rows_out bigint, started_at timestamp, finished_at timestamp, row_counts map<string, bigint>"
+)
+
 
 @dataclass
 class StageMetric:
@@ -202,18 +208,46 @@ def stage_metrics_frame(spark: SparkSession, stages: list[StageMetric]) -> DataF
     return spark.createDataFrame(rows, STAGE_METRICS_SCHEMA)
 
 
-def run_full_refresh(spark: SparkSession, zone: LandingZone, out_dir: str,
-                     clock: datetime | None = None) -> RunResult:
-    """Run the whole job into ``out_dir``: tables, quarantine, quality report and stage metrics."""
-    clock = run_clock(clock)
+def begin_run(spark: SparkSession, out_dir: str) -> RunResult:
+    """Start a run in ``out_dir`` from its first stage; what an earlier run finished there no longer counts."""
+    spark.createDataFrame([], FINISHED_SCHEMA).write.mode("overwrite").json(f"{out_dir}/{FINISHED_STAGES}")
+    return RunResult(out_dir)
+
+
+def resume_run(spark: SparkSession, out_dir: str) -> RunResult:
+    """The stages that a run which stopped had finished in ``out_dir``; a stage that was under way is done again."""
     result = RunResult(out_dir)
+    for row in spark.read.schema(FINISHED_SCHEMA).json(f"{out_dir}/{FINISHED_STAGES}").orderBy("finished_at").collect():  # three at most
+        started, finished = (datetime.fromtimestamp(at.timestamp(), timezone.utc) for at in (row.started_at, row.finished_at))
+        result.stages.append(StageMetric(row.step, row.rows_in, row.rows_out, started, finished))
+        result.row_counts.update(row.row_counts)
+    return result
+
+
+def run_next_stage(spark: SparkSession, zone: LandingZone, result: RunResult, clock: datetime) -> None:
+    """Run the stage after those in ``result``, add it there and note in the run's folder that it is finished."""
     # Each stage's input is the previous stage's output, whose row count its writes already observed.
-    for stage in (lambda: ingest(zone, out_dir, clock),
-                  lambda: load(spark, out_dir, rows_in=result.stages[-1].rows_out),
-                  lambda: transform(spark, out_dir, rows_in=result.stages[-1].rows_out)):
-        counts, metric = stage()
-        result.row_counts.update(counts)
-        result.stages.append(metric)
+    stage = [lambda: ingest(zone, result.out_dir, clock),
+             lambda: load(spark, result.out_dir, rows_in=result.stages[-1].rows_out),
+             lambda: transform(spark, result.out_dir, rows_in=result.stages[-1].rows_out)][len(result.stages)]
+    counts, metric = stage()
+    row = (metric.step, metric.rows_in, metric.rows_out, metric.started_at, metric.finished_at, counts)
+    spark.createDataFrame([row], FINISHED_SCHEMA).coalesce(1).write.mode("append").json(f"{result.out_dir}/{FINISHED_STAGES}")
+    result.row_counts.update(counts)
+    result.stages.append(metric)
+
+
+def run_full_refresh(spark: SparkSession, zone: LandingZone, out_dir: str,
+                     clock: datetime | None = None, resume: bool = False) -> RunResult:
+    """Run the whole job into ``out_dir``: tables, quarantine, quality report and stage metrics.
+
+    With ``resume`` a run that stopped in ``out_dir`` goes on after the last stage that it finished. The landing zone must
+    be the same as then.
+    """
+    clock = run_clock(clock)
+    result = resume_run(spark, out_dir) if resume else begin_run(spark, out_dir)
+    while len(result.stages) < 3:
+        run_next_stage(spark, zone, result, clock)
     report = quality.quality_report_document(stored_quality_figures(spark, out_dir))
     _concurrently({
         "report": lambda: write_json_rows(report, f"{out_dir}/metrics/data_quality_report") or 0,

@@ -76,13 +76,14 @@ def loans_after_refresh(spark: SparkSession, zone: LandingZone, out_dir: str | N
     )
 
 
-def refresh_release(spark: SparkSession, zone: LandingZone, root: str) -> job.RunResult:
+def refresh_release(spark: SparkSession, zone: LandingZone, root: str, stopped: str | None = None) -> job.RunResult:
     """Run the whole job on a landing zone and, once every table is written, publish them all at once below ``root``.
 
-    Files that were withdrawn below ``root`` are left out.
+    Files that were withdrawn below ``root`` are left out. ``stopped`` is the folder of an attempt that failed: its finished
+    stages are kept and the rest is done, if neither the feeds nor the withdrawn files have changed since.
     """
     zone = without_withdrawn(spark, root, zone)
-    result = job.run_full_refresh(spark, zone, fresh_run_dir(spark, "release"))
+    result = job.run_full_refresh(spark, zone, stopped or fresh_run_dir(spark, "release"), resume=stopped is not None)
     publish(spark, root, result.out_dir)
     return result
 
@@ -91,7 +92,8 @@ def atomic_refresh(spark: SparkSession, folder: str, cutoff: datetime = datetime
     """What readers find while the tables of files before ``cutoff`` are replaced by those of all files.
 
     One row per moment and table: after the first release, after an attempt that stopped with half of its tables
-    written, after the second release, and what a reader still gets that opened the tables before it.
+    written, after the second release, which goes on from that attempt, and what a reader still gets that opened the
+    tables before it.
     """
     zone, root = read_landing(spark, folder), fresh_run_dir(spark, "releases")
     early = zone.feed_files.where(F.col("delivered_at") < F.lit(cutoff))
@@ -106,11 +108,11 @@ def atomic_refresh(spark: SparkSession, folder: str, cutoff: datetime = datetime
     refresh_release(spark, before, root)
     reader = open_release(spark, root, job.PUBLISHED_TABLES)
     moments = [seen("a_published", reader)]
-    stopped = fresh_run_dir(spark, "release")
-    job.ingest(zone, stopped, run_clock())
-    job.load(spark, stopped)
+    attempt, clock = job.begin_run(spark, fresh_run_dir(spark, "release")), run_clock()
+    for _ in range(2):  # of three stages
+        job.run_next_stage(spark, zone, attempt, clock)
     moments.append(seen("b_failed", open_release(spark, root, job.PUBLISHED_TABLES)))
-    refresh_release(spark, zone, root)
+    refresh_release(spark, zone, root, stopped=attempt.out_dir)
     moments.append(seen("b_published", open_release(spark, root, job.PUBLISHED_TABLES)))
     moments.append(seen("open_reader", reader))
     return reduce(DataFrame.unionByName, moments)
