@@ -42,6 +42,12 @@ def drop_repeats(df: DataFrame, repeated: DataFrame, key: str, order_col: str) -
     return joined.where(F.col("_first").isNull() | (F.col(order_col) == F.col("_first"))).drop("_key", "_first")
 
 
+def flag_repeats(df: DataFrame, repeated: DataFrame, key: str, order_col: str, flag: str = "is_first_seen") -> DataFrame:
+    """The same rows as `flag_first_seen`, given the `repeated_keys` of ``df``; ``order_col`` must be unique and never NULL."""
+    joined = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.withColumn(flag, F.col("_first").isNull() | (F.col(order_col) == F.col("_first"))).drop("_key", "_first")
+
+
 def flag_first_seen(df: DataFrame, key: str, order_col: str, flag: str = "is_first_seen") -> DataFrame:
     """Add ``flag``: whether the row is the first-seen row of its ``key`` (lowest ``order_col``).
 

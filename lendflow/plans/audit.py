@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from lendflow.functions import epoch_micros_utc, to_utc_wall_clock
 from lendflow.functions.jsontext import is_json_object, with_strict_json
 from lendflow.functions.text import trim_spaces
-from lendflow.operators.dedup import flag_first_seen
+from lendflow.operators.dedup import flag_repeats
 from lendflow.operators.ordering import distinct_lines
-from lendflow.operators.references import flag_references
+from lendflow.operators.references import flag_unmatched
 from lendflow.plans.core import type_loan_columns
 from lendflow.plans.quality import ACCEPTED_PRODUCTS
 from lendflow.sources.landing import LOAN_FIELDS, PAYMENT_FIELDS
@@ -58,12 +58,14 @@ def typed_raw_loans(raw_loans_lines: DataFrame) -> DataFrame:
     return type_loan_columns(with_raw, keep=keep)
 
 
-def quarantine_bad_loans(raw_loans_lines: DataFrame) -> DataFrame:
+def quarantine_bad_loans(raw_loans_lines: DataFrame, repeated: DataFrame) -> DataFrame:
     """One row per (raw loan row, defect); ``raw_value`` is the raw text of the field concerned.
 
+    ``repeated`` has the loan ids that several rows share (see ``repeated_keys``).
+
     ``file_id`` follows the published columns so per-file reports need no extra join.
     """
-    typed = flag_first_seen(typed_raw_loans(raw_loans_lines), "raw_loan_id", "raw_row_number")
+    typed = flag_repeats(typed_raw_loans(raw_loans_lines), repeated, "raw_loan_id", "raw_row_number")
 
     def bad(field: str) -> Column:
         return F.col(f"raw_{field}").isNotNull() & F.col(field).isNull()
@@ -87,10 +89,14 @@ def quarantine_bad_loans(raw_loans_lines: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_payments(raw_payments_lines: DataFrame, rejected_lines: DataFrame,
-                            loans_clean: DataFrame) -> DataFrame:
-    """One row per (landed payment line, defect): broken lines, duplicates, missing amounts, bad times, orphans."""
-    flagged = flag_first_seen(raw_payments_lines, "payment_id", "raw_row_number")
-    with_orphan = flag_references(flagged, loans_clean, on="loan_id", flag="loan_exists")
+                            repeated: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """One row per (landed payment line, defect): broken lines, duplicates, missing amounts, bad times, orphans.
+
+    ``repeated`` has the payment ids that several rows share (see ``repeated_keys``) and ``unmatched`` the loan ids
+    without a loan (see ``unmatched_keys``). Both are few, so payments stay where they are.
+    """
+    flagged = flag_repeats(raw_payments_lines, repeated, "payment_id", "raw_row_number")
+    with_orphan = flag_unmatched(flagged, unmatched, on="loan_id", flag="loan_exists")
     checks = [
         ("duplicate_key", ~F.col("is_first_seen"), F.lit(None)),
         ("missing_amount", F.col("amount").isNull(), F.lit(None)),

@@ -99,6 +99,16 @@ def _stored_keys(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     return F.broadcast(keys) if rows <= BROADCAST_ROWS else keys
 
 
+def stored_repeats(raw_rows: DataFrame, key: str, out_dir: str) -> DataFrame:
+    """The `repeated_keys` of a raw table, stored in ``out_dir``."""
+    return _stored_keys(repeated_keys(raw_rows, key, "raw_row_number"), out_dir, f"stage_repeated_{key}")
+
+
+def stored_unmatched_loans(payments: DataFrame, loans: DataFrame, out_dir: str) -> DataFrame:
+    """The loan ids that only ``payments`` has, stored in ``out_dir``."""
+    return _stored_keys(unmatched_keys(payments, loans, "loan_id"), out_dir, "stage_unmatched_loan_id")
+
+
 def _land(zone: LandingZone, out_dir: str, name: str, clock: datetime) -> int:
     if name == "raw_loans":
         return replace_table(raw.land_loans(zone, clock), out_dir, name)
@@ -115,8 +125,7 @@ def _clean(spark: SparkSession, out_dir: str, name: str) -> int:
         # Typing a loan takes long and the table is small, so its rows are shuffled to spread them over more tasks.
         return replace_table(core.loans_clean(read_stored(spark, out_dir, "raw_loans")), out_dir, name)
     payments = read_stored(spark, out_dir, "raw_payments")
-    repeated = _stored_keys(repeated_keys(payments, "payment_id", "raw_row_number"), out_dir, "stage_repeated_payment_id")
-    return replace_table(core.payments_clean(payments, repeated), out_dir, name)
+    return replace_table(core.payments_clean(payments, stored_repeats(payments, "payment_id", out_dir)), out_dir, name)
 
 
 def _publish_mart(spark: SparkSession, out_dir: str, name: str, target: str) -> int:
@@ -126,8 +135,7 @@ def _publish_mart(spark: SparkSession, out_dir: str, name: str, target: str) ->
     payments = read_stored(spark, out_dir, "core_payments_clean")
     if name == "loan_payment_summary":
         return replace_table(marts.loan_payment_summary(loans, payments), target, name)
-    unmatched = _stored_keys(unmatched_keys(payments, loans, "loan_id"), target, "stage_unmatched_loan_id")
-    return replace_table(marts.fact_payments_without(payments, unmatched), target, name)
+    return replace_table(marts.fact_payments_without(payments, stored_unmatched_loans(payments, loans, target)), target, name)
 
 
 def build_table(zone: LandingZone, out_dir: str, name: str, clock: datetime) -> int:

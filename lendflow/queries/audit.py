@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendflow.plans import audit
+from lendflow.plans import audit, job
 from lendflow.queries.pipeline import model
 from lendflow.settings import fresh_run_dir
 from lendflow.sources.landing import read_landing
@@ -14,12 +14,15 @@ _LOAN_QUARANTINE = ["raw_row_number", "loan_id", "source_file", "reason", "raw_v
 
 
 def _loan_defects(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.quarantine_bad_loans(model(spark, folder).raw_loans_lines)
+    loans = model(spark, folder).raw_loans_lines
+    return audit.quarantine_bad_loans(loans, job.stored_repeats(loans, "loan_id", fresh_run_dir(spark, "quarantine")))
 
 
 def _payment_defects(spark: SparkSession, folder: str) -> DataFrame:
-    m = model(spark, folder)
-    return audit.quarantine_bad_payments(m.raw_payments_lines, m.rejected_payment_lines, m.loans_clean)
+    m, keys_dir = model(spark, folder), fresh_run_dir(spark, "quarantine")
+    repeated = job.stored_repeats(m.raw_payments_lines, "payment_id", keys_dir)
+    unmatched = job.stored_unmatched_loans(m.raw_payments_lines, m.loans_clean, keys_dir)
+    return audit.quarantine_bad_payments(m.raw_payments_lines, m.rejected_payment_lines, repeated, unmatched)
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
