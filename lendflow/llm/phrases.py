@@ -9,10 +9,12 @@ are dense and counted by direct address, all others as sorted coordinates.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -23,6 +25,8 @@ from lendflow.settings import fresh_run_dir
 TILE_LOG = 9
 #: Slots that tell which phrases may be frequent. Two phrases in one slot cost time, not results.
 SLOTS_LOG = 24
+#: A word's hash is turned by so many bits for every word before it in the phrase.
+TURN = 19
 CHARS_PER_COUNT = 1_500_000
 BREAK = b"."
 #: A-Z become lower case, and everything that ends a piece becomes BREAK, which no word can hold.
@@ -56,18 +60,34 @@ def tile_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndar
     return code >> 32, code & 0xFFFFFFFF, np.concatenate([*counts, n]), pair_of
 
 
-def _ranked(units: list[bytes], unit_at: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Units and their places, renumbered from the most frequent one."""
-    order = np.argsort(-np.bincount(unit_at, minlength=len(units)), kind="stable")
-    rank = np.empty(len(units), np.int64)
-    rank[order] = np.arange(len(units))
-    return [units[i] for i in order], rank[unit_at]
+def _by_frequency(unit_at: np.ndarray, n_units: int) -> tuple[np.ndarray, np.ndarray]:
+    """The units that occur, most frequent first, and the places of ``unit_at`` renumbered in that order."""
+    times = np.bincount(unit_at, minlength=n_units)
+    order = np.argsort(-times, kind="stable")[: np.count_nonzero(times)]
+    rank = np.empty(n_units, np.int64)
+    rank[order] = np.arange(len(order))
+    return order, rank[unit_at]
 
 
-def phrase_counts(texts: list[str], seed: int, frequent: list[np.ndarray]) -> tuple[list[bytes], np.ndarray]:
+def _turned(hashes: np.ndarray, at: int) -> np.ndarray:
+    bits = np.uint64(at * TURN % 64)
+    return hashes << bits | hashes >> (np.uint64(64) - bits) if bits else hashes
+
+
+def slot_of(words: int) -> Column:
+    """The slot of ``phrase``, of so many words, in ``lang``: its words' hashes, each turned by its place, taken together."""
+    turned = []
+    for at in range(words):
+        one, bits = F.xxhash64("lang", F.split("phrase", " ")[at]), at * TURN % 64
+        turned.append(F.shiftleft(one, bits).bitwiseOR(F.shiftrightunsigned(one, 64 - bits)) if bits else one)
+    return F.shiftrightunsigned(reduce(Column.bitwiseXOR, turned), 64 - SLOTS_LOG)
+
+
+def phrase_counts(texts: list[str], seed: int, frequent: list[np.ndarray]) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
     """Phrases of one word more than ``frequent`` has tables, and how often each occurs in the texts.
 
-    Each table says by slot which phrases of one length may be frequent; only phrases made of those are counted.
+    Each table says by slot which phrases of one length may be frequent; only phrases made of those are counted. Returns the
+    distinct words, for each place in a phrase the numbers of the words there, and the counts.
     """
     words: list[bytes] = []
     for text in texts:
@@ -76,22 +96,28 @@ def phrase_counts(texts: list[str], seed: int, frequent: list[np.ndarray]) -> tu
     number = dict(zip(dict.fromkeys(words), count()))
     word_at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
     words.clear()  # the numbers say it all from here on
-    names, word_at = _ranked(list(number), word_at)
+    order, word_at = _by_frequency(word_at, len(number))
+    found = list(number)
+    names = [found[i] for i in order.tolist()]
     at = np.flatnonzero(word_at != names.index(BREAK))
-    units, unit_at = names, word_at[at]
+    units, unit_at = [np.arange(len(names))], word_at[at]
+    if not frequent:
+        n = np.bincount(unit_at, minlength=len(names))
+        return pa.array(names, pa.binary()), [np.flatnonzero(n)], n[n > 0]
+    hashes = np.fromiter(map(xxh64_intdigest, names, repeat(seed)), np.uint64, len(names))
+    slots = hashes
     for length, table in enumerate(frequent, 1):
-        likely = np.fromiter((table[xxh64_intdigest(unit, seed) >> 64 - SLOTS_LOG] for unit in units), bool, len(units))
-        at, unit_at = at[likely[unit_at]], unit_at[likely[unit_at]]
+        likely = table[slots >> np.uint64(64 - SLOTS_LOG)][unit_at] > 0
+        at, unit_at = at[likely], unit_at[likely]
         # The phrase one word later has to be frequent too, so it is among the places that are left.
         on = np.flatnonzero(np.diff(at) == 1)
         at, unit_at = at[on], unit_at[on]
-        units, unit_at = _ranked(units, unit_at)
+        order, unit_at = _by_frequency(unit_at, len(slots))
         first, last, n, unit_at = tile_pairs(unit_at, word_at[at + length])
-        units = [units[a] + b" " + names[b] for a, b in zip(first.tolist(), last.tolist())]
-    if frequent:
-        return units, n
-    n = np.bincount(unit_at, minlength=len(names))
-    return [names[i] for i in np.flatnonzero(n)], n[n > 0]
+        first = order[first]
+        units = [*(words_there[first] for words_there in units), last]
+        slots = slots[first] ^ _turned(hashes[last], length)
+    return pa.array(names, pa.binary()), units, n
 
 
 def _counted(docs: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
@@ -104,9 +130,10 @@ def _counted(docs: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
                 seed = xxh64_intdigest(lang.encode("utf-8", "replace"), 42)
                 own = batch.filter(pa.compute.equal(batch["lang"], lang))
                 for texts in text_slices([own["text"]], CHARS_PER_COUNT):
-                    phrases, n = phrase_counts(texts, seed, sent.value)
-                    for start in range(0, len(phrases), 100_000):
-                        some = pa.array(phrases[start : start + 100_000], pa.binary()).cast(pa.string())
+                    names, units, n = phrase_counts(texts, seed, sent.value)
+                    for start in range(0, len(n), 100_000):
+                        words = [names.take(pa.array(there[start : start + 100_000])) for there in units]
+                        some = pa.compute.binary_join_element_wise(*words, b" ").cast(pa.string())
                         columns = [pa.array([lang] * len(some)), some, pa.array(n[start : start + 100_000], pa.int64())]
                         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
@@ -125,8 +152,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFra
     frequent, tables = words.where(F.col("n") >= least).withColumn("words", F.lit(1)), []
     last = frequent
     for length in range(2, longest + 1):
-        slot = F.shiftrightunsigned(F.xxhash64("lang", "phrase"), 64 - SLOTS_LOG).alias("slot")
-        tables.append(gathered_table(last.select(slot).distinct().withColumn("value", F.lit(1)), SLOTS_LOG))
+        tables.append(gathered_table(last.select(slot_of(length - 1).alias("slot")).distinct().withColumn("value", F.lit(1)), SLOTS_LOG))
         _counted(docs, tables).where(F.col("n") >= least).write.parquet(f"{folder}/phrases-{length}")
         last = spark.read.parquet(f"{folder}/phrases-{length}")
         frequent = frequent.unionByName(last.withColumn("words", F.lit(length)))
